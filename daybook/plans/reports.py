@@ -34,6 +34,7 @@ from daybook.operators.relational import any_rows, top_k
 from daybook.plans import extracts
 from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_exact_sum, sql_month
 from daybook.schemas import DEFAULT_RUN_DATE
+from daybook.sources.warehouse import new_folder, table_path
 
 # ---------------------------------------------------------------------------
 # Shared plan pieces
@@ -349,6 +350,13 @@ def customer_profit_totals_job(spark: SparkSession, extract_dir: str) -> DataFra
     return customer_profit_totals(*_two(spark, extract_dir))
 
 
+def sales_line_profit_job(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Store every joined line with its measures as a table for reuse; returns the stored table."""
+    path = table_path(new_folder(spark, "lines"), "sales_line_profit")
+    sales_line_profit(*_two(spark, extract_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def order_headers_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return order_headers(extracts.typed_sales(spark, extract_dir))
 
@@ -370,6 +378,15 @@ GROUP BY 1, 2
 ORDER BY sum_total_due ASC NULLS FIRST
 """
 
+CITY_MONTH_TOTALS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT a.city, {sql_month('s.order_date')} AS order_date_month,
+       {sql_exact_sum('s.total_due')} AS sum_total_due,
+       {sql_exact_sum(_PROFIT)} AS sum_profits
+FROM {_ROUTED}
+GROUP BY 1, 2
+"""
+
 CITY_PROFIT_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT a.city, COUNT(*) AS lines,
