@@ -26,8 +26,21 @@ def read_extract(spark: SparkSession, extract_dir: str, spec: TableSpec, fmt: st
     """The raw text extract of one table, columns as delivered."""
     path = extract_path(extract_dir, spec, fmt)
     if fmt == "csv":
-        return read_csv_text(spark, path)
-    return spark.read.format(fmt).load(path)
+        return spread(read_csv_text(spark, path))
+    return spread(spark.read.format(fmt).load(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an extract read in fewer splits than the cluster has cores over all cores.
+
+    An extract delivered as one unsplittable file (one row group, one CSV
+    file) would otherwise be typed and pre-aggregated by a single task. Large
+    extracts arrive in many splits and are left as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def typed(spark: SparkSession, extract_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
