@@ -23,19 +23,22 @@ def extract_path(extract_dir: str, spec: TableSpec, fmt: str = "parquet") -> str
 
 
 def read_extract(spark: SparkSession, extract_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
-    """The raw text extract of one table, columns as delivered."""
+    """The raw text extract of one table, columns as delivered.
+
+    The sales extract, by far the largest, is spread over all cores when it
+    arrives in fewer splits than that.
+    """
     path = extract_path(extract_dir, spec, fmt)
-    if fmt == "csv":
-        return spread(read_csv_text(spark, path))
-    return spread(spark.read.format(fmt).load(path))
+    raw = read_csv_text(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return spread(raw) if spec is SALES_ORDER else raw
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an extract read in fewer splits than the cluster has cores over all cores.
+    """Spread a table read in fewer splits than the cluster has cores over all cores.
 
-    An extract delivered as one unsplittable file (one row group, one CSV
-    file) would otherwise be typed and pre-aggregated by a single task. Large
-    extracts arrive in many splits and are left as they are, without a shuffle.
+    A table delivered as one unsplittable file (one row group, one CSV file)
+    would otherwise be typed and pre-aggregated by a single task. Large tables
+    arrive in many splits and are left as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -70,6 +70,16 @@ def start_sales_ingest(
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
+def fixed_side(df: DataFrame) -> DataFrame:
+    """Materialise a static join side once, in the shared checkpoint folder.
+
+    Without this, every micro-batch would recompute the side from its
+    extract; the checkpoint also cuts its lineage, so a lost executor
+    re-reads the materialised rows rather than the extract.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _priced_lines(stream: DataFrame, product: DataFrame) -> DataFrame:
     """Streamed lines with their product fan-out folded into counts and exact sums."""
     revenue = line_revenue()
@@ -77,7 +87,7 @@ def _priced_lines(stream: DataFrame, product: DataFrame) -> DataFrame:
         revenue.isNotNull() & (F.col("costed_rows") > 0),
         exact(revenue) * F.col("costed_rows") - F.col("cost_total"),
     )
-    return stream.join(product_costs(product), "product_id", "inner").select(
+    return stream.join(fixed_side(product_costs(product)), "product_id", "inner").select(
         "*",
         F.col("product_rows").alias("lines"),
         (exact("total_due") * F.col("product_rows")).alias("due"),
@@ -131,7 +141,7 @@ def start_city_month_totals(
     lines = _priced_lines(sales_stream(spark, landing_dir), product).withColumn(
         "order_date_month", month_bucket("order_date")
     )
-    routed = lines.join(customer_cities(links, address), "customer_id", "inner")
+    routed = lines.join(fixed_side(customer_cities(links, address)), "customer_id", "inner")
     totals = (
         routed.groupBy("city", "order_date_month")
         .agg(
@@ -204,10 +214,11 @@ def start_longest_time_span_ranked(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep the ``n`` joined lines with the longest change-to-order span over all lines seen so far."""
+    changes = fixed_side(product.select("product_id", "modified_date"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        candidates = top_k(line_spans(batch, product, run_date), n, *_span_order())
+        candidates = top_k(line_spans(batch, changes, run_date), n, *_span_order())
         previous = read_top_spans(session, table_dir, before_batch=batch_id)
         if previous is not None:
             candidates = candidates.unionByName(previous)
