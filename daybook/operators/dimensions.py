@@ -18,11 +18,11 @@ from daybook.functions.measures import exact_sum
 from daybook.functions.parsing import read_date
 
 
-def product_costs(product: DataFrame) -> DataFrame:
-    """Per ``product_id``: rows, rows with a cost, and the exact sum of those costs."""
+def product_costs(product: DataFrame, *attributes: str) -> DataFrame:
+    """Per ``product_id`` (and product ``attributes``): rows, rows with a cost, and the exact sum of those costs."""
     return (
         product.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        .groupBy("product_id", *attributes)
         .agg(
             F.count(F.lit(1)).alias("product_rows"),
             F.count("standard_cost").alias("costed_rows"),

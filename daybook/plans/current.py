@@ -18,6 +18,7 @@ from daybook.plans import extracts
 from daybook.plans.reports import sales_profit_diff_cities
 from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_exact_sum, sql_month, sql_timestamp
 from daybook.schemas import PRODUCT, SALES_ORDER
+from daybook.sources.parquet import overwrite_table
 from daybook.sources.keyed_table import default_buckets, read_keyed, upsert_keyed, write_keyed
 from daybook.sources.warehouse import new_folder, table_path
 
@@ -63,7 +64,7 @@ def current_products_job(spark: SparkSession, extract_dir: str) -> DataFrame:
 def product_history_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Every product version with its validity period, stored as a table."""
     path = table_path(new_folder(spark, "history"), "product_history")
-    product_history(extracts.typed_product(spark, extract_dir)).write.mode("overwrite").parquet(path)
+    overwrite_table(product_history(extracts.typed_product(spark, extract_dir)), path)
     return spark.read.parquet(path)
 
 

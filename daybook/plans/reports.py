@@ -34,6 +34,7 @@ from daybook.operators.relational import any_rows, top_k
 from daybook.plans import extracts
 from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_exact_sum, sql_month
 from daybook.schemas import DEFAULT_RUN_DATE
+from daybook.sources.parquet import overwrite_table
 from daybook.sources.warehouse import new_folder, table_path
 
 # ---------------------------------------------------------------------------
@@ -44,12 +45,16 @@ def _month(df: DataFrame) -> DataFrame:
     return df.withColumn("order_date_month", month_bucket("order_date"))
 
 
-def priced_lines_by(sales: DataFrame, product: DataFrame, keys: Sequence[str]) -> DataFrame:
+def priced_lines_by(
+    sales: DataFrame, product: DataFrame, keys: Sequence[str], product_attributes: Sequence[str] = ()
+) -> DataFrame:
     """Line count, amount due and profit per (``product_id``, ``keys``) over the product fan-out.
 
-    Returns ``product_id``, ``keys``, ``lines`` (joined rows), ``due`` (exact sum
-    of ``total_due`` over joined rows) and ``profit`` (exact sum of line profits
-    over joined rows; NULL when no joined row has a profit).
+    Returns ``product_id``, ``product_attributes``, ``keys``, ``lines`` (joined
+    rows), ``due`` (exact sum of ``total_due`` over joined rows) and ``profit``
+    (exact sum of line profits over joined rows; NULL when no joined row has a
+    profit). With ``product_attributes``, each product row contributes under
+    its own attribute values.
     """
     revenue = line_revenue()
     per_product = (
@@ -62,13 +67,14 @@ def priced_lines_by(sales: DataFrame, product: DataFrame, keys: Sequence[str]) -
             F.count(revenue).alias("n_priced"),
         )
     )
-    costs = product_costs(product)
+    costs = product_costs(product, *product_attributes)
     profit = F.when(
         (F.col("n_priced") > 0) & (F.col("costed_rows") > 0),
         F.col("revenue_sum") * F.col("costed_rows") - F.col("cost_total") * F.col("n_priced"),
     )
     return per_product.join(costs, "product_id", "inner").select(
         "product_id",
+        *product_attributes,
         *keys,
         (F.col("n_lines") * F.col("product_rows")).alias("lines"),
         (F.col("due_sum") * F.col("product_rows")).alias("due"),
@@ -285,6 +291,40 @@ def order_headers(sales: DataFrame) -> DataFrame:
     )
 
 
+def category_profit_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
+    """Joined lines and total profit per product category and order month.
+
+    Every product row a line joins contributes under that row's category, so
+    a product whose versions changed category counts under each of them.
+    """
+    per_product = priced_lines_by(_month(sales), product, ["order_date_month"], ["product_category_id"])
+    totals = _totals(per_product, ["product_category_id", "order_date_month"])
+    return totals.select(
+        "product_category_id", "order_date_month", "lines", as_double("profit").alias("sum_profits")
+    )
+
+
+def ship_method_totals(sales: DataFrame) -> DataFrame:
+    """Lines, orders and amounts per ship method, its case and surrounding blanks ignored.
+
+    ``order_amount`` counts each order's ``total_due`` once (the largest value
+    on its lines); ``line_amount`` sums price times quantity over lines.
+    """
+    method = F.upper(F.trim(F.col("ship_method"))).alias("ship_method")
+    revenue = line_revenue()
+    per_order = sales.groupBy(method, "sales_order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max("total_due").alias("order_due"),
+        exact_sum(revenue).alias("revenue"),
+    )
+    return per_order.groupBy("ship_method").agg(
+        F.sum("n_lines").alias("lines"),
+        F.count("sales_order_id").alias("orders"),
+        as_double(exact_sum(F.when(F.col("sales_order_id").isNotNull(), F.col("order_due")))).alias("order_amount"),
+        as_double(F.sum("revenue")).alias("line_amount"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an extract folder
 
@@ -353,10 +393,18 @@ def customer_profit_totals_job(spark: SparkSession, extract_dir: str) -> DataFra
 def sales_line_profit_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store every joined line with its measures as a table for reuse; returns the stored table."""
     path = table_path(new_folder(spark, "lines"), "sales_line_profit")
-    sales_line_profit(*_two(spark, extract_dir)).write.mode("overwrite").parquet(path)
+    overwrite_table(sales_line_profit(*_two(spark, extract_dir)), path)
     return spark.read.parquet(path)
 
 
+def category_profit_totals_job(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return category_profit_totals(*_two(spark, extract_dir))
+
+
+def ship_method_totals_job(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return ship_method_totals(extracts.typed_sales(spark, extract_dir))
+
+
 def order_headers_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return order_headers(extracts.typed_sales(spark, extract_dir))
 
@@ -481,3 +529,25 @@ FROM sales_order
 WHERE sales_order_id IS NOT NULL
 GROUP BY 1
 """
+
+CATEGORY_PROFIT_TOTALS_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT p.product_category_id, {sql_month('s.order_date')} AS order_date_month, COUNT(*) AS lines,
+       {sql_exact_sum(_PROFIT)} AS sum_profits
+FROM {_JOINED}
+GROUP BY 1, 2
+"""
+
+SHIP_METHOD_TOTALS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+per_order AS (
+  SELECT upper(trim(ship_method)) AS ship_method, sales_order_id, COUNT(*) AS n_lines,
+         MAX(total_due) AS order_due,
+         SUM(TRY_CAST(unit_price * order_gty AS DECIMAL(38, 6))) AS revenue
+  FROM sales_order GROUP BY 1, 2)
+SELECT ship_method, SUM(n_lines) AS lines, COUNT(sales_order_id) AS orders,
+       {sql_exact_sum('CASE WHEN sales_order_id IS NOT NULL THEN order_due END')} AS order_amount,
+       CAST(SUM(revenue) AS DOUBLE) AS line_amount
+FROM per_order
+GROUP BY 1
+"""

@@ -41,6 +41,7 @@ def write_keyed(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> N
     (
         _bucketed(df, key, buckets)
         .repartition(buckets, BUCKET)
+        .sortWithinPartitions(*key)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -90,6 +91,7 @@ def upsert_keyed(
     merged = merged.checkpoint(eager=True)
     (
         merged.repartition(n, BUCKET)
+        .sortWithinPartitions(*key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -115,3 +115,12 @@ def test_checked_ingest(spark, odd, scratch):
     held = read_snapshot(spark, scratch, "quarantine/sales_order", "2022-09-22", SALES_ORDER.text_schema).count()
     assert clean + held == read_extract(spark, odd, SALES_ORDER).count()
     assert held > 0
+
+
+def test_read_tables_keeps_argument_order(spark, sf001, scratch):
+    from daybook.sources.parquet import overwrite_table, read_tables
+
+    for spec in (PRODUCT, ADDRESS):
+        overwrite_table(read_extract(spark, sf001, spec), f"{scratch}/{spec.name}")
+    address, product = read_tables(spark, scratch, "address", "product")
+    assert address.columns == ADDRESS.names and product.columns == PRODUCT.names

@@ -121,6 +121,8 @@ CASES = [
     ("longest_time_span_ranked_job", "LONGEST_TIME_SPAN_RANKED_SQL"),
     ("order_headers_job", "ORDER_HEADERS_SQL"),
     ("sales_line_profit_job", "SALES_LINE_PROFIT_SQL"),
+    ("category_profit_totals_job", "CATEGORY_PROFIT_TOTALS_SQL"),
+    ("ship_method_totals_job", "SHIP_METHOD_TOTALS_SQL"),
 ]
 
 
