@@ -40,8 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be typed and pre-aggregated by a single task. Large tables
     arrive in many splits and are left as they are, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the table as read.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
