@@ -23,7 +23,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from daybook.plans.extracts import read_extract
 from daybook.plans.ingest import ingest
-from daybook.plans.reports import longest_time_span_ranked, sales_profit_diff_cities, total_profit_top10_ranked
+from daybook.plans.reports import (
+    CITY_MONTH_SELECT,
+    JOINED_LINES_SELECT,
+    longest_time_span_ranked,
+    sales_profit_diff_cities,
+    total_profit_top10_ranked,
+)
+from daybook.plans.typed_sql import TYPED_TABLES_SQL
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, DEFAULT_RUN_DATE, PRODUCT, SALES_ORDER, TABLES
 from daybook.sources.parquet import read_or_empty
 from daybook.sources.report_store import TableReportStore, tag_run_date
@@ -193,3 +200,24 @@ def stored_counts(spark: SparkSession, root: str, store: TableReportStore, run_d
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the text extracts): what one daily run stores
+
+
+def published_rows_sql(copies: int = 1) -> str:
+    """Rows per output after ``copies`` daily runs of one date (typed tables replaced, reports appended)."""
+    typed = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM {spec.extract}" for name, spec in TABLES.items()
+    )
+    return f"""
+WITH {TYPED_TABLES_SQL}, joined AS ({JOINED_LINES_SELECT})
+{typed}
+UNION ALL SELECT 'sales_profit_diff_cities', {copies} * COUNT(*) FROM ({CITY_MONTH_SELECT})
+UNION ALL SELECT 'total_profit_top10', LEAST({10 * copies}, {copies} * n) FROM joined
+UNION ALL SELECT 'longest_time_span', LEAST({50 * copies}, {copies} * n) FROM joined
+"""
+
+
+DAILY_RUN_SQL = published_rows_sql(1)

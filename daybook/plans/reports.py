@@ -416,25 +416,26 @@ _PROFIT = "s.unit_price * s.order_gty - p.standard_cost"
 _JOINED = "sales_order s JOIN product p ON s.product_id = p.product_id"
 _ROUTED = f"{_JOINED} JOIN customer_address l ON s.customer_id = l.customer_id JOIN address a ON l.address_id = a.address_id"
 
-SALES_PROFIT_DIFF_CITIES_SQL = f"""
-WITH {TYPED_TABLES_SQL}
+CITY_MONTH_SELECT = f"""
 SELECT a.city, {sql_month('s.order_date')} AS order_date_month,
        {sql_exact_sum('s.total_due')} AS sum_total_due,
        {sql_exact_sum(_PROFIT)} AS sum_profits
 FROM {_ROUTED}
 GROUP BY 1, 2
-ORDER BY sum_total_due ASC NULLS FIRST
 """
+"""City-month totals as a SELECT over the typed tables of ``TYPED_TABLES_SQL``."""
 
-CITY_MONTH_TOTALS_SQL = f"""
+JOINED_LINES_SELECT = f"SELECT COUNT(*) AS n FROM {_JOINED}"
+"""Number of sales lines joined to product rows, over the typed tables."""
+
+SALES_PROFIT_DIFF_CITIES_SQL = f"""
 WITH {TYPED_TABLES_SQL}
-SELECT a.city, {sql_month('s.order_date')} AS order_date_month,
-       {sql_exact_sum('s.total_due')} AS sum_total_due,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
-FROM {_ROUTED}
-GROUP BY 1, 2
+{CITY_MONTH_SELECT}
+ORDER BY sum_total_due ASC NULLS FIRST
 """
 
+CITY_MONTH_TOTALS_SQL = f"WITH {TYPED_TABLES_SQL} {CITY_MONTH_SELECT}"
+
 CITY_PROFIT_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT a.city, COUNT(*) AS lines,
