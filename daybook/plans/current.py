@@ -87,7 +87,7 @@ def sales_profit_diff_cities_current_job(spark: SparkSession, extract_dir: str)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the text extracts)
+# Equivalent SQL (DuckDB, over the text extracts)
 
 _TS = sql_timestamp("modified_date")
 

@@ -203,7 +203,7 @@ def stored_counts(spark: SparkSession, root: str, store: TableReportStore, run_d
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the text extracts): what one daily run stores
+# Equivalent SQL (DuckDB, over the text extracts): what one daily run stores
 
 
 def published_rows_sql(copies: int = 1) -> str:

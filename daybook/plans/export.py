@@ -11,7 +11,7 @@ from daybook.operators.versions import current_products
 from daybook.plans import extracts
 from daybook.schemas import DEFAULT_RUN_DATE, PRODUCT, SALES_ORDER
 from daybook.sources.report_store import TableReportStore
-from daybook.plans.typed_sql import TYPED_SALES_ORDER_SQL
+from daybook.plans.typed_sql import TYPED_SALES_ORDER_SQL, TYPED_TABLES_SQL, sql_date, sql_timestamp
 from daybook.sources.warehouse import new_folder
 
 ORDER_KEYS_TABLE = "test"
@@ -68,3 +68,19 @@ def product_select_job(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 EXPORT_ORDER_KEYS_SQL = f"SELECT sales_order_id, sales_order_detail_id FROM ({TYPED_SALES_ORDER_SQL})"
+
+PRODUCT_SELECT_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id
+              ORDER BY {sql_timestamp('modified_date')} DESC NULLS LAST, rowguid DESC NULLS LAST) AS rn
+    FROM product WHERE product_id IS NOT NULL)
+  WHERE rn = 1)
+SELECT product_id, name, product_number, color, size, standard_cost, list_price,
+       product_category_id, product_model_id, sell_start_date
+FROM current
+WHERE {sql_date('sell_start_date')} <= DATE '{DEFAULT_RUN_DATE}'
+  AND ({sql_date('sell_end_date')} IS NULL OR {sql_date('sell_end_date')} > DATE '{DEFAULT_RUN_DATE}')
+  AND discontinue_date IS NULL
+"""

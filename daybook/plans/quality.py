@@ -35,7 +35,7 @@ def unmatched_sales_lines_job(spark: SparkSession, extract_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the text extracts)
+# Equivalent SQL (DuckDB, over the text extracts)
 
 
 def _failure_rows() -> str:

@@ -410,7 +410,7 @@ def order_headers_job(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the text extracts) stating what the reports return
+# Equivalent SQL (DuckDB, over the text extracts) stating what the reports return
 
 _PROFIT = "s.unit_price * s.order_gty - p.standard_cost"
 _JOINED = "sales_order s JOIN product p ON s.product_id = p.product_id"

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the typed extracts.
+"""Equivalent SQL (DuckDB dialect) for the typed extracts.
 
 These texts restate the lenient readers of ``daybook.functions.parsing`` in
 plain SQL over the text extracts (views named after the extracts). The report
-modules build their reference SQL on top of them, and the tests run that SQL
+modules build their equivalent SQL on top of them, and the tests run that SQL
 in DuckDB to check the Spark plans against an independent statement of the
 same rules.
 """

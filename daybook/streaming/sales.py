@@ -9,8 +9,9 @@ no file is lost and none is processed twice.
 * ``start_sales_ingest``: typed rows appended to a Parquet table through the
   file sink, whose commit log makes the output exactly-once.
 * ``start_product_profit_totals`` and ``start_city_month_totals``: running
-  aggregations held in the state store; each micro-batch rewrites the full
-  (small) totals table, so a replayed batch leaves the same table behind.
+  aggregations held in the state store; each micro-batch stores the full
+  (small) totals as a new version named by its batch id, so a replayed batch
+  rewrites the same version and readers take the latest (``read_latest``).
 * ``start_current_sales_lines``: each micro-batch upserts its newest versions
   into a keyed table; newest-wins makes replays harmless.
 * ``start_longest_time_span_ranked``: each micro-batch merges its own top
@@ -95,13 +96,32 @@ def _priced_lines(stream: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_each_batch(path: str):
+def _store_each_batch(table_dir: str):
+    """Store each micro-batch's complete result as the version ``batch_id=<id>`` of the table."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     return write
 
 
+def read_latest(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
+    """The latest stored version of a table (before ``before_batch`` when given); None when none is stored.
+
+    Tables kept by complete-output streams hold one version per micro-batch;
+    a replayed micro-batch rewrites its own version with the same rows.
+    """
+    if not exists(spark, table_dir):
+        return None
+    versions = spark.read.parquet(table_dir)
+    if before_batch is not None:
+        versions = versions.where(F.col("batch_id") < before_batch)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return None
+    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+
+
 def start_product_profit_totals(
     spark: SparkSession,
     landing_dir: str,
@@ -118,7 +138,7 @@ def start_product_profit_totals(
         .agg(F.sum("lines").alias("lines"), F.sum("profit").alias("profit"))
         .select("product_id", "lines", as_double("profit").alias("total_profit"))
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir))
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
@@ -155,7 +175,7 @@ def start_city_month_totals(
             as_double("profit").alias("sum_profits"),
         )
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir))
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
@@ -191,15 +211,7 @@ def _span_order() -> tuple:
 
 def read_top_spans(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
     """The latest stored top rows (before ``before_batch`` when given), or None when none are stored."""
-    if not exists(spark, table_dir):
-        return None
-    versions = spark.read.parquet(table_dir)
-    if before_batch is not None:
-        versions = versions.where(F.col("batch_id") < before_batch)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+    return read_latest(spark, table_dir, before_batch)
 
 
 def start_longest_time_span_ranked(

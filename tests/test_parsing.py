@@ -131,7 +131,7 @@ def test_read_timestamp(spark):
 
 
 def test_sql_readers_agree_with_spark(spark):
-    """The reference SQL readers give the same values as the Spark readers."""
+    """The equivalent SQL readers give the same values as the Spark readers."""
     import duckdb
 
     from daybook.plans.typed_sql import sql_date, sql_double, sql_int

@@ -1,4 +1,4 @@
-"""Data-quality reports against the reference SQL."""
+"""Data-quality reports against the equivalent SQL."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from daybook.plans import quality
     ("repeated_extract_rows_job", "REPEATED_EXTRACT_ROWS_SQL"),
     ("unmatched_sales_lines_job", "UNMATCHED_SALES_LINES_SQL"),
 ])
-def test_quality_reports_match_reference_sql(spark, odd, job, sql):
+def test_quality_reports_match_equivalent_sql(spark, odd, job, sql):
     assert_same_rows(getattr(quality, job)(spark, odd), duck(odd).execute(getattr(quality, sql)).df())
 
 

@@ -1,4 +1,4 @@
-"""Reports: a hand-worked case, and agreement with the reference SQL on the test tables."""
+"""Reports: a hand-worked case, and agreement with the equivalent SQL on the test tables."""
 
 from __future__ import annotations
 
@@ -127,12 +127,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_reports_match_reference_sql_on_odd_tables(spark, odd, job, sql):
+def test_reports_match_equivalent_sql_on_odd_tables(spark, odd, job, sql):
     assert_same_rows(getattr(reports, job)(spark, odd), duck(odd).execute(getattr(reports, sql)).df())
 
 
 @pytest.mark.parametrize("job,sql", CASES[:3])
-def test_reports_match_reference_sql_at_sf001(spark, sf01, job, sql):
+def test_reports_match_equivalent_sql_at_sf0_01(spark, sf01, job, sql):
     assert_same_rows(getattr(reports, job)(spark, sf01), duck(sf01).execute(getattr(reports, sql)).df())
 
 

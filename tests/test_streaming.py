@@ -41,14 +41,14 @@ def test_stream_product_totals(spark, odd, scratch):
     product = typed_product(spark, odd)
     _run(spark, odd, scratch, lambda landing: streams.start_product_profit_totals(
         spark, landing, product, f"{scratch}/table", f"{scratch}/cp", available_now=True))
-    assert_same_rows(spark.read.parquet(f"{scratch}/table"), duck(odd).execute(reports.PRODUCT_PROFIT_TOTALS_SQL).df())
+    assert_same_rows(streams.read_latest(spark, f"{scratch}/table"), duck(odd).execute(reports.PRODUCT_PROFIT_TOTALS_SQL).df())
 
 
 def test_stream_city_month_totals(spark, odd, scratch):
     product, links, address = typed_product(spark, odd), typed_links(spark, odd), typed_address(spark, odd)
     _run(spark, odd, scratch, lambda landing: streams.start_city_month_totals(
         spark, landing, product, links, address, f"{scratch}/table", f"{scratch}/cp", available_now=True))
-    assert_same_rows(spark.read.parquet(f"{scratch}/table"), duck(odd).execute(reports.CITY_MONTH_TOTALS_SQL).df())
+    assert_same_rows(streams.read_latest(spark, f"{scratch}/table"), duck(odd).execute(reports.CITY_MONTH_TOTALS_SQL).df())
 
 
 def test_stream_current_lines(spark, odd, scratch):

@@ -34,7 +34,7 @@ def test_newest_per_key_brute_force(spark):
     assert got == {k: v[1] for k, v in expected.items()}
 
 
-def test_current_tables_match_reference_sql(spark, odd):
+def test_current_tables_match_equivalent_sql(spark, odd):
     assert_same_rows(current.current_sales_lines_job(spark, odd), duck(odd).execute(current.CURRENT_SALES_LINES_SQL).df())
     assert_same_rows(current.current_products_job(spark, odd), duck(odd).execute(current.CURRENT_PRODUCTS_SQL).df())
     assert_same_rows(current.product_history_job(spark, odd), duck(odd).execute(current.PRODUCT_HISTORY_SQL).df())
