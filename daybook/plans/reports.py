@@ -6,12 +6,15 @@ product row with its ``product_id``, and (for city reports) every link with its
 and unmatched keys drop out; repeated keys multiply lines. ``profits`` is
 ``unit_price * order_gty - standard_cost``, the cost counted once per line.
 
-Aggregating reports never materialise that fan-out. Lines are first
-aggregated per product (and per the report's grouping keys), partially on the
-map side, so a product, customer or month holding a large share of all lines
-shrinks to one row per task before any shuffle. The aggregates then meet the
-dimensions collapsed to one row per key (``daybook.operators.dimensions``),
-and multiplicities restore exactly the totals the full join would give.
+Aggregating reports never materialise that fan-out. Dimensions are
+collapsed to one row per key with multiplicities and exact cost sums
+(``daybook.operators.dimensions``), so joining a line to them never
+multiplies rows, and the totals equal those of the full join. Per-product
+reports aggregate lines per product before the join (products are far fewer
+than lines). Other reports join each line to the collapsed products (a
+broadcast when its measured size allows, so the lines are not shuffled at
+all) and aggregate partially in the same task, so a customer or month holding
+a large share of all lines shrinks to one row per task before any shuffle.
 Money sums are exact decimal sums (``daybook.functions.measures``).
 
 Row-level reports join narrow projections of the tables and leave the join
@@ -27,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import as_double, day_span, exact_sum, line_profit, line_revenue, month_bucket
+from daybook.functions.measures import as_double, day_span, exact, exact_sum, line_profit, line_revenue, month_bucket
 from daybook.functions.parsing import read_date
 from daybook.operators.dimensions import customer_cities, customer_addresses, product_change_dates, product_costs
 from daybook.operators.relational import any_rows, top_k
@@ -50,6 +53,8 @@ def priced_lines_by(
 ) -> DataFrame:
     """Line count, amount due and profit per (``product_id``, ``keys``) over the product fan-out.
 
+    Lines are aggregated per (``product_id``, ``keys``) before they meet the
+    products, which pays off when those groups are far fewer than lines.
     Returns ``product_id``, ``product_attributes``, ``keys``, ``lines`` (joined
     rows), ``due`` (exact sum of ``total_due`` over joined rows) and ``profit``
     (exact sum of line profits over joined rows; NULL when no joined row has a
@@ -82,6 +87,41 @@ def priced_lines_by(
     )
 
 
+def priced_lines(
+    sales: DataFrame,
+    product: DataFrame,
+    keep: Sequence[str],
+    product_attributes: Sequence[str] = (),
+    costs: DataFrame | None = None,
+) -> DataFrame:
+    """Each line once, with its product fan-out folded into ``lines``, ``due`` and ``profit``.
+
+    ``lines`` is the number of product rows the line joins, ``due`` its
+    ``total_due`` counted once per such row, and ``profit`` the exact sum of
+    its profits over them (NULL when none has a profit). Lines without a
+    product row drop out. Columns ``keep`` of the line are carried along.
+    ``costs`` may pass ``product_costs(product, *product_attributes)``
+    already computed.
+    """
+    revenue = line_revenue()
+    profit = F.when(
+        revenue.isNotNull() & (F.col("costed_rows") > 0),
+        exact(revenue) * F.col("costed_rows") - F.col("cost_total"),
+    )
+    wanted = list(dict.fromkeys(["product_id", "unit_price", "order_gty", "total_due", *keep]))
+    return (
+        sales.select(*wanted)
+        .join(costs if costs is not None else product_costs(product, *product_attributes), "product_id", "inner")
+        .select(
+            *keep,
+            *product_attributes,
+            F.col("product_rows").alias("lines"),
+            (exact("total_due") * F.col("product_rows")).alias("due"),
+            profit.alias("profit"),
+        )
+    )
+
+
 def _totals(df: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
     w = weight if weight is not None else F.lit(1)
     return df.groupBy(*keys).agg(
@@ -95,7 +135,7 @@ def city_totals(
     sales: DataFrame, product: DataFrame, links: DataFrame, address: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Totals per (``city``, ``keys``) through every address of the ordering customer."""
-    per_customer = _totals(priced_lines_by(sales, product, ["customer_id", *keys]), ["customer_id", *keys])
+    per_customer = _totals(priced_lines(sales, product, ["customer_id", *keys]), ["customer_id", *keys])
     routed = per_customer.join(customer_cities(links, address), "customer_id", "inner")
     return _totals(routed, ["city", *keys], F.col("paths"))
 
@@ -260,7 +300,7 @@ def city_profit_totals(sales: DataFrame, product: DataFrame, links: DataFrame, a
 
 def monthly_sales_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Joined lines, amount due and profit per order month, without the address fan-out."""
-    per_month = _totals(priced_lines_by(_month(sales), product, ["order_date_month"]), ["order_date_month"])
+    per_month = _totals(priced_lines(_month(sales), product, ["order_date_month"]), ["order_date_month"])
     return per_month.select(
         "order_date_month", "lines", as_double("due").alias("sum_total_due"), as_double("profit").alias("sum_profits")
     )
@@ -268,7 +308,7 @@ def monthly_sales_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
 
 def customer_profit_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Per customer: joined lines, distinct orders among them, and total profit."""
-    per_order = priced_lines_by(sales, product, ["customer_id", "sales_order_id"])
+    per_order = priced_lines(sales, product, ["customer_id", "sales_order_id"])
     return per_order.groupBy("customer_id").agg(
         F.sum("lines").alias("lines"),
         F.count_distinct("sales_order_id").alias("orders"),
@@ -297,8 +337,8 @@ def category_profit_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     Every product row a line joins contributes under that row's category, so
     a product whose versions changed category counts under each of them.
     """
-    per_product = priced_lines_by(_month(sales), product, ["order_date_month"], ["product_category_id"])
-    totals = _totals(per_product, ["product_category_id", "order_date_month"])
+    lines = priced_lines(_month(sales), product, ["order_date_month"], ["product_category_id"])
+    totals = _totals(lines, ["product_category_id", "order_date_month"])
     return totals.select(
         "product_category_id", "order_date_month", "lines", as_double("profit").alias("sum_profits")
     )

@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.measures import as_double, exact, line_revenue, month_bucket
+from daybook.functions.measures import as_double, month_bucket
 from daybook.operators.dimensions import customer_cities, product_costs
 from daybook.operators.relational import cast_to_schema, top_k
-from daybook.plans.reports import line_spans
+from daybook.plans.reports import line_spans, priced_lines
 from daybook.schemas import DEFAULT_RUN_DATE, SALES_ORDER
 from daybook.sources.keyed_table import read_keyed, upsert_keyed
 from daybook.operators.versions import current_sales_lines
@@ -81,19 +81,6 @@ def fixed_side(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _priced_lines(stream: DataFrame, product: DataFrame) -> DataFrame:
-    """Streamed lines with their product fan-out folded into counts and exact sums."""
-    revenue = line_revenue()
-    profit = F.when(
-        revenue.isNotNull() & (F.col("costed_rows") > 0),
-        exact(revenue) * F.col("costed_rows") - F.col("cost_total"),
-    )
-    return stream.join(fixed_side(product_costs(product)), "product_id", "inner").select(
-        "*",
-        F.col("product_rows").alias("lines"),
-        (exact("total_due") * F.col("product_rows")).alias("due"),
-        profit.alias("profit"),
-    )
 
 
 def _store_each_batch(table_dir: str):
@@ -133,7 +120,7 @@ def start_product_profit_totals(
 ) -> StreamingQuery:
     """Keep per-product joined line counts and total profit for all lines seen so far."""
     totals = (
-        _priced_lines(sales_stream(spark, landing_dir), product)
+        priced_lines(sales_stream(spark, landing_dir), product, ["product_id"], costs=fixed_side(product_costs(product)))
         .groupBy("product_id")
         .agg(F.sum("lines").alias("lines"), F.sum("profit").alias("profit"))
         .select("product_id", "lines", as_double("profit").alias("total_profit"))
@@ -158,8 +145,9 @@ def start_city_month_totals(
     No watermark: old or unreadable order dates count like new ones, and the
     state holds one row per (city, month).
     """
-    lines = _priced_lines(sales_stream(spark, landing_dir), product).withColumn(
-        "order_date_month", month_bucket("order_date")
+    stream = sales_stream(spark, landing_dir).withColumn("order_date_month", month_bucket("order_date"))
+    lines = priced_lines(
+        stream, product, ["customer_id", "order_date_month"], costs=fixed_side(product_costs(product))
     )
     routed = lines.join(fixed_side(customer_cities(links, address)), "customer_id", "inner")
     totals = (
