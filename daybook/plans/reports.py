@@ -586,7 +586,7 @@ per_order AS (
          MAX(total_due) AS order_due,
          SUM(TRY_CAST(unit_price * order_gty AS DECIMAL(38, 6))) AS revenue
   FROM sales_order GROUP BY 1, 2)
-SELECT ship_method, SUM(n_lines) AS lines, COUNT(sales_order_id) AS orders,
+SELECT ship_method, CAST(SUM(n_lines) AS BIGINT) AS lines, COUNT(sales_order_id) AS orders,
        {sql_exact_sum('CASE WHEN sales_order_id IS NOT NULL THEN order_due END')} AS order_amount,
        CAST(SUM(revenue) AS DOUBLE) AS line_amount
 FROM per_order
