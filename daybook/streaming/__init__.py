@@ -1,0 +1 @@
+"""Structured Streaming jobs over sales extract files as they land."""
