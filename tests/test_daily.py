@@ -78,3 +78,14 @@ def test_replacing_publication_keeps_one_copy_per_date(spark, sf001, scratch):
         assert per_day[DAY] == per_day["2022-09-21"]
         if name == "total_profit_top10":
             assert per_day[DAY] == 10
+
+
+def test_daily_run_from_delivered_csv_files(spark, sf001, scratch):
+    extracts = f"{scratch}/delivered"
+    for spec in TABLES.values():
+        (read_extract(spark, sf001, spec).write.option("header", True).option("escape", "\\")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{extracts}/{spec.csv_file}"))
+    from_csv = _counts(daily_run(spark, extracts, f"{scratch}/a", TableReportStore(f"{scratch}/a"), DAY, fmt="csv"))
+    from_parquet = _counts(daily_run(spark, sf001, f"{scratch}/b", TableReportStore(f"{scratch}/b"), DAY))
+    assert from_csv == from_parquet
