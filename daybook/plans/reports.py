@@ -123,11 +123,15 @@ def priced_lines(
 
 
 def _totals(df: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    w = weight if weight is not None else F.lit(1)
+    """Sums of ``lines``, ``due`` and ``profit`` per ``keys``, each row counted ``weight`` times."""
+
+    def weighted(c: str) -> Column:
+        return F.col(c) if weight is None else F.col(c) * weight
+
     return df.groupBy(*keys).agg(
-        F.sum(F.col("lines") * w).alias("lines"),
-        F.sum(F.col("due") * w).alias("due"),
-        F.sum(F.col("profit") * w).alias("profit"),
+        F.sum(weighted("lines")).alias("lines"),
+        F.sum(weighted("due")).alias("due"),
+        F.sum(weighted("profit")).alias("profit"),
     )
 
 
