@@ -89,3 +89,15 @@ def test_daily_run_from_delivered_csv_files(spark, sf001, scratch):
     from_csv = _counts(daily_run(spark, extracts, f"{scratch}/a", TableReportStore(f"{scratch}/a"), DAY, fmt="csv"))
     from_parquet = _counts(daily_run(spark, sf001, f"{scratch}/b", TableReportStore(f"{scratch}/b"), DAY))
     assert from_csv == from_parquet
+
+
+def test_export_appends_order_keys_each_run(spark, sf001, scratch):
+    from daybook.plans.export import export_order_keys
+    from daybook.schemas import SALES_ORDER
+
+    store = TableReportStore(scratch)
+    raw = read_extract(spark, sf001, SALES_ORDER)
+    once = export_order_keys(spark, raw, store).count()
+    twice = export_order_keys(spark, raw, store).count()
+    assert once == raw.count() and twice == 2 * once
+    assert store.read(spark, "test").columns == ["sales_order_id", "sales_order_detail_id"]

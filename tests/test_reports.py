@@ -157,3 +157,18 @@ def test_any_ten_lines_are_lines_of_the_join(spark, odd):
         key = (r.product_id, None if r.profits is None else round(r.profits, 6))
         assert pool.get(key, 0) > 0
         pool[key] -= 1
+
+
+def test_any_fifty_spans_are_rows_of_the_join(spark, odd):
+    anyfifty = reports.longest_time_span_job(spark, odd).collect()
+    assert len(anyfifty) == 50
+    rows = duck(odd).execute(
+        "SELECT sales_order_detail_id, modified_date, order_date, date_diff, execution_date FROM ("
+        + reports.LONGEST_TIME_SPAN_RANKED_SQL.replace("LIMIT 50", "") + ")"
+    ).fetchall()
+    pool = {}
+    for r in rows:
+        pool[tuple(r)] = pool.get(tuple(r), 0) + 1
+    for r in anyfifty:
+        assert pool.get(tuple(r), 0) > 0
+        pool[tuple(r)] -= 1
