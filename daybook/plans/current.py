@@ -19,7 +19,7 @@ from daybook.plans.reports import sales_profit_diff_cities
 from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_exact_sum, sql_month, sql_timestamp
 from daybook.schemas import PRODUCT, SALES_ORDER
 from daybook.sources.parquet import overwrite_table
-from daybook.sources.keyed_table import default_buckets, read_keyed, upsert_keyed, write_keyed
+from daybook.sources.keyed_table import read_keyed, upsert_keyed, write_keyed
 from daybook.sources.warehouse import new_folder, table_path
 
 CURRENT_SALES_LINES = "current_sales_lines"
@@ -29,7 +29,7 @@ CURRENT_PRODUCTS = "current_products"
 def store_current_sales_lines(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
     """Store the current version of each line as a table keyed by line id; returns the stored rows."""
     path = table_path(root, CURRENT_SALES_LINES)
-    write_keyed(current_sales_lines(sales), path, SALES_ORDER.key, default_buckets(spark))
+    write_keyed(current_sales_lines(sales), path, SALES_ORDER.key)
     return read_keyed(spark, path, SALES_ORDER.schema)
 
 
@@ -47,7 +47,7 @@ def merge_sales_lines(spark: SparkSession, increment: DataFrame, root: str) -> D
 
 def store_current_products(spark: SparkSession, product: DataFrame, root: str) -> DataFrame:
     path = table_path(root, CURRENT_PRODUCTS)
-    write_keyed(current_products(product), path, PRODUCT.key, default_buckets(spark))
+    write_keyed(current_products(product), path, PRODUCT.key)
     return read_keyed(spark, path, PRODUCT.schema)
 
 

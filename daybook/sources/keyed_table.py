@@ -1,13 +1,17 @@
 """Keyed Parquet tables with in-place upserts.
 
-A keyed table is stored in hash buckets of its key, one ``bucket=<n>``
-folder each. An upsert touches only the buckets its increment hits: it reads
-those buckets, keeps the newest version per key from old and new rows,
-checkpoints the result to the shared checkpoint folder (cutting its lineage
-to the files about to be replaced) and overwrites just those bucket folders
-with dynamic partition overwrite. Other buckets are neither read nor
-rewritten, so a small increment into a large table costs little, and because
-newest-wins is idempotent, repeating an upsert changes nothing.
+A keyed table is stored in buckets of consecutive key values, one
+``bucket=<n>`` folder per ``width`` keys (bucket = key div width). Ids of new
+order lines and products grow over time, so a day's new rows land in the
+newest buckets and a revision lands in the bucket of its key: an increment
+touches few buckets, and buckets stay bounded in size as the table grows.
+
+An upsert reads only the buckets its increment hits, keeps the newest
+version per key from old and new rows, checkpoints the result to the shared
+checkpoint folder (cutting its lineage to the files about to be replaced) and
+overwrites just those bucket folders with dynamic partition overwrite. Other
+buckets are neither read nor rewritten, and because newest-wins is
+idempotent, repeating an upsert changes nothing.
 """
 
 from __future__ import annotations
@@ -22,13 +26,19 @@ from daybook.sources.parquet import exists
 
 BUCKET = "bucket"
 
+DEFAULT_WIDTH = 1_000_000
+"""Keys per bucket: with dense integer ids, about a million rows per bucket folder."""
 
-def default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
+def _single_key(key: Sequence[str]) -> str:
+    if len(key) != 1:
+        raise ValueError("a keyed table needs a single integer key column")
+    return key[0]
 
-def _bucketed(df: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+
+def _bucketed(df: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+    k = F.col(_single_key(key)).cast("long")
+    return df.withColumn(BUCKET, F.floor(k / F.lit(width)).cast("long"))
 
 
 def _meta_path(path: str) -> str:
@@ -36,23 +46,22 @@ def _meta_path(path: str) -> str:
     return f"{path.rstrip('/')}/_keyed"
 
 
-def write_keyed(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+def _write_buckets(df: DataFrame, path: str, key: Sequence[str], options: dict[str, str]) -> None:
+    writer = df.repartition(BUCKET).sortWithinPartitions(_single_key(key)).write.mode("overwrite")
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.partitionBy(BUCKET).parquet(path)
+
+
+def write_keyed(df: DataFrame, path: str, key: Sequence[str], width: int = DEFAULT_WIDTH) -> None:
     """Store ``df`` (one row per key) as a keyed table, replacing any table at ``path``."""
-    (
-        _bucketed(df, key, buckets)
-        .repartition(buckets, BUCKET)
-        .sortWithinPartitions(*key)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    spark = df.sparkSession
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").json(_meta_path(path))
+    _write_buckets(_bucketed(df, key, width), path, key, {})
+    df.sparkSession.createDataFrame([(width,)], "width long").write.mode("overwrite").json(_meta_path(path))
 
 
-def bucket_count(spark: SparkSession, path: str) -> int:
-    """The bucket count a keyed table was created with."""
-    return int(spark.read.schema("buckets int").json(_meta_path(path)).first()[0])
+def bucket_width(spark: SparkSession, path: str) -> int:
+    """The bucket width a keyed table was created with."""
+    return int(spark.read.schema("width long").json(_meta_path(path)).first()[0])
 
 
 def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -69,31 +78,26 @@ def upsert_keyed(
     increment: DataFrame,
     key: Sequence[str],
     newest: Callable[[DataFrame], DataFrame],
-    buckets: int | None = None,
+    width: int = DEFAULT_WIDTH,
 ) -> None:
     """Merge ``increment`` into the keyed table at ``path``: newer versions replace, new keys insert.
 
     ``newest`` reduces a frame to one row per key. Keys absent from the
-    increment stay as they are. The first upsert creates the table.
+    increment stay as they are. The first upsert creates the table with
+    ``width`` keys per bucket; later upserts keep the table's own width.
     """
     fresh = newest(increment)
     if not exists(spark, path):
-        write_keyed(fresh, path, key, buckets or default_buckets(spark))
+        write_keyed(fresh, path, key, width)
         return
+    width = bucket_width(spark, path)
     stored = spark.read.parquet(path)
-    n = bucket_count(spark, path)
-    fresh = _bucketed(fresh, key, n)
+    fresh = _bucketed(fresh, key, width)
+    # One row per touched bucket: at most 2^32 / width rows for an integer key,
+    # so this filter side has a fixed bound whatever the data size.
     touched = fresh.select(BUCKET).distinct()
-    # At most n bucket numbers: a bounded, broadcast-safe filter side.
     old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
     columns = [c for c in fresh.columns if c != BUCKET]
-    merged = _bucketed(newest(old.select(*columns).unionByName(fresh.select(*columns))), key, n)
+    merged = _bucketed(newest(old.select(*columns).unionByName(fresh.select(*columns))), key, width)
     merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(n, BUCKET)
-        .sortWithinPartitions(*key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _write_buckets(merged, path, key, {"partitionOverwriteMode": "dynamic"})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -66,19 +68,31 @@ def test_merge_of_increment_equals_current_of_all(spark, odd, scratch):
 def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     path = f"{scratch}/keyed"
     base = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit(1).alias("v"))
-    write_keyed(base, path, ["k"], 16)
-    before = {r.bucket: r.n for r in spark.read.parquet(path).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
+    write_keyed(base, path, ["k"], width=100)
+
+    def files():
+        return {
+            int(d.split("=")[1]): sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
+            for d in os.listdir(path)
+            if d.startswith("bucket=")
+        }
+
+    before = files()
+    assert len(before) == 10
+
     def newest(df):
         return newest_per_key(df, ["k"], [F.col("v")])
 
     update = spark.createDataFrame([(5, 2), (2000, 1)], "k int, v int")
     upsert_keyed(spark, path, update, ["k"], newest)
-    stored = read_keyed(spark, path)
-    assert stored.count() == 1001
-    assert stored.where("k = 5").first().v == 2
-    after = {r.bucket: r.n for r in spark.read.parquet(path).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) <= 2
+    stored = sorted(map(tuple, read_keyed(spark, path).collect()))
+    assert len(stored) == 1001
+    assert dict(stored)[5] == 2
+    after = files()
+    rewritten = {b for b in after if after[b] != before.get(b)}
+    assert rewritten == {0, 20}
+    upsert_keyed(spark, path, update, ["k"], newest)
+    assert sorted(map(tuple, read_keyed(spark, path).collect())) == stored
 
 
 def test_keyed_table_keeps_schema(spark, odd, scratch):
