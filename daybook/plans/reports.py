@@ -369,6 +369,29 @@ def ship_method_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+LATE_DAYS = 365
+"""A line changed more than this many days after its order date counts as a late correction."""
+
+
+def late_order_lines(sales: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per order month: lines, lines last changed more than ``late_days`` after the order, and the largest lag.
+
+    A day's extract also carries corrections to old orders; this sizes them
+    before the reports publish them. Lines whose order or change date cannot
+    be read count as lines but never as late.
+    """
+    lag = day_span("modified_date", "order_date")
+    return (
+        _month(sales)
+        .groupBy("order_date_month")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(lag > late_days).alias("late_lines"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an extract folder
 
@@ -449,6 +472,10 @@ def ship_method_totals_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return ship_method_totals(extracts.typed_sales(spark, extract_dir))
 
 
+def late_order_lines_job(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return late_order_lines(extracts.typed_sales(spark, extract_dir))
+
+
 def order_headers_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return order_headers(extracts.typed_sales(spark, extract_dir))
 
@@ -596,3 +623,12 @@ SELECT ship_method, CAST(SUM(n_lines) AS BIGINT) AS lines, COUNT(sales_order_id)
 FROM per_order
 GROUP BY 1
 """
+
+LATE_ORDER_LINES_SQL = f"""
+WITH {TYPED_TABLES_SQL}
+SELECT {sql_month('order_date')} AS order_date_month, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE {sql_day_span('modified_date', 'order_date')} > {LATE_DAYS}) AS late_lines,
+       MAX({sql_day_span('modified_date', 'order_date')}) AS max_lag_days
+FROM sales_order
+GROUP BY 1
+"""

@@ -123,6 +123,7 @@ CASES = [
     ("sales_line_profit_job", "SALES_LINE_PROFIT_SQL"),
     ("category_profit_totals_job", "CATEGORY_PROFIT_TOTALS_SQL"),
     ("ship_method_totals_job", "SHIP_METHOD_TOTALS_SQL"),
+    ("late_order_lines_job", "LATE_ORDER_LINES_SQL"),
 ]
 
 
