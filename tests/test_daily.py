@@ -101,3 +101,15 @@ def test_export_appends_order_keys_each_run(spark, sf001, scratch):
     twice = export_order_keys(spark, raw, store).count()
     assert once == raw.count() and twice == 2 * once
     assert store.read(spark, "test").columns == ["sales_order_id", "sales_order_detail_id"]
+
+
+def test_command_line_runs_and_resumes_a_date(spark, sf001, scratch, capsys):
+    from daybook.__main__ import main
+
+    assert main(["--extracts", sf001, "--root", scratch, "--run-date", DAY]) == 0
+    first = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(first) == set(TABLES) | set(REPORTS)
+    assert main(["--extracts", sf001, "--root", scratch, "--run-date", DAY, "--resume"]) == 0
+    again = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert again == first
+    assert TableReportStore(scratch).read(spark, "total_profit_top10").count() == 10
