@@ -19,7 +19,10 @@ no file is lost and none is processed twice.
   a replayed batch rewrites the same version.
 
 Product, link and address tables are fixed (static) sides of stream-static
-joins, collapsed to one row per key so no join multiplies streamed lines.
+joins, collapsed to one row per key so no join multiplies streamed lines and
+materialised once per start. ``max_files_per_trigger`` bounds how many
+landed files one micro-batch takes, so a backlog after an outage is worked
+off in batches of bounded size.
 """
 
 from __future__ import annotations
@@ -65,9 +68,10 @@ def start_sales_ingest(
     checkpoint_dir: str,
     available_now: bool = False,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every arriving sales row, typed, to the Parquet table at ``table_dir``."""
-    writer = sales_stream(spark, landing_dir).writeStream.format("parquet").option("path", table_dir).outputMode("append")
+    writer = sales_stream(spark, landing_dir, max_files_per_trigger).writeStream.format("parquet").option("path", table_dir).outputMode("append")
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
@@ -117,10 +121,11 @@ def start_product_profit_totals(
     checkpoint_dir: str,
     available_now: bool = False,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep per-product joined line counts and total profit for all lines seen so far."""
     totals = (
-        priced_lines(sales_stream(spark, landing_dir), product, ["product_id"], costs=fixed_side(product_costs(product)))
+        priced_lines(sales_stream(spark, landing_dir, max_files_per_trigger), product, ["product_id"], costs=fixed_side(product_costs(product)))
         .groupBy("product_id")
         .agg(F.sum("lines").alias("lines"), F.sum("profit").alias("profit"))
         .select("product_id", "lines", as_double("profit").alias("total_profit"))
@@ -139,13 +144,14 @@ def start_city_month_totals(
     checkpoint_dir: str,
     available_now: bool = False,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep amount due and profit per (city, order month) for all lines seen so far.
 
     No watermark: old or unreadable order dates count like new ones, and the
     state holds one row per (city, month).
     """
-    stream = sales_stream(spark, landing_dir).withColumn("order_date_month", month_bucket("order_date"))
+    stream = sales_stream(spark, landing_dir, max_files_per_trigger).withColumn("order_date_month", month_bucket("order_date"))
     lines = priced_lines(
         stream, product, ["customer_id", "order_date_month"], costs=fixed_side(product_costs(product))
     )
@@ -174,13 +180,14 @@ def start_current_sales_lines(
     checkpoint_dir: str,
     available_now: bool = False,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert each arriving line version into a table keyed by line id, newest version winning."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_keyed(batch.sparkSession, table_dir, batch, SALES_ORDER.key, current_sales_lines)
 
-    writer = sales_stream(spark, landing_dir).writeStream.foreachBatch(upsert)
+    writer = sales_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(upsert)
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
@@ -212,6 +219,7 @@ def start_longest_time_span_ranked(
     n: int = TOP_SPANS,
     available_now: bool = False,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the ``n`` joined lines with the longest change-to-order span over all lines seen so far."""
     changes = fixed_side(product.select("product_id", "modified_date"))
@@ -225,5 +233,5 @@ def start_longest_time_span_ranked(
         top = top_k(candidates, n, *_span_order())
         top.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    writer = sales_stream(spark, landing_dir).writeStream.foreachBatch(merge)
+    writer = sales_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, available_now, interval)

@@ -64,3 +64,19 @@ def test_stream_longest_spans(spark, odd, scratch):
         spark, landing, product, f"{scratch}/table", f"{scratch}/cp", available_now=True))
     got = streams.read_top_spans(spark, f"{scratch}/table")
     assert_same_rows(got, duck(odd).execute(reports.LONGEST_TIME_SPAN_RANKED_SQL).df())
+
+
+def test_one_file_per_batch_gives_the_same_results(spark, odd, scratch):
+    product = typed_product(spark, odd)
+    _run(spark, odd, f"{scratch}/spans", lambda landing: streams.start_longest_time_span_ranked(
+        spark, landing, product, f"{scratch}/spans/table", f"{scratch}/spans/cp", available_now=True,
+        max_files_per_trigger=1))
+    assert_same_rows(streams.read_top_spans(spark, f"{scratch}/spans/table"),
+                     duck(odd).execute(reports.LONGEST_TIME_SPAN_RANKED_SQL).df())
+    versions = spark.read.parquet(f"{scratch}/spans/table").select("batch_id").distinct().count()
+    assert versions >= 6
+    _run(spark, odd, f"{scratch}/lines", lambda landing: streams.start_current_sales_lines(
+        spark, landing, f"{scratch}/lines/table", f"{scratch}/lines/cp", available_now=True,
+        max_files_per_trigger=1))
+    assert_same_rows(streams.read_current_sales_lines(spark, f"{scratch}/lines/table"),
+                     duck(odd).execute(current.CURRENT_SALES_LINES_SQL).df())
