@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -98,3 +99,53 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
 def test_keyed_table_keeps_schema(spark, odd, scratch):
     stored = current.store_current_products(spark, typed_product(spark, odd), scratch)
     assert stored.schema == PRODUCT.schema
+
+
+def test_current_lines_brute_force_on_random_versions(spark):
+    import random
+
+    from daybook.operators.relational import cast_to_schema
+    from daybook.schemas import SALES_ORDER
+
+    # Made-up line versions: few ids, repeated rows, NULL and unreadable change times.
+    rng = random.Random(3)
+    stamps = [None, "NULL", "6/1/2021", "2021-06-01", "2021-06-01 10:00:00.000", "2021-06-01 10:00:00.500", "2022-01-01"]
+    rows = []
+    for _ in range(600):
+        row = {
+            "sales_order_detail_id": rng.choice([None, "1", "2", "3", " 4 ", "4.0", "5"]),
+            "revision_number": rng.choice([None, "2", "3", "x"]),
+            "modified_date": rng.choice(stamps),
+            "rowguid": rng.choice(["a", "b", "c"]),
+        }
+        row["order_gty"] = str(hash((row["revision_number"], row["modified_date"], row["rowguid"])) % 100)
+        rows.append(row)
+        if rng.random() < 0.2:
+            rows.append(dict(row))
+    text = spark.createDataFrame([tuple(r.get(n) for n in SALES_ORDER.names) for r in rows], SALES_ORDER.text_schema)
+    got = {r.sales_order_detail_id: r.order_gty for r in current_sales_lines(cast_to_schema(text, SALES_ORDER.schema)).collect()}
+
+    def as_int(t):
+        try:
+            return int(float(t.strip()))
+        except (AttributeError, ValueError):
+            return None
+
+    def stamp(t):
+        for fmt in ("%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d"):
+            try:
+                return datetime.datetime.strptime(t, fmt)
+            except (TypeError, ValueError):
+                pass
+        return None
+
+    best = {}
+    for r in rows:
+        key = as_int(r["sales_order_detail_id"])
+        if key is None:
+            continue
+        rev, ts = as_int(r["revision_number"]), stamp(r["modified_date"])
+        rank = ((rev is not None, rev or 0), (ts is not None, ts or datetime.datetime.min), r["rowguid"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, int(r["order_gty"]))
+    assert got == {k: v[1] for k, v in best.items()}
