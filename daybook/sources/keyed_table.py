@@ -6,10 +6,11 @@ order lines and products grow over time, so a day's new rows land in the
 newest buckets and a revision lands in the bucket of its key: an increment
 touches few buckets, and buckets stay bounded in size as the table grows.
 
-An upsert reads only the buckets its increment hits, keeps the newest
-version per key from old and new rows, checkpoints the result to the shared
-checkpoint folder (cutting its lineage to the files about to be replaced) and
-overwrites just those bucket folders with dynamic partition overwrite. Other
+An upsert reads only the bucket folders its increment hits (partition
+pruning on the bucket numbers), keeps the newest version per key from old and
+new rows, checkpoints the result to the shared checkpoint folder (cutting its
+lineage to the files about to be replaced) and overwrites just those bucket
+folders with dynamic partition overwrite. Other
 buckets are neither read nor rewritten, and because newest-wins is
 idempotent, repeating an upsert changes nothing.
 """
@@ -91,12 +92,14 @@ def upsert_keyed(
         write_keyed(fresh, path, key, width)
         return
     width = bucket_width(spark, path)
-    stored = spark.read.parquet(path)
-    fresh = _bucketed(fresh, key, width)
-    # One row per touched bucket: at most 2^32 / width rows for an integer key,
-    # so this filter side has a fixed bound whatever the data size.
-    touched = fresh.select(BUCKET).distinct()
-    old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
+    fresh = _bucketed(fresh, key, width).checkpoint(eager=True)
+    # The touched bucket numbers: at most 2^32 / width values for an integer key,
+    # a fixed bound whatever the data size. Filtering on them prunes the
+    # stored table to those bucket folders before any file is read.
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     columns = [c for c in fresh.columns if c != BUCKET]
     merged = _bucketed(newest(old.select(*columns).unionByName(fresh.select(*columns))), key, width)
     merged = merged.checkpoint(eager=True)
