@@ -27,6 +27,8 @@ off in batches of bounded size.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,12 +107,12 @@ def read_latest(spark: SparkSession, table_dir: str, before_batch: int | None =
     if not exists(spark, table_dir):
         return None
     versions = spark.read.parquet(table_dir)
-    if before_batch is not None:
-        versions = versions.where(F.col("batch_id") < before_batch)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
+    # Version numbers come from the file listing alone; no file is opened to find the latest.
+    ids = {int(m.group(1)) for f in versions.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
+    ids = {i for i in ids if before_batch is None or i < before_batch}
+    if not ids:
         return None
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+    return versions.where(F.col("batch_id") == max(ids)).drop("batch_id")
 
 
 def start_product_profit_totals(
