@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from daybook.plans import reports
 from daybook.plans.extracts import typed_product, typed_sales
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def _formatted(df) -> str:
-    return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
 
 
 def test_sales_scan_reads_only_needed_columns(spark, sf001):

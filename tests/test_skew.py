@@ -3,6 +3,9 @@ product carry a third of all lines and no side may be broadcast."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,5 +92,8 @@ def test_hot_keys_with_sort_merge_joins(spark, skewed, no_broadcast, module, job
 
 
 def test_plans_use_sort_merge_without_broadcast(spark, skewed, no_broadcast):
-    plan = reports.sales_lines_by_city_job(spark, skewed)._jdf.queryExecution().executedPlan().toString()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        reports.sales_lines_by_city_job(spark, skewed).explain()
+    plan = buffer.getvalue()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
