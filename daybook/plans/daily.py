@@ -33,7 +33,7 @@ from daybook.plans.reports import (
 from daybook.plans.typed_sql import TYPED_TABLES_SQL
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, DEFAULT_RUN_DATE, PRODUCT, SALES_ORDER, TABLES
 from daybook.sources.parquet import read_or_empty
-from daybook.sources.report_store import TableReportStore, tag_run_date
+from daybook.sources.report_store import ReportStore, TableReportStore, tag_run_date
 from daybook.sources.snapshot import read_snapshot
 from daybook.sources.warehouse import new_folder
 
@@ -74,7 +74,7 @@ class DailyRun:
     spark: SparkSession
     extract_dir: str
     root: str
-    store: object
+    store: ReportStore
     run_date: str = DEFAULT_RUN_DATE
     fmt: str = "parquet"
     replace_reports: bool = False
@@ -156,7 +156,7 @@ def daily_run(
     spark: SparkSession,
     extract_dir: str,
     root: str,
-    store,
+    store: ReportStore,
     run_date: str = DEFAULT_RUN_DATE,
     fmt: str = "parquet",
 ) -> DataFrame:
@@ -165,14 +165,24 @@ def daily_run(
 
 
 def resume_daily_run(
-    spark: SparkSession, extract_dir: str, root: str, store, run_date: str = DEFAULT_RUN_DATE, fmt: str = "parquet"
+    spark: SparkSession,
+    extract_dir: str,
+    root: str,
+    store: ReportStore,
+    run_date: str = DEFAULT_RUN_DATE,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Finish the last attempt of ``run_date``: run only the steps it has not finished."""
     return DailyRun(spark, extract_dir, root, store, run_date, fmt).run(resume=True)
 
 
 def publish_reports_replace(
-    spark: SparkSession, extract_dir: str, root: str, store, run_date: str = DEFAULT_RUN_DATE, fmt: str = "parquet"
+    spark: SparkSession,
+    extract_dir: str,
+    root: str,
+    store: ReportStore,
+    run_date: str = DEFAULT_RUN_DATE,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Daily run whose reports replace the rows of ``run_date`` instead of appending."""
     return DailyRun(spark, extract_dir, root, store, run_date, fmt, replace_reports=True).run()

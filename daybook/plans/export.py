@@ -10,14 +10,14 @@ from daybook.operators.relational import preview, type_extract
 from daybook.operators.versions import current_products
 from daybook.plans import extracts
 from daybook.schemas import DEFAULT_RUN_DATE, PRODUCT, SALES_ORDER
-from daybook.sources.report_store import TableReportStore
+from daybook.sources.report_store import ReportStore, TableReportStore
 from daybook.plans.typed_sql import TYPED_SALES_ORDER_SQL, TYPED_TABLES_SQL, sql_date, sql_timestamp
 from daybook.sources.warehouse import new_folder
 
 ORDER_KEYS_TABLE = "test"
 
 
-def export_order_keys(spark: SparkSession, raw_sales: DataFrame, store, show: int = 20) -> DataFrame:
+def export_order_keys(spark: SparkSession, raw_sales: DataFrame, store: ReportStore, show: int = 20) -> DataFrame:
     """Append every sales row's order id and line id to report table ``test``.
 
     The 28 columns are typed, two are kept, repeated rows stay. The first

@@ -17,6 +17,8 @@ Two stores share this interface:
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +28,16 @@ from daybook.sources.parquet import read_or_empty
 RUN_DATE_COLUMN = "execution_date"
 
 
+class ReportStore(Protocol):
+    """Where reports are published."""
+
+    def append(self, df: DataFrame, name: str) -> None: ...
+
+    def replace_date(self, df: DataFrame, name: str, run_date: str) -> None: ...
+
+    def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame: ...
+
+
 class TableReportStore:
     """Reports as Parquet tables under ``root/<schema>/<name>``."""
 
