@@ -31,9 +31,6 @@ class TableSpec:
     def names(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def columns_of(self, *types: type) -> list[str]:
-        return [f.name for f in self.schema.fields if isinstance(f.dataType, types)]
-
     @property
     def text_schema(self) -> StructType:
         """The all-text schema of the raw extract, in the typed column names."""
