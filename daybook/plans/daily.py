@@ -1,7 +1,7 @@
 """The daily run: ingest the four extracts of a run date, then publish the reports.
 
-Steps run in a fixed order: the four ingests, and only after all of them
-succeed, the three reports. An ingest failure raises before any report is
+Steps run in a fixed order: the four ingests (as concurrent Spark jobs), and
+only after all of them succeed, the three reports (also concurrently). An ingest failure raises before any report is
 published. Each finished step is recorded in a progress log next to the
 stored tables, so a run that stopped part way can be resumed: finished
 steps are skipped and the rest run. A plain rerun of a date runs every step
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,18 +79,21 @@ class DailyRun:
     run_date: str = DEFAULT_RUN_DATE
     fmt: str = "parquet"
     replace_reports: bool = False
+    parallel_steps: int = 4
+    """How many independent steps (ingests, then publications) run at once."""
 
     @property
     def progress_path(self) -> str:
         return f"{self.root.rstrip('/')}/_progress/ds={self.run_date}"
 
     def _progress(self) -> DataFrame:
-        return read_or_empty(self.spark, self.progress_path, PROGRESS_SCHEMA)
+        return read_or_empty(self.spark, self.progress_path, PROGRESS_SCHEMA, recursive=True)
 
     def _record(self, attempt: str, step: str, rows: int) -> None:
-        self.spark.createDataFrame([(attempt, step, rows)], PROGRESS_SCHEMA).write.mode("append").parquet(
-            self.progress_path
-        )
+        # One folder per record: steps running at once never write into the same folder.
+        self.spark.createDataFrame([(attempt, step, rows)], PROGRESS_SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.progress_path}/{attempt}/{step}")
 
     def _last_attempt(self) -> tuple[str | None, dict[str, int]]:
         log = self._progress()
@@ -112,30 +116,45 @@ class DailyRun:
         wanted = set(steps) if steps is not None else None
         results: dict[str, int] = {}
 
-        for spec in TABLES.values():
-            if wanted is not None and spec.name not in wanted:
-                continue
-            if spec.name in done:
-                results[spec.name] = done[spec.name]
-                continue
+        def ingest_step(spec):
             raw = read_extract(self.spark, self.extract_dir, spec, self.fmt)
-            results[spec.name] = ingest(self.spark, raw, spec, self.root, self.run_date)
-            self._record(attempt, spec.name, results[spec.name])
+            rows = ingest(self.spark, raw, spec, self.root, self.run_date)
+            self._record(attempt, spec.name, rows)
+            return rows
+
+        todo = [s for s in TABLES.values() if wanted is None or s.name in wanted]
+        results.update({s.name: done[s.name] for s in todo if s.name in done})
+        results.update(self._in_parallel({s.name: (ingest_step, s) for s in todo if s.name not in done}))
 
         ingested = {**done, **results}
         if any(name not in ingested for name in TABLES):
             return self._result(results)
 
         reports = build_reports(typed_tables(self.spark, self.root, self.run_date), self.run_date)
-        for name, report in reports.items():
-            if wanted is not None and name not in wanted:
-                continue
-            if name in done:
-                results[name] = done[name]
-                continue
-            results[name] = self._publish(report, name)
-            self._record(attempt, name, results[name])
-        return self._result(results)
+
+        def publish_step(name):
+            rows = self._publish(reports[name], name)
+            self._record(attempt, name, rows)
+            return rows
+
+        todo = [n for n in reports if wanted is None or n in wanted]
+        results.update({n: done[n] for n in todo if n in done})
+        results.update(self._in_parallel({n: (publish_step, n) for n in todo if n not in done}))
+        return self._result({k: results[k] for k in [*TABLES, *reports] if k in results})
+
+    def _in_parallel(self, steps: dict) -> dict[str, int]:
+        """Run independent steps as concurrent Spark jobs; re-raise the first failure in step order.
+
+        The small dimension ingests then share the cluster with the large
+        sales ingest instead of waiting for it. Every step that finished is
+        recorded before a failure is raised, so a resume skips it.
+        """
+        if not steps:
+            return {}
+        with ThreadPoolExecutor(max_workers=min(self.parallel_steps, len(steps))) as pool:
+            futures = {name: pool.submit(fn, arg) for name, (fn, arg) in steps.items()}
+            wait(futures.values())
+        return {name: future.result() for name, future in futures.items()}
 
     def _publish(self, report: DataFrame, name: str) -> int:
         # The ranked reports are tiny and may pick any tied row, so the published

@@ -17,10 +17,16 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when nothing was stored yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, recursive: bool = False) -> DataFrame:
+    """The table at ``path``, or an empty frame of ``schema`` when nothing was stored yet.
+
+    With ``recursive``, files in every sub-folder are read, without partition columns.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema)
+        if recursive:
+            reader = reader.option("recursiveFileLookup", True)
+        return reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return spark.createDataFrame([], schema)
