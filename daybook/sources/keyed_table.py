@@ -48,7 +48,11 @@ def _meta_path(path: str) -> str:
 
 
 def _write_buckets(df: DataFrame, path: str, key: Sequence[str], options: dict[str, str]) -> None:
-    writer = df.repartition(BUCKET).sortWithinPartitions(_single_key(key)).write.mode("overwrite")
+    # Range-partitioned on the key: tasks write contiguous, sorted key ranges,
+    # so a bucket is written by as many tasks as its size needs and every
+    # file covers a narrow key range (tight min/max statistics for lookups).
+    k = _single_key(key)
+    writer = df.repartitionByRange(F.col(k)).sortWithinPartitions(k).write.mode("overwrite")
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.partitionBy(BUCKET).parquet(path)
