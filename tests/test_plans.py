@@ -40,3 +40,13 @@ def test_ranked_report_is_a_bounded_top_k(spark, sf001):
 def test_no_python_in_report_plans(spark, sf001):
     plan = _formatted(reports.sales_profit_diff_cities_job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sales_extract_is_spread_only_when_read_in_few_splits(spark, sf001, scratch):
+    from daybook.plans.extracts import read_extract
+    from daybook.schemas import SALES_ORDER
+
+    assert "RoundRobinPartitioning" in _formatted(read_extract(spark, sf001, SALES_ORDER))
+    cores = spark.sparkContext.defaultParallelism
+    read_extract(spark, sf001, SALES_ORDER).repartition(cores * 2).write.parquet(f"{scratch}/{SALES_ORDER.extract}.parquet")
+    assert "RoundRobinPartitioning" not in _formatted(read_extract(spark, scratch, SALES_ORDER))
