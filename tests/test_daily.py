@@ -113,3 +113,24 @@ def test_command_line_runs_and_resumes_a_date(spark, sf001, scratch, capsys):
     again = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert again == first
     assert TableReportStore(scratch).read(spark, "total_profit_top10").count() == 10
+
+
+def test_resume_after_a_failed_ingest_redoes_only_that_ingest(spark, sf001, scratch):
+    # A copy of the day's extracts where the address extract has lost a column.
+    broken = f"{scratch}/extracts"
+    os.makedirs(broken)
+    for spec in TABLES.values():
+        if spec.name != "address":
+            shutil.copy(f"{sf001}/{spec.extract}.parquet", f"{broken}/{spec.extract}.parquet")
+    address = TABLES["address"]
+    read_extract(spark, sf001, address).drop("city").write.parquet(f"{broken}/{address.extract}.parquet")
+    store = TableReportStore(scratch)
+    with pytest.raises(WidthMismatch):
+        DailyRun(spark, broken, scratch, store, DAY).run()
+    run = DailyRun(spark, sf001, scratch, store, DAY)
+    finished = _counts(run.run(resume=True))
+    assert set(finished) == set(TABLES) | set(REPORTS)
+    log = run._progress().groupBy("attempt", "step").count()
+    assert log.where("count > 1").count() == 0
+    assert log.select("attempt").distinct().count() == 1
+    assert log.count() == len(TABLES) + len(REPORTS)
