@@ -10,13 +10,14 @@ no file is lost and none is processed twice.
   file sink, whose commit log makes the output exactly-once.
 * ``start_product_profit_totals`` and ``start_city_month_totals``: running
   aggregations held in the state store; each micro-batch stores the full
-  (small) totals as a new version named by its batch id, so a replayed batch
-  rewrites the same version and readers take the latest (``read_latest``).
+  (small) totals as a new version in rotating slots (``store_version``), so
+  a replayed batch rewrites the same version, readers take the latest
+  (``read_latest``) and the table keeps only a few versions.
 * ``start_current_sales_lines``: each micro-batch upserts its newest versions
   into a keyed table; newest-wins makes replays harmless.
 * ``start_longest_time_span_ranked``: each micro-batch merges its own top
-  rows with the previous top rows and stores the result under its batch id;
-  a replayed batch rewrites the same version.
+  rows with the previous version's top rows and stores the result as a new
+  version; a replayed batch rewrites the same version.
 
 Product, link and address tables are fixed (static) sides of stream-static
 joins, collapsed to one row per key so no join multiplies streamed lines and
@@ -89,21 +90,33 @@ def fixed_side(df: DataFrame) -> DataFrame:
 
 
 
-def _store_each_batch(table_dir: str):
-    """Store each micro-batch's complete result as the version ``batch_id=<id>`` of the table."""
+KEPT_VERSIONS = 3
+"""Versions a stream table keeps: one per recent micro-batch, in rotating slots."""
+
+
+def store_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store ``df`` as version ``batch_id`` of a stream table, in slot ``batch_id mod KEPT_VERSIONS``.
+
+    Writing a version replaces only the oldest slot, so the table holds the
+    last few versions whatever the stream's age, and readers always find a
+    complete earlier version while the newest one is being written. A
+    replayed micro-batch rewrites its own slot with the same rows.
+    """
+    slot = batch_id % KEPT_VERSIONS
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
+        f"{table_dir}/slot={slot}"
+    )
+
 
+def _store_each_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        store_version(batch, table_dir, batch_id)
 
     return write
 
 
 def read_latest(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """The latest stored version of a table (before ``before_batch`` when given); None when none is stored.
-
-    Tables kept by complete-output streams hold one version per micro-batch;
-    a replayed micro-batch rewrites its own version with the same rows.
-    """
+    """The latest stored version of a stream table (before ``before_batch`` when given); None when none is stored."""
     if not exists(spark, table_dir):
         return None
     versions = spark.read.parquet(table_dir)
@@ -112,7 +125,7 @@ def read_latest(spark: SparkSession, table_dir: str, before_batch: int | None =
     ids = {i for i in ids if before_batch is None or i < before_batch}
     if not ids:
         return None
-    return versions.where(F.col("batch_id") == max(ids)).drop("batch_id")
+    return versions.where(F.col("batch_id") == max(ids)).drop("batch_id", "slot")
 
 
 def start_product_profit_totals(
@@ -233,7 +246,7 @@ def start_longest_time_span_ranked(
         if previous is not None:
             candidates = candidates.unionByName(previous)
         top = top_k(candidates, n, *_span_order())
-        top.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        store_version(top, table_dir, batch_id)
 
     writer = sales_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, available_now, interval)

@@ -73,8 +73,9 @@ def test_one_file_per_batch_gives_the_same_results(spark, odd, scratch):
         max_files_per_trigger=1))
     assert_same_rows(streams.read_top_spans(spark, f"{scratch}/spans/table"),
                      duck(odd).execute(reports.LONGEST_TIME_SPAN_RANKED_SQL).df())
-    versions = spark.read.parquet(f"{scratch}/spans/table").select("batch_id").distinct().count()
-    assert versions >= 6
+    versions = spark.read.parquet(f"{scratch}/spans/table").select("batch_id").distinct().collect()
+    assert len(versions) == streams.KEPT_VERSIONS
+    assert max(r.batch_id for r in versions) >= 5
     _run(spark, odd, f"{scratch}/lines", lambda landing: streams.start_current_sales_lines(
         spark, landing, f"{scratch}/lines/table", f"{scratch}/lines/cp", available_now=True,
         max_files_per_trigger=1))
