@@ -34,8 +34,9 @@ from daybook.functions.measures import as_double, day_span, exact, exact_sum, li
 from daybook.functions.parsing import read_date
 from daybook.operators.dimensions import customer_cities, customer_addresses, product_change_dates, product_costs
 from daybook.operators.relational import any_rows, top_k
+from daybook.operators.versions import current_addresses
 from daybook.plans import extracts
-from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_exact_sum, sql_month
+from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_exact_sum, sql_month, sql_timestamp
 from daybook.schemas import DEFAULT_RUN_DATE
 from daybook.sources.parquet import overwrite_table
 from daybook.sources.warehouse import new_folder, table_path
@@ -369,6 +370,28 @@ def ship_method_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def ship_to_city_totals(sales: DataFrame, product: DataFrame, address: DataFrame) -> DataFrame:
+    """Joined lines, amount due and profit per city of each order's ship-to address and order month.
+
+    Each line counts once, in the city of the current version of its
+    ``ship_to_address_id``; lines whose ship-to address is unknown drop out.
+    Unlike the city report, a customer's other addresses play no part.
+    """
+    per_address = _totals(
+        priced_lines(_month(sales), product, ["ship_to_address_id", "order_date_month"]),
+        ["ship_to_address_id", "order_date_month"],
+    )
+    cities = current_addresses(address).select(F.col("address_id").alias("ship_to_address_id"), "city")
+    totals = _totals(per_address.join(cities, "ship_to_address_id", "inner"), ["city", "order_date_month"])
+    return totals.select(
+        "city",
+        "order_date_month",
+        "lines",
+        as_double("due").alias("sum_total_due"),
+        as_double("profit").alias("sum_profits"),
+    )
+
+
 LATE_DAYS = 365
 """A line changed more than this many days after its order date counts as a late correction."""
 
@@ -472,6 +495,14 @@ def ship_method_totals_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return ship_method_totals(extracts.typed_sales(spark, extract_dir))
 
 
+def ship_to_city_totals_job(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return ship_to_city_totals(
+        extracts.typed_sales(spark, extract_dir),
+        extracts.typed_product(spark, extract_dir),
+        extracts.typed_address(spark, extract_dir),
+    )
+
+
 def late_order_lines_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return late_order_lines(extracts.typed_sales(spark, extract_dir))
 
@@ -632,3 +663,18 @@ SELECT {sql_month('order_date')} AS order_date_month, COUNT(*) AS lines,
 FROM sales_order
 GROUP BY 1
 """
+
+SHIP_TO_CITY_TOTALS_SQL = f"""
+WITH {TYPED_TABLES_SQL},
+cur_address AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY address_id
+              ORDER BY {sql_timestamp('modified_date')} DESC NULLS LAST, rowguid DESC NULLS LAST) AS rn
+    FROM address WHERE address_id IS NOT NULL)
+  WHERE rn = 1)
+SELECT a.city, {sql_month('s.order_date')} AS order_date_month, COUNT(*) AS lines,
+       {sql_exact_sum('s.total_due')} AS sum_total_due,
+       {sql_exact_sum(_PROFIT)} AS sum_profits
+FROM {_JOINED} JOIN cur_address a ON s.ship_to_address_id = a.address_id
+GROUP BY 1, 2
+"""

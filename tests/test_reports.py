@@ -124,6 +124,7 @@ CASES = [
     ("category_profit_totals_job", "CATEGORY_PROFIT_TOTALS_SQL"),
     ("ship_method_totals_job", "SHIP_METHOD_TOTALS_SQL"),
     ("late_order_lines_job", "LATE_ORDER_LINES_SQL"),
+    ("ship_to_city_totals_job", "SHIP_TO_CITY_TOTALS_SQL"),
 ]
 
 
