@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.words import chunks
+from daybook.llm.words import CHUNK_BYTES, chunks
 from daybook.sources.warehouse import new_folder
 
 
@@ -29,17 +29,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def slot_totals(docs: DataFrame, slots: int, count: Callable[[pa.RecordBatch], np.ndarray], text: str = "text") -> np.ndarray:
+def slot_totals(
+    docs: DataFrame, slots: int, count: Callable[[pa.RecordBatch], np.ndarray], size: int = CHUNK_BYTES
+) -> np.ndarray:
     """Add up a vector of ``slots`` numbers over all rows of ``docs``.
 
-    ``count`` gives the vector of a slice of rows. Each task adds up its own
+    ``count`` gives the vector of a slice of rows with about ``size`` bytes of text. Each task adds up its own
     slices before anything is exchanged, and the driver receives one number a
     slot, however large the corpus is.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(slots)
-        for part in chunks(batches, text):
+        for part in chunks(batches, size=size):
             total += count(part)
         used = np.flatnonzero(total)
         yield pa.record_batch({"slot": pa.array(used, pa.int32()), "n": pa.array(total[used])})

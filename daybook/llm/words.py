@@ -107,15 +107,15 @@ def words_of(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words
     return Words(data, bounds, np.flatnonzero(begins))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with at most CHUNK_BYTES of text, or one longer text."""
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with at most ``size`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = texts_of(batch.column(text))
         begin = 0
         while begin < batch.num_rows:
-            end = int(np.searchsorted(bounds, bounds[begin] + CHUNK_BYTES, "right")) - 1
+            end = int(np.searchsorted(bounds, bounds[begin] + size, "right")) - 1
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
