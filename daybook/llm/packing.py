@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -28,8 +29,8 @@ from daybook.llm.words import chunks
 POOL = 2048
 """Pieces among which the next one is chosen."""
 
-CACHED = 600_000
-"""Words whose ids a task remembers; then it starts to learn them anew."""
+CACHED = 1_500_000
+"""Words whose ids a worker remembers (about 300 MB); then it starts to learn them anew."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class Encoder:
         self.words: dict[str, bytes | None] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         if len(self.words) + len(words) > CACHED:
@@ -86,6 +87,12 @@ class Encoder:
         return out
 
 
+@cache
+def _encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that each profits from what the others learned."""
+    return Encoder(vocabulary)
+
+
 class Packer:
     """Places pieces of examples into numbered sequences.
 
@@ -200,7 +207,7 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits | None = None, prompt:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(known)
+        encoder = _encoder(known)
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         waiting: dict[int, tuple[object, bytes, int]] = {}
         number = 0
