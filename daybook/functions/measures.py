@@ -1,24 +1,18 @@
-"""Measures the reports compute per sales line, and exact money sums.
+"""Measures the reports compute per sales line, and sums of money.
 
-Money arrives as decimal text and is typed as double. Summing doubles gives
-results whose last digits depend on how rows are partitioned, so reruns of a
-report would not agree. Sums here accumulate in ``DECIMAL(38, 6)`` instead:
-exact to a millionth of a currency unit and independent of partitioning and
-of the order of partial aggregation. Results are returned as doubles.
+Money arrives as decimal text and is typed as double. Sums are doubles too, so
+that no amount is too large or too small to count. The order in which rows are
+added can change their last digits; results are rounded to a millionth of a
+currency unit, which makes reruns agree.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from daybook.functions.parsing import read_date
 
-EXACT = DecimalType(38, 6)
-"""Accumulator type of money sums."""
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,15 +40,11 @@ def day_span(end_text: Column | str, start_text: Column | str) -> Column:
     return F.datediff(read_date(end_text), read_date(start_text))
 
 
-def exact(value: Column | str) -> Column:
-    """A double as an exact decimal accumulator value."""
-    return _col(value).try_cast(EXACT)
-
-
-def exact_sum(value: Column | str) -> Column:
-    """Sum of doubles accumulated exactly; NULLs skipped, NULL when all are NULL."""
-    return F.sum(exact(value))
+def money_sum(value: Column | str) -> Column:
+    """Sum of amounts; NULLs skipped, NULL when all are NULL."""
+    return F.sum(_col(value))
 
 
-def as_double(value: Column | str) -> Column:
-    return _col(value).try_cast("double")
+def rounded(value: Column | str) -> Column:
+    """A sum of money to a millionth of a currency unit."""
+    return F.round(_col(value), 6)

@@ -14,19 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import exact_sum
+from daybook.functions.measures import money_sum
 from daybook.functions.parsing import read_date
 
 
 def product_costs(product: DataFrame, *attributes: str) -> DataFrame:
-    """Per ``product_id`` (and product ``attributes``): rows, rows with a cost, and the exact sum of those costs."""
+    """Per ``product_id`` (and product ``attributes``): rows, rows with a cost, and the sum of those costs."""
     return (
         product.where(F.col("product_id").isNotNull())
         .groupBy("product_id", *attributes)
         .agg(
             F.count(F.lit(1)).alias("product_rows"),
             F.count("standard_cost").alias("costed_rows"),
-            exact_sum("standard_cost").alias("cost_total"),
+            money_sum("standard_cost").alias("cost_total"),
         )
     )
 

@@ -16,7 +16,7 @@ from daybook.operators.versions import (
 )
 from daybook.plans import extracts
 from daybook.plans.reports import sales_profit_diff_cities
-from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_exact_sum, sql_month, sql_timestamp
+from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_money_sum, sql_month, sql_timestamp
 from daybook.schemas import PRODUCT, SALES_ORDER
 from daybook.sources.parquet import overwrite_table
 from daybook.sources.keyed_table import read_keyed, upsert_keyed, write_keyed
@@ -136,8 +136,8 @@ cur_address AS (
     FROM address WHERE address_id IS NOT NULL)
   WHERE rn = 1)
 SELECT a.city, {sql_month('s.order_date')} AS order_date_month,
-       {sql_exact_sum('s.total_due')} AS sum_total_due,
-       {sql_exact_sum('s.unit_price * s.order_gty - p.standard_cost')} AS sum_profits
+       {sql_money_sum('s.total_due')} AS sum_total_due,
+       {sql_money_sum('s.unit_price * s.order_gty - p.standard_cost')} AS sum_profits
 FROM cur_sales s JOIN cur_product p ON s.product_id = p.product_id
 JOIN links l ON s.customer_id = l.customer_id
 JOIN cur_address a ON l.address_id = a.address_id

@@ -39,15 +39,15 @@ def product_select(product: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> Data
     """The products on sale on ``run_date``: current versions whose selling period covers the date.
 
     A product is on sale when its sell start date is on or before the run
-    date, its sell end date is missing or after it, and it has no
-    discontinue date. Unreadable start dates exclude the product.
+    date, and its sell end and discontinue dates are each missing, unreadable
+    or after it. Unreadable start dates exclude the product.
     """
     day = F.lit(run_date).cast("date")
     current = current_products(product)
     on_sale = (
         (read_date("sell_start_date") <= day)
         & (read_date("sell_end_date").isNull() | (read_date("sell_end_date") > day))
-        & F.col("discontinue_date").isNull()
+        & (read_date("discontinue_date").isNull() | (read_date("discontinue_date") > day))
     )
     return current.where(on_sale).select(
         "product_id",
@@ -82,5 +82,5 @@ SELECT product_id, name, product_number, color, size, standard_cost, list_price,
 FROM current
 WHERE {sql_date('sell_start_date')} <= DATE '{DEFAULT_RUN_DATE}'
   AND ({sql_date('sell_end_date')} IS NULL OR {sql_date('sell_end_date')} > DATE '{DEFAULT_RUN_DATE}')
-  AND discontinue_date IS NULL
+  AND ({sql_date('discontinue_date')} IS NULL OR {sql_date('discontinue_date')} > DATE '{DEFAULT_RUN_DATE}')
 """

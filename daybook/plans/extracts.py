@@ -23,32 +23,9 @@ def extract_path(extract_dir: str, spec: TableSpec, fmt: str = "parquet") -> str
 
 
 def read_extract(spark: SparkSession, extract_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
-    """The raw text extract of one table, columns as delivered.
-
-    The sales extract, by far the largest, is spread over all cores when it
-    arrives in fewer splits than that.
-    """
+    """The raw text extract of one table, columns as delivered."""
     path = extract_path(extract_dir, spec, fmt)
-    raw = read_csv_text(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
-    return spread(raw) if spec is SALES_ORDER else raw
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer splits than the cluster has cores over all cores.
-
-    A table delivered as one unsplittable file (one row group, one CSV file)
-    would otherwise be typed and pre-aggregated by a single task. Large tables
-    arrive in many splits and are left as they are, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the table as read.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    return read_csv_text(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
 
 
 def typed(spark: SparkSession, extract_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:

@@ -7,7 +7,7 @@ and unmatched keys drop out; repeated keys multiply lines. ``profits`` is
 ``unit_price * order_gty - standard_cost``, the cost counted once per line.
 
 Aggregating reports never materialise that fan-out. Dimensions are
-collapsed to one row per key with multiplicities and exact cost sums
+collapsed to one row per key with multiplicities and cost sums
 (``daybook.operators.dimensions``), so joining a line to them never
 multiplies rows, and the totals equal those of the full join. Per-product
 reports aggregate lines per product before the join (products are far fewer
@@ -15,7 +15,7 @@ than lines). Other reports join each line to the collapsed products (a
 broadcast when its measured size allows, so the lines are not shuffled at
 all) and aggregate partially in the same task, so a customer or month holding
 a large share of all lines shrinks to one row per task before any shuffle.
-Money sums are exact decimal sums (``daybook.functions.measures``).
+Money is summed as doubles and rounded (``daybook.functions.measures``).
 
 Row-level reports join narrow projections of the tables and leave the join
 strategy to Catalyst and adaptive execution, which broadcast a side only when
@@ -30,15 +30,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import as_double, day_span, exact, exact_sum, line_profit, line_revenue, month_bucket
+from daybook.functions.measures import day_span, line_profit, line_revenue, money_sum, month_bucket, rounded
 from daybook.functions.parsing import read_date
 from daybook.operators.dimensions import customer_cities, customer_addresses, product_change_dates, product_costs
 from daybook.operators.relational import any_rows, top_k
 from daybook.operators.versions import current_addresses
 from daybook.plans import extracts
-from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_exact_sum, sql_month, sql_timestamp
+from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_money_sum, sql_month, sql_timestamp
 from daybook.schemas import DEFAULT_RUN_DATE
 from daybook.sources.parquet import overwrite_table
+from daybook.sources.report_store import TableReportStore
 from daybook.sources.warehouse import new_folder, table_path
 
 # ---------------------------------------------------------------------------
@@ -57,8 +58,8 @@ def priced_lines_by(
     Lines are aggregated per (``product_id``, ``keys``) before they meet the
     products, which pays off when those groups are far fewer than lines.
     Returns ``product_id``, ``product_attributes``, ``keys``, ``lines`` (joined
-    rows), ``due`` (exact sum of ``total_due`` over joined rows) and ``profit``
-    (exact sum of line profits over joined rows; NULL when no joined row has a
+    rows), ``due`` (sum of ``total_due`` over joined rows) and ``profit``
+    (sum of line profits over joined rows; NULL when no joined row has a
     profit). With ``product_attributes``, each product row contributes under
     its own attribute values.
     """
@@ -68,8 +69,8 @@ def priced_lines_by(
         .groupBy("product_id", *keys)
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
-            exact_sum("total_due").alias("due_sum"),
-            exact_sum(revenue).alias("revenue_sum"),
+            money_sum("total_due").alias("due_sum"),
+            money_sum(revenue).alias("revenue_sum"),
             F.count(revenue).alias("n_priced"),
         )
     )
@@ -98,7 +99,7 @@ def priced_lines(
     """Each line once, with its product fan-out folded into ``lines``, ``due`` and ``profit``.
 
     ``lines`` is the number of product rows the line joins, ``due`` its
-    ``total_due`` counted once per such row, and ``profit`` the exact sum of
+    ``total_due`` counted once per such row, and ``profit`` the sum of
     its profits over them (NULL when none has a profit). Lines without a
     product row drop out. Columns ``keep`` of the line are carried along.
     ``costs`` may pass ``product_costs(product, *product_attributes)``
@@ -107,7 +108,7 @@ def priced_lines(
     revenue = line_revenue()
     profit = F.when(
         revenue.isNotNull() & (F.col("costed_rows") > 0),
-        exact(revenue) * F.col("costed_rows") - F.col("cost_total"),
+        revenue * F.col("costed_rows") - F.col("cost_total"),
     )
     wanted = list(dict.fromkeys(["product_id", "unit_price", "order_gty", "total_due", *keep]))
     return (
@@ -117,7 +118,7 @@ def priced_lines(
             *keep,
             *product_attributes,
             F.col("product_rows").alias("lines"),
-            (exact("total_due") * F.col("product_rows")).alias("due"),
+            (F.col("total_due") * F.col("product_rows")).alias("due"),
             profit.alias("profit"),
         )
     )
@@ -159,8 +160,8 @@ def sales_profit_diff_cities(sales: DataFrame, product: DataFrame, links: DataFr
     return totals.select(
         "city",
         "order_date_month",
-        as_double("due").alias("sum_total_due"),
-        as_double("profit").alias("sum_profits"),
+        rounded("due").alias("sum_total_due"),
+        rounded("profit").alias("sum_profits"),
     ).orderBy(F.col("sum_total_due").asc_nulls_first())
 
 
@@ -269,7 +270,7 @@ def sales_lines_by_city(sales: DataFrame, product: DataFrame, links: DataFrame,
 def product_profit_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Joined line count and total line profit per product with at least one joined line."""
     return priced_lines_by(sales, product, []).select(
-        "product_id", "lines", as_double("profit").alias("total_profit")
+        "product_id", "lines", rounded("profit").alias("total_profit")
     )
 
 
@@ -299,7 +300,7 @@ def product_longest_span(sales: DataFrame, product: DataFrame) -> DataFrame:
 def city_profit_totals(sales: DataFrame, product: DataFrame, links: DataFrame, address: DataFrame) -> DataFrame:
     """Joined lines, amount due and profit per city over all months."""
     return city_totals(sales, product, links, address, []).select(
-        "city", "lines", as_double("due").alias("sum_total_due"), as_double("profit").alias("sum_profits")
+        "city", "lines", rounded("due").alias("sum_total_due"), rounded("profit").alias("sum_profits")
     )
 
 
@@ -307,7 +308,7 @@ def monthly_sales_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Joined lines, amount due and profit per order month, without the address fan-out."""
     per_month = _totals(priced_lines(_month(sales), product, ["order_date_month"]), ["order_date_month"])
     return per_month.select(
-        "order_date_month", "lines", as_double("due").alias("sum_total_due"), as_double("profit").alias("sum_profits")
+        "order_date_month", "lines", rounded("due").alias("sum_total_due"), rounded("profit").alias("sum_profits")
     )
 
 
@@ -317,7 +318,7 @@ def customer_profit_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     return per_order.groupBy("customer_id").agg(
         F.sum("lines").alias("lines"),
         F.count_distinct("sales_order_id").alias("orders"),
-        as_double(F.sum("profit")).alias("sum_profits"),
+        rounded(F.sum("profit")).alias("sum_profits"),
     )
 
 
@@ -345,7 +346,7 @@ def category_profit_totals(sales: DataFrame, product: DataFrame) -> DataFrame:
     lines = priced_lines(_month(sales), product, ["order_date_month"], ["product_category_id"])
     totals = _totals(lines, ["product_category_id", "order_date_month"])
     return totals.select(
-        "product_category_id", "order_date_month", "lines", as_double("profit").alias("sum_profits")
+        "product_category_id", "order_date_month", "lines", rounded("profit").alias("sum_profits")
     )
 
 
@@ -360,13 +361,13 @@ def ship_method_totals(sales: DataFrame) -> DataFrame:
     per_order = sales.groupBy(method, "sales_order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max("total_due").alias("order_due"),
-        exact_sum(revenue).alias("revenue"),
+        money_sum(revenue).alias("revenue"),
     )
     return per_order.groupBy("ship_method").agg(
         F.sum("n_lines").alias("lines"),
         F.count("sales_order_id").alias("orders"),
-        as_double(exact_sum(F.when(F.col("sales_order_id").isNotNull(), F.col("order_due")))).alias("order_amount"),
-        as_double(F.sum("revenue")).alias("line_amount"),
+        rounded(money_sum(F.when(F.col("sales_order_id").isNotNull(), F.col("order_due")))).alias("order_amount"),
+        rounded(F.sum("revenue")).alias("line_amount"),
     )
 
 
@@ -387,8 +388,8 @@ def ship_to_city_totals(sales: DataFrame, product: DataFrame, address: DataFrame
         "city",
         "order_date_month",
         "lines",
-        as_double("due").alias("sum_total_due"),
-        as_double("profit").alias("sum_profits"),
+        rounded("due").alias("sum_total_due"),
+        rounded("profit").alias("sum_profits"),
     )
 
 
@@ -432,24 +433,34 @@ def _two(spark: SparkSession, extract_dir: str):
     return extracts.typed_sales(spark, extract_dir), extracts.typed_product(spark, extract_dir)
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Append a report's rows to its table in a fresh report store; returns the same rows in order.
+
+    The rows are fixed first, so that a report of any ten lines returns the ten it published.
+    """
+    rows = df.checkpoint(eager=True)
+    TableReportStore(new_folder(df.sparkSession, "reports")).append(rows, name)
+    return rows
+
+
 def sales_profit_diff_cities_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return sales_profit_diff_cities(*_four(spark, extract_dir))
+    return published(sales_profit_diff_cities(*_four(spark, extract_dir)), "sales_profit_diff_cities")
 
 
 def total_profit_top10_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return total_profit_top10(*_two(spark, extract_dir))
+    return published(total_profit_top10(*_two(spark, extract_dir)), "total_profit_top10")
 
 
 def total_profit_top10_ranked_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return total_profit_top10_ranked(*_two(spark, extract_dir))
+    return published(total_profit_top10_ranked(*_two(spark, extract_dir)), "total_profit_top10_ranked")
 
 
 def longest_time_span_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return longest_time_span(*_two(spark, extract_dir))
+    return published(longest_time_span(*_two(spark, extract_dir)), "longest_time_span")
 
 
 def longest_time_span_ranked_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return longest_time_span_ranked(*_two(spark, extract_dir))
+    return published(longest_time_span_ranked(*_two(spark, extract_dir)), "longest_time_span_ranked")
 
 
 def sales_lines_by_city_job(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -520,8 +531,8 @@ _ROUTED = f"{_JOINED} JOIN customer_address l ON s.customer_id = l.customer_id J
 
 CITY_MONTH_SELECT = f"""
 SELECT a.city, {sql_month('s.order_date')} AS order_date_month,
-       {sql_exact_sum('s.total_due')} AS sum_total_due,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
+       {sql_money_sum('s.total_due')} AS sum_total_due,
+       {sql_money_sum(_PROFIT)} AS sum_profits
 FROM {_ROUTED}
 GROUP BY 1, 2
 """
@@ -541,8 +552,8 @@ CITY_MONTH_TOTALS_SQL = f"WITH {TYPED_TABLES_SQL} {CITY_MONTH_SELECT}"
 CITY_PROFIT_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT a.city, COUNT(*) AS lines,
-       {sql_exact_sum('s.total_due')} AS sum_total_due,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
+       {sql_money_sum('s.total_due')} AS sum_total_due,
+       {sql_money_sum(_PROFIT)} AS sum_profits
 FROM {_ROUTED}
 GROUP BY 1
 """
@@ -550,8 +561,8 @@ GROUP BY 1
 MONTHLY_SALES_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT {sql_month('s.order_date')} AS order_date_month, COUNT(*) AS lines,
-       {sql_exact_sum('s.total_due')} AS sum_total_due,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
+       {sql_money_sum('s.total_due')} AS sum_total_due,
+       {sql_money_sum(_PROFIT)} AS sum_profits
 FROM {_JOINED}
 GROUP BY 1
 """
@@ -559,21 +570,21 @@ GROUP BY 1
 CUSTOMER_PROFIT_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT s.customer_id, COUNT(*) AS lines, COUNT(DISTINCT s.sales_order_id) AS orders,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
+       {sql_money_sum(_PROFIT)} AS sum_profits
 FROM {_JOINED}
 GROUP BY 1
 """
 
 PRODUCT_PROFIT_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
-SELECT s.product_id, COUNT(*) AS lines, {sql_exact_sum(_PROFIT)} AS total_profit
+SELECT s.product_id, COUNT(*) AS lines, {sql_money_sum(_PROFIT)} AS total_profit
 FROM {_JOINED}
 GROUP BY 1
 """
 
 PRODUCT_PROFIT_TOP10_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
-SELECT s.product_id, {sql_exact_sum(_PROFIT)} AS total_profit
+SELECT s.product_id, {sql_money_sum(_PROFIT)} AS total_profit
 FROM {_JOINED}
 GROUP BY 1
 ORDER BY total_profit DESC NULLS LAST, s.product_id
@@ -636,7 +647,7 @@ GROUP BY 1
 CATEGORY_PROFIT_TOTALS_SQL = f"""
 WITH {TYPED_TABLES_SQL}
 SELECT p.product_category_id, {sql_month('s.order_date')} AS order_date_month, COUNT(*) AS lines,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
+       {sql_money_sum(_PROFIT)} AS sum_profits
 FROM {_JOINED}
 GROUP BY 1, 2
 """
@@ -646,10 +657,10 @@ WITH {TYPED_TABLES_SQL},
 per_order AS (
   SELECT upper(trim(ship_method)) AS ship_method, sales_order_id, COUNT(*) AS n_lines,
          MAX(total_due) AS order_due,
-         SUM(TRY_CAST(unit_price * order_gty AS DECIMAL(38, 6))) AS revenue
+         SUM(unit_price * order_gty) AS revenue
   FROM sales_order GROUP BY 1, 2)
 SELECT ship_method, CAST(SUM(n_lines) AS BIGINT) AS lines, COUNT(sales_order_id) AS orders,
-       {sql_exact_sum('CASE WHEN sales_order_id IS NOT NULL THEN order_due END')} AS order_amount,
+       {sql_money_sum('CASE WHEN sales_order_id IS NOT NULL THEN order_due END')} AS order_amount,
        CAST(SUM(revenue) AS DOUBLE) AS line_amount
 FROM per_order
 GROUP BY 1
@@ -673,8 +684,8 @@ cur_address AS (
     FROM address WHERE address_id IS NOT NULL)
   WHERE rn = 1)
 SELECT a.city, {sql_month('s.order_date')} AS order_date_month, COUNT(*) AS lines,
-       {sql_exact_sum('s.total_due')} AS sum_total_due,
-       {sql_exact_sum(_PROFIT)} AS sum_profits
+       {sql_money_sum('s.total_due')} AS sum_total_due,
+       {sql_money_sum(_PROFIT)} AS sum_profits
 FROM {_JOINED} JOIN cur_address a ON s.ship_to_address_id = a.address_id
 GROUP BY 1, 2
 """

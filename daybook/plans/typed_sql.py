@@ -51,8 +51,8 @@ def sql_day_span(end: str, start: str) -> str:
     return f"CAST(date_diff('day', {sql_date(start)}, {sql_date(end)}) AS INTEGER)"
 
 
-def sql_exact_sum(expr: str) -> str:
-    return f"CAST(SUM(TRY_CAST({expr} AS DECIMAL(38, 6))) AS DOUBLE)"
+def sql_money_sum(expr: str) -> str:
+    return f"ROUND(SUM({expr}), 6)"
 
 
 def _typed(spec: TableSpec) -> str:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.measures import as_double, month_bucket
+from daybook.functions.measures import month_bucket, rounded
 from daybook.operators.dimensions import customer_cities, product_costs
 from daybook.operators.relational import cast_to_schema, top_k
 from daybook.plans.reports import line_spans, priced_lines
@@ -143,7 +143,7 @@ def start_product_profit_totals(
         priced_lines(sales_stream(spark, landing_dir, max_files_per_trigger), product, ["product_id"], costs=fixed_side(product_costs(product)))
         .groupBy("product_id")
         .agg(F.sum("lines").alias("lines"), F.sum("profit").alias("profit"))
-        .select("product_id", "lines", as_double("profit").alias("total_profit"))
+        .select("product_id", "lines", rounded("profit").alias("total_profit"))
     )
     writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir))
     return _start(writer, checkpoint_dir, available_now, interval)
@@ -180,8 +180,8 @@ def start_city_month_totals(
         .select(
             "city",
             "order_date_month",
-            as_double("due").alias("sum_total_due"),
-            as_double("profit").alias("sum_profits"),
+            rounded("due").alias("sum_total_due"),
+            rounded("profit").alias("sum_profits"),
         )
     )
     writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir))

@@ -1,12 +1,15 @@
-"""Order-insensitive comparison of result rows from Spark and DuckDB."""
+"""DuckDB over the extracts, and order-insensitive comparison of its rows with Spark's."""
 
 from __future__ import annotations
 
 import datetime
 import math
 
+import duckdb
 import pandas as pd
 
+EXTRACTS = ("product_data", "sales_order_data", "customer_address_data", "address_data")
+
 
 def _value(x):
     if x is None:
@@ -46,3 +49,12 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     a, b = canonical_rows(actual), canonical_rows(duck_df)
     assert len(a) == len(b)
     assert a == b
+
+
+def duck(extract_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the four text extracts of ``extract_dir`` as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in EXTRACTS:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{extract_dir}/{t}.parquet')")
+    return con

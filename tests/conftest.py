@@ -9,13 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-EXTRACTS = ("product_data", "sales_order_data", "customer_address_data", "address_data")
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -59,12 +55,3 @@ def sf01() -> str:
 def odd() -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
-
-
-def duck(extract_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the four text extracts of ``extract_dir`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in EXTRACTS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{extract_dir}/{t}.parquet')")
-    return con

@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from daybook.operators.relational import WidthMismatch, rename_by_position, type_extract
 from daybook.plans import ingest
 from daybook.plans.extracts import read_extract, typed

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from daybook.plans import reports
+from daybook.plans import extracts, reports
 from daybook.plans.extracts import typed_product, typed_sales
 
 
@@ -17,8 +17,13 @@ def _formatted(df) -> str:
     return buffer.getvalue()
 
 
+def _typed(spark, folder, n):
+    tables = (extracts.typed_sales, extracts.typed_product, extracts.typed_links, extracts.typed_address)
+    return [read(spark, folder) for read in tables[:n]]
+
+
 def test_sales_scan_reads_only_needed_columns(spark, sf001):
-    plan = _formatted(reports.sales_profit_diff_cities_job(spark, sf001))
+    plan = _formatted(reports.sales_profit_diff_cities(*_typed(spark, sf001, 4)))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     sales = [s for s in schemas if "total_due" in s]
     assert sales
@@ -38,15 +43,5 @@ def test_ranked_report_is_a_bounded_top_k(spark, sf001):
 
 
 def test_no_python_in_report_plans(spark, sf001):
-    plan = _formatted(reports.sales_profit_diff_cities_job(spark, sf001))
+    plan = _formatted(reports.sales_profit_diff_cities(*_typed(spark, sf001, 4)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_sales_extract_is_spread_only_when_read_in_few_splits(spark, sf001, scratch):
-    from daybook.plans.extracts import read_extract
-    from daybook.schemas import SALES_ORDER
-
-    assert "RoundRobinPartitioning" in _formatted(read_extract(spark, sf001, SALES_ORDER))
-    cores = spark.sparkContext.defaultParallelism
-    read_extract(spark, sf001, SALES_ORDER).repartition(cores * 2).write.parquet(f"{scratch}/{SALES_ORDER.extract}.parquet")
-    assert "RoundRobinPartitioning" not in _formatted(read_extract(spark, scratch, SALES_ORDER))

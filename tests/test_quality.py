@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from daybook.plans import quality
 
 

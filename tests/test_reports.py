@@ -7,8 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from daybook.operators.relational import cast_to_schema
 from daybook.plans import reports
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, PRODUCT, SALES_ORDER

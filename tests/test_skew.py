@@ -9,8 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from daybook.plans import current, quality, reports
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, PRODUCT, SALES_ORDER
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from daybook.plans import current, ingest, reports
 from daybook.plans.extracts import read_extract, typed_links, typed_address, typed_product
 from daybook.schemas import SALES_ORDER

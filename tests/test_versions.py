@@ -7,8 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from compare import assert_same_rows, duck
 from daybook.functions.parsing import read_timestamp
 from daybook.operators.versions import current_sales_lines, newest_per_key
 from daybook.plans import current
