@@ -27,6 +27,7 @@ from daybook.llm.words import chunks, mix, texts_of, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
+ASKED_SLOTS = 1 << 22
 
 _LINES = "doc_id {id}, text_id long, line int, a long, b long, size int, m0 long, m1 long, rare array<long>"
 
@@ -105,6 +106,25 @@ def _tokens_of(common: np.ndarray, shingle: int):
     return task
 
 
+def _maybe_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose text is not asked for.
+
+    Every task holds one bit for each of ASKED_SLOTS slots, so that few texts need to
+    be exchanged for the join with ``asked``, however many documents there are.
+    """
+    slots = asked.select(F.pmod("text_id", F.lit(ASKED_SLOTS)).cast("int").alias("slot")).distinct().toArrow()
+    used = np.zeros(ASKED_SLOTS, bool)
+    used[slots["slot"].to_numpy()] = True
+    used = np.packbits(used)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mask = np.unpackbits(used).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(mask[batch.column("text_id").to_numpy() % ASKED_SLOTS]))
+
+    return docs.select("text_id", "text").mapInArrow(task, "text_id long, text string")
+
+
 def _candidates(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different sets that pass every filter, the set that comes first in the corpus as ``x``."""
     rare = lines.select("a", F.posexplode("rare").alias("rank", "token"))
@@ -140,7 +160,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, common: np.ndarray, shingle: in
     """The pairs that are similar enough, by the token sets of their whole lines."""
     ends = pairs.select("x.text_id", "x.line").union(pairs.select("y.text_id", "y.line"))
     asked = stored(ends.groupBy("text_id").agg(F.collect_set("line").alias("lines")), "asked-lines")
-    texts = docs.join(asked, "text_id").select("text_id", "text", "lines")
+    texts = _maybe_asked(docs, asked).join(asked, "text_id").select("text_id", "text", "lines")
     tokens = texts.mapInArrow(_tokens_of(common, shingle), "text_id long, line int, tokens array<long>")
     tokens = stored(tokens.dropDuplicates(["text_id", "line"]), "line-tokens")
 

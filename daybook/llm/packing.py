@@ -42,6 +42,10 @@ class Limits:
     loss_tokens: int = 1024
 
 
+_SIGNS = ".,;:!?#$%&*|"
+"""Signs that the vocabulary never joins with a letter before them."""
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers, by a byte-level BPE vocabulary.
 
@@ -65,13 +69,18 @@ class Encoder:
             self.words.clear()
         else:
             words = words.difference(self.words)
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(words))
+        ends = {w: len(w.rstrip(_SIGNS)) for w in words}
+        ends = {w: k for w, k in ends.items() if 0 < k < len(w) and w[k - 1].isalpha() and not w[0].isspace()}
+        whole = words.difference(ends).union(w[:k] for w, k in ends.items()).difference(self.words)
+        plain = [w for w in whole if w and not w[0].isspace() and not w[-1].isspace()]
+        self.words.update(dict.fromkeys(whole))
         if plain:
             ids = np.frombuffer(self._whole(" " + " ".join(plain)), "<u4")
             cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
             self.words.update((w, data[a:b]) for w, (a, b) in zip(plain, pairwise(cuts), strict=True))
+        signs = {x: self._whole(x) for x in {w[k:] for w, k in ends.items()}}
+        self.words.update((w, self.words[w[:k]] + signs[w[k:]]) for w, k in ends.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
