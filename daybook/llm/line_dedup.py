@@ -4,12 +4,16 @@ Two lines match when the Jaccard similarity of their token sets reaches the
 threshold. The join is exact. Tokens are ordered by rarity, and two sets can
 only match if they share a token among their rarest few (prefix filter), at
 places that leave enough tokens to share (positional filter), and if neither is
-much larger (length filter). A 128-bit summary of each set rules out most of the
-remaining pairs inside the join, and the similarity of the rest is computed from
-their texts.
+much larger (length filter). Every token also flips one of 128 bits of its set's
+summary. Two summaries differ in at most as many bits as there are tokens that
+only one of the sets has, which rules out most of the remaining pairs inside the
+join. The similarity of the rest is computed from their texts.
 
 A line is removed if any line before it matches, where lines are ordered by
-``doc_id``, then by a hash of the text, then by their number in the text.
+``doc_id``, then by a hash of the text, then by their number in the text. One
+match is enough. So each line is compared first with the earliest lines that share
+its rare tokens, and only lines without a match there are compared with all
+others. That spares a large group of near copies most of its pairs.
 """
 
 from __future__ import annotations
@@ -62,8 +66,8 @@ def _describe(common: np.ndarray, shingle: int, similarity: float):
             b = np.add.reduceat(mix(mixed ^ np.uint64(0x5BF03635)), sets.begins)
             bit = np.uint64(1) << (mixed & np.uint64(63))
             upper = (mixed & np.uint64(64)) > 0
-            m0 = np.bitwise_or.reduceat(np.where(upper, np.uint64(0), bit), sets.begins)
-            m1 = np.bitwise_or.reduceat(np.where(upper, bit, np.uint64(0)), sets.begins)
+            m0 = np.bitwise_xor.reduceat(np.where(upper, np.uint64(0), bit), sets.begins)
+            m1 = np.bitwise_xor.reduceat(np.where(upper, bit, np.uint64(0)), sets.begins)
             # Of equal sets in one slice, one is enough to find similar ones.
             _, once = np.unique(a, return_index=True)
             rare = np.zeros(len(a), np.int64)
@@ -125,8 +129,8 @@ def _maybe_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
     return docs.select("text_id", "text").mapInArrow(task, "text_id long, text string")
 
 
-def _candidates(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different sets that pass every filter, the set that comes first in the corpus as ``x``."""
+def _shared_tokens(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rare tokens that different sets share, one row for each set that has the token."""
     rare = lines.select("a", F.posexplode("rare").alias("rank", "token"))
     same = "partition by token"
     shared = (
@@ -135,34 +139,33 @@ def _candidates(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFra
         .select("token", "a", "rank")
         .distinct()
     )
-    shared = stored(shared.join(sets, "a"), "shared-tokens")
-    share = similarity / (1 + similarity)
-    need = f"ceil({share!r} * (s.size + l.size) - 1e-9)"
-    # s is the smaller set. Its match is as large at least, so fewer of its tokens need to be looked up.
-    return (
-        shared.alias("s")
-        .join(
-            shared.alias("l"),
-            F.expr(
-                f"""s.token = l.token and (s.size < l.size or s.size = l.size and s.a < l.a)
-                and s.size >= {similarity!r} * l.size - 1e-9
-                and s.rank <= s.size - ceil({2 * share!r} * s.size - 1e-9)
-                and least(s.size - s.rank, l.size - l.rank) >= {need}
-                and bit_count(s.m0 ^ l.m0) + bit_count(s.m1 ^ l.m1) <= s.size + l.size - 2 * {need}"""
-            ),
-        )
-        .select(F.expr("least(s.first, l.first)").alias("x"), F.expr("greatest(s.first, l.first)").alias("y"))
-        .distinct()
-    )
+    return shared.join(sets.select("a", "first", "size", "m0", "m1"), "a")
+
 
+def _may_match(similarity: float) -> str:
+    """The filters on sets ``x`` and ``y`` that share a rare token."""
+    need = f"ceil({similarity / (1 + similarity)!r} * (x.size + y.size) - 1e-9)"
+    return f"""x.token = y.token
+        and least(x.size, y.size) >= {similarity!r} * greatest(x.size, y.size) - 1e-9
+        and least(x.size - x.rank, y.size - y.rank) >= {need}
+        and bit_count(x.m0 ^ y.m0) + bit_count(x.m1 ^ y.m1) <= x.size + y.size - 2 * {need}"""
 
-def _verified(pairs: DataFrame, docs: DataFrame, common: np.ndarray, shingle: int, similarity: float) -> DataFrame:
-    """The pairs that are similar enough, by the token sets of their whole lines."""
-    ends = pairs.select("x.text_id", "x.line").union(pairs.select("y.text_id", "y.line"))
+
+def _tokens(shared: DataFrame, docs: DataFrame, common: np.ndarray, shingle: int, similarity: float) -> DataFrame:
+    """All tokens of every set that passes the filters with another one."""
+    other = F.expr(f"{_may_match(similarity)} and x.a <> y.a")
+    ends = shared.alias("x").join(shared.alias("y"), other, "left_semi").select("first.text_id", "first.line")
     asked = stored(ends.groupBy("text_id").agg(F.collect_set("line").alias("lines")), "asked-lines")
     texts = _maybe_asked(docs, asked).join(asked, "text_id").select("text_id", "text", "lines")
     tokens = texts.mapInArrow(_tokens_of(common, shingle), "text_id long, line int, tokens array<long>")
-    tokens = stored(tokens.dropDuplicates(["text_id", "line"]), "line-tokens")
+    return stored(tokens.dropDuplicates(["text_id", "line"]), "line-tokens")
+
+
+def _matches(earlier: DataFrame, later: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
+    """For each set of ``later`` that matches one of ``earlier`` before it, the first such set."""
+    before = F.expr(f"{_may_match(similarity)} and x.first < y.first")
+    pairs = earlier.alias("x").join(later.alias("y"), before)
+    pairs = pairs.select(F.col("x.first").alias("x"), F.col("y.first").alias("y")).distinct()
 
     def side(name: str) -> DataFrame:
         return tokens.select(*(F.col(c).alias(f"{name}_{c}") for c in tokens.columns))
@@ -173,11 +176,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, common: np.ndarray, shingle: in
     both = pairs.join(side("x"), at("x")).join(side("y"), at("y"))
     both = both.withColumn("common", F.size(F.array_intersect("x_tokens", "y_tokens")))
     both = both.withColumn("similarity", F.expr("common / (size(x_tokens) + size(y_tokens) - common)"))
-    return both.where(F.col("similarity") >= similarity - 1e-9).select("x", "y", "similarity")
+    near = both.where(F.col("similarity") >= similarity - 1e-9)
+    near = near.groupBy("y").agg(F.min(F.struct("x", "similarity")).alias("near"))
+    return stored(near.select(F.xxhash64("y").alias("key"), "near"), "line-matches")
 
 
 def repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
-    """One row for each line that an earlier line matches, with the earliest such line.
+    """One row for each line that an earlier line matches, with one such line.
 
     ``docs`` needs columns ``doc_id`` and ``text``; others are ignored. Returns
     ``doc_id``, ``text_id`` (a hash of the text), ``line`` (from zero), ``match_doc_id``,
@@ -192,15 +197,17 @@ def repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
 
     place = F.struct("doc_id", "text_id", "line")
     payload = [F.min(c).alias(c) for c in ("size", "m0", "m1")]
-    sets = stored(lines.groupBy("a", "b").agg(F.min(place).alias("first"), *payload), "line-sets")
-    pairs = stored(_candidates(lines, sets, similarity), "line-pairs")
-    near = _verified(pairs, docs, common, shingle, similarity)
-    near = near.groupBy(F.col("y").alias("first")).agg(F.min(F.struct("x", "similarity")).alias("near"))
+    sets = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"), *payload)
+    sets = stored(sets.withColumn("key", F.xxhash64("first")), "line-sets")
+    shared = stored(_shared_tokens(lines, sets).withColumn("key", F.xxhash64("first")), "shared-tokens")
+    tokens = _tokens(shared, docs, common, shingle, similarity)
+    leading = shared.groupBy("token").agg(F.min(F.struct("first", "rank", "size", "m0", "m1")).alias("set"))
+    near = _matches(leading.select("token", "set.*"), shared, tokens, similarity)
+    near = near.union(_matches(shared, shared.join(near, "key", "left_anti"), tokens, similarity))
 
     # A set repeats an earlier set, or else all lines that have it repeat the first one.
-    known = sets.select("a", "b", "first", F.xxhash64("first").alias("key"))
-    near = near.select(F.xxhash64("first").alias("key"), "near")
-    known = known.join(near, "key", "left").drop("key")
+    known = sets.select("a", "b", "first", "n", "key").join(near, "key", "left")
+    known = stored(known.where("n > 1 or near is not null").drop("key", "n"), "repeated-sets")
     found = lines.drop("size", "m0", "m1", "rare").join(known, ["a", "b"])
     found = found.where(F.col("near").isNotNull() | ~place.eqNullSafe(F.col("first")))
     match = F.coalesce("near.x", "first")
@@ -231,5 +238,5 @@ def drop_repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: flo
 
 
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every repeated line of the documents and the earliest line it repeats."""
+    """Every repeated line of the documents and an earlier line that it repeats."""
     return repeated_lines(table(spark, folder, "documents")).drop("text_id")
