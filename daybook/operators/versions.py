@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from daybook.functions.parsing import read_timestamp
 
 
-def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def newest_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[Column], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-NULL key: the row whose ``order`` values are greatest.
 
+    Returns the columns ``keep``, or all; others are neither read nor shuffled.
     ``order`` compares left to right; NULL counts as older than any value.
     Rows equal in every ``order`` value must be copies of each other.
     """
@@ -29,7 +32,7 @@ def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
         present = present & F.col(k).isNotNull()
     ranked = F.struct(
         F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias("rank"),
-        F.struct(*[F.col(c) for c in df.columns]).alias("row"),
+        F.struct(*[F.col(c) for c in keep or df.columns]).alias("row"),
     )
     return df.where(present).groupBy(*key).agg(F.max(ranked).alias("newest")).select("newest.row.*")
 
@@ -44,19 +47,19 @@ def change_version() -> list[Column]:
     return [read_timestamp("modified_date"), F.col("rowguid")]
 
 
-def current_sales_lines(sales: DataFrame) -> DataFrame:
-    """The current version of every order line with a line id."""
-    return newest_per_key(sales, ["sales_order_detail_id"], sales_line_version())
+def current_sales_lines(sales: DataFrame, *keep: str) -> DataFrame:
+    """The current version of every order line with a line id: columns ``keep``, or all."""
+    return newest_per_key(sales, ["sales_order_detail_id"], sales_line_version(), keep)
 
 
-def current_products(product: DataFrame) -> DataFrame:
-    """The current version of every product with an id."""
-    return newest_per_key(product, ["product_id"], change_version())
+def current_products(product: DataFrame, *keep: str) -> DataFrame:
+    """The current version of every product with an id: columns ``keep``, or all."""
+    return newest_per_key(product, ["product_id"], change_version(), keep)
 
 
-def current_addresses(address: DataFrame) -> DataFrame:
-    """The current version of every address with an id."""
-    return newest_per_key(address, ["address_id"], change_version())
+def current_addresses(address: DataFrame, *keep: str) -> DataFrame:
+    """The current version of every address with an id: columns ``keep``, or all."""
+    return newest_per_key(address, ["address_id"], change_version(), keep)
 
 
 def distinct_links(links: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def store_current_sales_lines(spark: SparkSession, sales: DataFrame, root: str)
     return read_keyed(spark, path, SALES_ORDER.schema)
 
 
+def stored_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The current lines as stored under ``root``."""
+    return read_keyed(spark, table_path(root, CURRENT_SALES_LINES), SALES_ORDER.schema)
+
+
 def merge_sales_lines(spark: SparkSession, increment: DataFrame, root: str) -> DataFrame:
     """Upsert typed sales rows into the stored current-lines table; returns the stored rows.
 
@@ -73,7 +78,10 @@ def sales_profit_diff_cities_current(
 ) -> DataFrame:
     """The monthly city report over current lines, current products, distinct links and current addresses."""
     return sales_profit_diff_cities(
-        current_sales_lines(sales), current_products(product), distinct_links(links), current_addresses(address)
+        current_sales_lines(sales, "order_date", "customer_id", "product_id", "total_due", "unit_price", "order_gty"),
+        current_products(product, "product_id", "standard_cost"),
+        distinct_links(links),
+        current_addresses(address, "address_id", "city"),
     )
 
 

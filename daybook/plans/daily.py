@@ -33,9 +33,9 @@ from daybook.plans.reports import (
 )
 from daybook.plans.typed_sql import TYPED_TABLES_SQL
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, DEFAULT_RUN_DATE, PRODUCT, SALES_ORDER, TABLES
-from daybook.sources.parquet import read_or_empty
+from daybook.sources.parquet import exists, read_or_empty
 from daybook.sources.report_store import ReportStore, TableReportStore, tag_run_date
-from daybook.sources.snapshot import read_snapshot
+from daybook.sources.snapshot import read_snapshot, snapshot_path
 from daybook.sources.warehouse import new_folder
 
 REPORTS = ("sales_profit_diff_cities", "total_profit_top10", "longest_time_span")
@@ -47,6 +47,10 @@ PROGRESS_SCHEMA = StructType(
 )
 
 
+class NotIngested(RuntimeError):
+    """A run date has no stored typed tables."""
+
+
 def typed_tables(spark: SparkSession, root: str, run_date: str) -> dict[str, DataFrame]:
     """The four stored typed tables of ``run_date``."""
     return {name: read_snapshot(spark, root, name, run_date, spec.schema) for name, spec in TABLES.items()}
@@ -142,6 +146,20 @@ class DailyRun:
         results.update(self._in_parallel({n: (publish_step, n) for n in todo if n not in done}))
         return self._result({k: results[k] for k in [*TABLES, *reports] if k in results})
 
+    def publish_again(self, report: str) -> int:
+        """Publish one report of the date once more from its stored typed tables; returns its rows.
+
+        The extracts are not read, and it does not matter whether the report was
+        published before. An unknown report or a date without stored tables is an error.
+        """
+        if report not in REPORTS:
+            raise ValueError(f"unknown report {report!r}; there are {', '.join(REPORTS)}")
+        missing = [n for n in TABLES if not exists(self.spark, snapshot_path(self.root, n, self.run_date))]
+        if missing:
+            raise NotIngested(f"nothing is stored for {self.run_date} in {', '.join(missing)}")
+        reports = build_reports(typed_tables(self.spark, self.root, self.run_date), self.run_date)
+        return self._publish(reports[report], report)
+
     def _in_parallel(self, steps: dict) -> dict[str, int]:
         """Run independent steps as concurrent Spark jobs; re-raise the first failure in step order.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.relational import type_extract
-from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, PRODUCT, SALES_ORDER, TableSpec
+from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, PRODUCT, SALES_ORDER, SALES_ORDER_NEXT, TableSpec
 from daybook.sources.csv import read_csv_text
 
 
@@ -37,6 +37,11 @@ def typed_sales(spark: SparkSession, extract_dir: str) -> DataFrame:
     return typed(spark, extract_dir, SALES_ORDER)
 
 
+def typed_next_sales(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The next run date's sales extract, delivered beside the current one."""
+    return typed(spark, extract_dir, SALES_ORDER_NEXT)
+
+
 def typed_product(spark: SparkSession, extract_dir: str) -> DataFrame:
     return typed(spark, extract_dir, PRODUCT)
 

@@ -8,7 +8,7 @@ their types are those of the stored tables the reports read, typos included
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -138,6 +138,9 @@ ADDRESS = TableSpec(
     ),
 )
 
+SALES_ORDER_NEXT = replace(SALES_ORDER, extract="sales_order_next_data", csv_file="SalesOrderNextData.csv")
+"""The sales extract of the following run date: new lines and new versions of old ones."""
+
 TABLES: dict[str, TableSpec] = {t.name: t for t in (PRODUCT, SALES_ORDER, CUSTOMER_ADDRESS, ADDRESS)}
 """The four tables in ingest order."""
 
