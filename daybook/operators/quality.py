@@ -64,11 +64,12 @@ def _key(spec: TableSpec):
 def repeated_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows, verbatim-distinct rows, distinct keys, and keys carried by two or more distinct rows.
 
-    Distinct rows compare every column's text with NULLs equal. Keys are the
-    typed business key, so ``' 12 '`` and ``'12.0'`` are one key.
+    Rows that are equal in ``rowguid`` are copies of each other, so the other
+    columns are not compared. Keys are the typed business key, so ``' 12 '`` and
+    ``'12.0'`` are one key.
     """
     named = rename_by_position(raw, spec.names)
-    per_row = named.groupBy(*spec.names).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = named.groupBy("rowguid", *spec.key).agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.select(_key(spec).alias("k"), "copies").groupBy("k").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")
     )

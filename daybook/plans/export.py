@@ -35,6 +35,21 @@ def export_order_keys_job(spark: SparkSession, extract_dir: str) -> DataFrame:
     return export_order_keys(spark, extracts.read_extract(spark, extract_dir, SALES_ORDER), store)
 
 
+PRODUCT_COLUMNS = (
+    "product_id",
+    "name",
+    "product_number",
+    "color",
+    "size",
+    "standard_cost",
+    "list_price",
+    "product_category_id",
+    "product_model_id",
+    "sell_start_date",
+)
+"""What the product selection gives of each product."""
+
+
 def product_select(product: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The products on sale on ``run_date``: current versions whose selling period covers the date.
 
@@ -43,24 +58,13 @@ def product_select(product: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> Data
     or after it. Unreadable start dates exclude the product.
     """
     day = F.lit(run_date).cast("date")
-    current = current_products(product)
     on_sale = (
         (read_date("sell_start_date") <= day)
         & (read_date("sell_end_date").isNull() | (read_date("sell_end_date") > day))
         & (read_date("discontinue_date").isNull() | (read_date("discontinue_date") > day))
     )
-    return current.where(on_sale).select(
-        "product_id",
-        "name",
-        "product_number",
-        "color",
-        "size",
-        "standard_cost",
-        "list_price",
-        "product_category_id",
-        "product_model_id",
-        "sell_start_date",
-    )
+    current = current_products(product, *PRODUCT_COLUMNS, "sell_end_date", "discontinue_date")
+    return current.where(on_sale).select(*PRODUCT_COLUMNS)
 
 
 def product_select_job(spark: SparkSession, extract_dir: str) -> DataFrame:

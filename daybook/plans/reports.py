@@ -374,15 +374,15 @@ def ship_method_totals(sales: DataFrame) -> DataFrame:
 def ship_to_city_totals(sales: DataFrame, product: DataFrame, address: DataFrame) -> DataFrame:
     """Joined lines, amount due and profit per city of each order's ship-to address and order month.
 
-    Each line counts once, in the city of the current version of its
-    ``ship_to_address_id``; lines whose ship-to address is unknown drop out.
+    Each line counts once for every product row with its ``product_id``, in the
+    city of the current version of its ``ship_to_address_id``; lines whose ship-to address is unknown drop out.
     Unlike the city report, a customer's other addresses play no part.
     """
     per_address = _totals(
         priced_lines(_month(sales), product, ["ship_to_address_id", "order_date_month"]),
         ["ship_to_address_id", "order_date_month"],
     )
-    cities = current_addresses(address).select(F.col("address_id").alias("ship_to_address_id"), "city")
+    cities = current_addresses(address, "address_id", "city").withColumnRenamed("address_id", "ship_to_address_id")
     totals = _totals(per_address.join(cities, "ship_to_address_id", "inner"), ["city", "order_date_month"])
     return totals.select(
         "city",
@@ -464,7 +464,10 @@ def longest_time_span_ranked_job(spark: SparkSession, extract_dir: str) -> DataF
 
 
 def sales_lines_by_city_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return sales_lines_by_city(*_four(spark, extract_dir))
+    """Store every line joined to its customer's cities as a table for reuse; returns the stored table."""
+    path = table_path(new_folder(spark, "lines"), "sales_lines_by_city")
+    overwrite_table(sales_lines_by_city(*_four(spark, extract_dir)), path)
+    return spark.read.parquet(path)
 
 
 def product_profit_totals_job(spark: SparkSession, extract_dir: str) -> DataFrame:
