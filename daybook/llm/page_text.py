@@ -126,6 +126,16 @@ LABELLED = [
     [(70, 0, 1, 0, 0), (55, 4, 1, 0, 0), (10, 0, 0, 0, 1), (38, 0, 0, 0, 1), (18, 0, 0, 0, 1), (80, 0, 1, 0, 0)],
     [(2, 2, 0, 0, 0), (1, 0, 0, 0, 0), (2, 2, 0, 0, 0), (6, 6, 0, 0, 0), (3, 0, 0, 0, 0), (2, 2, 0, 0, 0)],
     [(12, 0, 0, 1, 1), (7, 7, 1, 1, 0), (3, 3, 1, 1, 0), (50, 0, 0, 1, 1), (9, 9, 1, 1, 0), (28, 0, 0, 1, 1)],
+    [(2, 2, 0, 0, 0), (1, 1, 0, 0, 0), (6, 0, 0, 0, 1), (41, 0, 0, 0, 1), (12, 0, 0, 0, 1), (1, 0, 0, 0, 1), (25, 0, 0, 0, 1), (2, 0, 0, 0, 1), (9, 0, 0, 0, 1)],
+    [(2, 0, 0, 0, 1), (15, 0, 0, 0, 1), (1, 0, 0, 0, 1), (8, 0, 0, 0, 1), (2, 0, 0, 0, 1), (30, 2, 0, 0, 1), (4, 0, 0, 0, 1)],
+    [(3, 3, 0, 0, 0), (1, 1, 0, 0, 0), (5, 0, 0, 0, 1), (20, 0, 0, 0, 1), (2, 0, 0, 0, 1), (11, 0, 0, 0, 1), (2, 2, 0, 0, 0), (1, 1, 0, 0, 0)],
+    [(20, 0, 0, 0, 1)],
+    [(6, 0, 0, 0, 1)],
+    [(1, 1, 0, 0, 0), (2, 2, 0, 0, 0), (14, 0, 0, 0, 1), (1, 1, 0, 0, 0)],
+    [(2, 2, 0, 0, 0), (31, 0, 0, 0, 1), (5, 0, 0, 0, 1)],
+    [(1, 1, 0, 0, 0), (17, 0, 0, 0, 1), (5, 0, 0, 0, 1), (3, 3, 0, 0, 0)],
+    [(2, 2, 0, 0, 0), (8, 0, 0, 0, 1), (2, 0, 0, 0, 1), (2, 2, 0, 0, 0), (1, 1, 0, 0, 0)],
+    [(14, 0, 0, 0, 1), (1, 0, 0, 0, 1), (3, 0, 0, 0, 1), (1, 1, 0, 0, 0)],
 ]
 
 

@@ -159,6 +159,15 @@ def test_main_text_of_a_page():
     assert page_text.main_text(None, page_text.trained()) == ""
 
 
+def test_short_paragraphs_stay_without_an_article_element():
+    tree, menu = page_text.trained(), '<ul><li><a href="/">Home</a></li><li><a href="/b">All posts</a></li></ul>'
+    for sizes in ([20], [6, 40, 12, 1, 25, 2, 9], [2, 15, 1, 5], [3, 30, 2, 2, 8, 3]):
+        text = [_line(n, n) for n in sizes]
+        blocks = "".join(f"<p>{x}</p>" for x in text)
+        for page in (f"<body>{blocks}</body>", f"<body>{menu}{blocks}</body>", f"<body>{menu}{blocks}{menu}</body>"):
+            assert page_text.main_text(page, tree).split("\n\n") == text
+
+
 def test_disguised_words_are_restored():
     counts = sum(toxicity._trigrams(b) for b in _batch(["the idiot saw a stupid moron "] * 50 + WORDS))
     speller = toxicity.Speller(counts)
