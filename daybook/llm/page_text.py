@@ -39,6 +39,9 @@ _MARKS = re.compile(
     replies|respond|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])""",
     re.I | re.X,
 )
+_REPLIES = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])", re.I)
+PARAGRAPH = 20
+"""Words without a link that make a block a paragraph for sure."""
 
 _PARTS = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -61,22 +64,65 @@ class Block:
     around: bool
     article: bool
 
+    @property
+    def unlinked(self) -> int:
+        return max(0, self.words - self.linked)
+
+
+@dataclass(eq=False)
+class Element:
+    """An element that may hold blocks, with the number of its words that are not links."""
+
+    name: str
+    around: bool
+    article: bool
+    replies: bool
+    outer: list[Element]
+    words: int = 0
+
+
+def unmark_wrappers(special: list[Element], words: int, unmarked: int) -> None:
+    """Take the mark off elements that hold the article or most of the page's text.
+
+    Many pages stand in a form as a whole, or in an element that is named after the sidebar beside
+    the text. Replies that follow a text keep their mark, however long they are. ``special`` has the marked and
+    the article elements; ``words`` and ``unmarked`` count words that are not links, on the page and outside of marks.
+    """
+    articles = [e for e in special if e.article and e.words]
+    for name, least in (("main", 0), ("article", unmarked)):
+        largest = max((e for e in articles if e.name == name), key=lambda e: e.words, default=None)
+        if largest and largest.words > least:
+            for e in largest.outer:
+                e.around = e.around and e.replies and name != "main"
+    clear = any(not any(x.around for x in e.outer) for e in articles)
+    for e in special:
+        within = next((x for x in reversed(e.outer) if x.article), None)
+        if not e.replies and (within or not clear) and 2 * e.words > (within.words if within else words):
+            e.around = False
+
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order; blocks without a word are left out."""
     found: list[Block] = []
-    open_now: list[tuple[str, bool, bool]] = []
+    places: list[list[Element]] = []
+    special: list[Element] = []
+    open_now: list[Element] = []
+    paragraphs = False
     pieces: list[str] = []
     linked: list[str] = []
     in_link = False
 
     def end_block() -> None:
+        nonlocal paragraphs
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            around = any(x[1] for x in open_now)
-            article = any(x[2] for x in open_now)
+            inside = [x for x in open_now if x.around or x.article]
             links = len(html.unescape("".join(linked)).split())
-            found.append(Block(text, text.count(" ") + 1, links, around, article))
+            found.append(Block(text, text.count(" ") + 1, links, False, any(x.article for x in inside)))
+            places.append(inside)
+            for x in inside:
+                x.words += found[-1].unlinked
+            paragraphs = paragraphs or found[-1].unlinked >= PARAGRAPH
         pieces.clear()
         linked.clear()
 
@@ -100,17 +146,24 @@ def blocks_of(page: str) -> list[Block]:
         end_block()
         if part["close"]:
             for depth in range(len(open_now) - 1, -1, -1):
-                if open_now[depth][0] == name:
+                if open_now[depth].name == name:
                     del open_now[depth:]
                     break
         elif name not in _EMPTY and name != "p":
             article = name in ("article", "main")
             marks = " ".join(_NAMED.findall(part["attributes"]))
             # A header belongs to the page unless it opens the article.
-            around = name in _AROUND or (name == "header" and not any(x[2] for x in open_now))
+            around = name in _AROUND or (name == "header" and not any(x.article for x in open_now))
             around = around or (name not in ("html", "body", "article", "main") and bool(_MARKS.search(marks)))
-            open_now.append((name, around, article))
+            outer = [x for x in open_now if x.around or x.article] if around or article else []
+            open_now.append(Element(name, around, article, paragraphs and bool(_REPLIES.search(marks)), outer))
+            if around or article:
+                special.append(open_now[-1])
     end_block()
+    unmarked = sum(b.unlinked for b, inside in zip(found, places, strict=True) if not any(x.around for x in inside))
+    unmark_wrappers(special, sum(b.unlinked for b in found), unmarked)
+    for block, inside in zip(found, places, strict=True):
+        block.around = any(x.around for x in inside)
     return found
 
 

@@ -168,6 +168,24 @@ def test_short_paragraphs_stay_without_an_article_element():
             assert page_text.main_text(page, tree).split("\n\n") == text
 
 
+def test_marked_wrappers_keep_the_text_inside():
+    tree, text = page_text.trained(), [_line(1, 7), _line(2, 40), _line(3, 12)]
+    post = "".join(f"<p>{x}</p>" for x in text)
+    side = f'<div class="sidebar"><p>{_line(4, 15)}</p></div>'
+    replies = f'<div id="comments"><article>{_line(5, 50)}</article><article>{_line(6, 90)}</article></div>'
+    for page in (
+        f'<form id="aspnetForm">{side}<article>{post}</article></form>',
+        f'<form id="aspnetForm">{side}<div>{post}</div></form>',
+        f'<div class="content-sidebar-wrap"><main>{post}</main>{side}</div>{replies}',
+        f'<main><div class="share-wrap">{post}</div>{side}</main>',
+        f'<article><div class="search-result">{post}</div></article>{side}',
+        f"<div>{post}</div>{side}{replies}",
+        f"<article>{post}{replies}</article>",
+        f'<form id="aspnetForm"><article>{post}</article>{replies}</form>',
+    ):
+        assert page_text.main_text(f"<body>{page}</body>", tree).split("\n\n") == text, page
+
+
 def test_disguised_words_are_restored():
     counts = sum(toxicity._trigrams(b) for b in _batch(["the idiot saw a stupid moron "] * 50 + WORDS))
     speller = toxicity.Speller(counts)
