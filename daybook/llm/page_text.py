@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.llm.tables import table
 from daybook.llm.words import chunks
 
-# Elements whose content is never text of the page.
-_SILENT = "head|script|style|noscript|template|svg|math|iframe|object|select|textarea|button|canvas"
+# Elements whose content is never text of the page. Without an end tag, those of the first group last to the end of the page.
+_RAW = {"title", "script", "style", "noscript", "template", "iframe", "textarea"}
+_DRAWN = {"svg", "math"}
+_SILENT = _RAW | _DRAWN | {"object", "select", "button", "canvas"}
+_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in _SILENT}
 
 # Elements that stay inside a block.
 _INLINE = set(
@@ -44,8 +47,7 @@ PARAGRAPH = 20
 """Words without a link that make a block a paragraph for sure."""
 
 _PARTS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)
-    |<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z)
     |<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)>
     |<[a-z/!?][^>]*(?:>|\Z)
     |(?P<text>[^<]+|<)""",
@@ -101,6 +103,26 @@ def unmark_wrappers(special: list[Element], words: int, unmarked: int) -> None:
             e.around = False
 
 
+def parts_of(page: str) -> Iterator[re.Match[str]]:
+    """The tags and texts of a page without silent elements."""
+    at: int | None = 0
+    unclosed: set[str] = set()
+    while at is not None:
+        start, at = at, None
+        for part in _PARTS.finditer(page, start):
+            name = (part["name"] or "").lower()
+            if name not in _SILENT or part["close"]:
+                yield part
+            elif name not in unclosed and not (name in _DRAWN and part["attributes"].endswith("/")):
+                end = _ENDS[name].search(page, part.end())
+                if end:
+                    at = end.end()
+                    break
+                if name in _RAW:
+                    return
+                unclosed.add(name)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order; blocks without a word are left out."""
     found: list[Block] = []
@@ -126,7 +148,7 @@ def blocks_of(page: str) -> list[Block]:
         pieces.clear()
         linked.clear()
 
-    for part in _PARTS.finditer(page):
+    for part in parts_of(page):
         text = part["text"]
         if text is not None:
             pieces.append(text)
@@ -154,7 +176,7 @@ def blocks_of(page: str) -> list[Block]:
             marks = " ".join(_NAMED.findall(part["attributes"]))
             # A header belongs to the page unless it opens the article.
             around = name in _AROUND or (name == "header" and not any(x.article for x in open_now))
-            around = around or (name not in ("html", "body", "article", "main") and bool(_MARKS.search(marks)))
+            around = around or (name not in ("html", "head", "body", "article", "main") and bool(_MARKS.search(marks)))
             outer = [x for x in open_now if x.around or x.article] if around or article else []
             open_now.append(Element(name, around, article, paragraphs and bool(_REPLIES.search(marks)), outer))
             if around or article:

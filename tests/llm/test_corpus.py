@@ -186,6 +186,19 @@ def test_marked_wrappers_keep_the_text_inside():
         assert page_text.main_text(f"<body>{page}</body>", tree).split("\n\n") == text, page
 
 
+def test_silent_elements_end_where_they_should():
+    tree, text = page_text.trained(), _line(1, 40)
+    for page in (
+        f"<html><head><title>T</title><script>var t='<p>'</script><body><p>{text}</p></html>",
+        f"<title>T</title><meta charset=utf-8><p>{text}",
+        f'<head><title>T</title></head><body><svg class="line" /><p>{text}</p><math/></body>',
+        f'<svg-icon name="x"></svg-icon><p>{text}</p><svg><text>x</text></svg>',
+        f"<body><button><p>{text}</p></body>",
+        f"<body><p>{text}</p><script>var open = 1;<p>x</p>",
+    ):
+        assert page_text.main_text(page, tree) == text, page
+
+
 def test_disguised_words_are_restored():
     counts = sum(toxicity._trigrams(b) for b in _batch(["the idiot saw a stupid moron "] * 50 + WORDS))
     speller = toxicity.Speller(counts)
