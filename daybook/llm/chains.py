@@ -58,3 +58,46 @@ def moves(
     inside[begins] = False
     to = np.flatnonzero(inside)
     return move * (seen[to - 1].T @ (emit[to] * ahead[to] / chance[to][:, None]))
+
+
+def expected(
+    classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and given classes of each state, and the log10 probability of all sequences.
+
+    ``emit`` has a row for each state: how likely it gives each class. Elements are laid out step by step with the longest
+    sequence first, so that each step reads and writes one stretch of memory for each state.
+    """
+    steps = list(_steps(begins, sizes))
+    if not steps:
+        return np.zeros(len(start)), np.zeros(move.shape), np.zeros(emit.shape), 0.0
+    classes = classes[np.concatenate(steps)].astype(np.intp)
+    ends = np.cumsum([len(at) for at in steps])
+    parts = [slice(end - len(at), end) for at, end in zip(steps, ends, strict=True)]
+    emitted = np.take(emit, classes, axis=1)
+    seen, chance = np.empty_like(emitted), np.empty(len(classes), emit.dtype)
+    to, ones = move.T.copy(), np.ones(len(start), emit.dtype)
+    for step, part in enumerate(parts):
+        n = part.stop - part.start
+        before = parts[step - 1].start
+        now = to @ seen[:, before : before + n] if step else start[:, None]
+        now = now * emitted[:, part]
+        np.matmul(ones, now, out=chance[part])
+        np.divide(now, chance[part], out=seen[:, part])
+    first, moved = seen[:, parts[0]], np.zeros(move.shape)
+    for step in range(len(parts) - 1, 0, -1):
+        part, before = parts[step], parts[step - 1].start
+        # From here on, ``emitted`` holds what the later elements say about each state.
+        later = emitted[:, part]
+        later /= chance[part]
+        if step + 1 < len(parts):
+            n = parts[step + 1].stop - parts[step + 1].start
+            later[:, :n] *= ahead
+            seen[:, part.start : part.start + n] *= ahead
+        earlier = seen[:, before : before + later.shape[1]]
+        moved += earlier @ later.T
+        ahead = move @ later
+    if len(parts) > 1:
+        first[:, : ahead.shape[1]] *= ahead
+    given = np.stack([np.bincount(classes, weights=x, minlength=emit.shape[1]) for x in seen])
+    return first.sum(axis=1), move * moved, given, float(np.log(chance).sum(dtype=float) / np.log(10))

@@ -5,8 +5,8 @@ hidden state gives a class, and the class gives the word by its frequency in the
 training texts. One more token ends each text. Each class also keeps a little
 probability for a word that was never seen, so that the probabilities of all texts add up to one.
 
-States are first told apart on a bounded sample. Then Baum-Welch counts from all training
-texts, added up across the cluster, set the final probabilities. The scaled
+Every Baum-Welch round counts over all training texts, added up across the cluster, and
+rounds follow until the texts get hardly likelier. The scaled
 forward recursion gives the exact probability of each whole text.
 """
 
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.chains import backward, forward, moves
+from daybook.llm.chains import expected, forward
 from daybook.llm.line_quality import fold
 from daybook.llm.tables import slot_totals, stored, table
 from daybook.llm.words import SPACE, chunks, mix, texts_of, words_of
@@ -32,14 +32,15 @@ CLASSES = 4096
 """Classes of words; one more is for the end of a text."""
 LETTERS = 4
 """Bytes at the beginning of a word that decide its class."""
-SAMPLE, SAMPLE_CHARS, SAMPLE_ROUNDS = 1500, 10_000, 25
-ROUNDS = 2
-"""Rounds of training over all texts."""
+SETTLED = 1e-6
+"""Training ends when a round adds less to the mean log10 probability of a token."""
 STRETCH = 512
 """Training reads longer texts in stretches of so many tokens."""
 FREQUENT = 1 << 19
 """Words whose counts every task holds (6 MB); those of the others are joined."""
 BYTES = 4_000_000
+SLICE = 1 << 19
+"""Tokens that a training task reads at a time."""
 
 END = np.uint64(0x9E3779B97F4A7C15)
 """The hash of the token that ends a text."""
@@ -108,35 +109,40 @@ class Model:
         )
         return np.add.reduceat(np.log10(chance.astype(float)), tokens.begins) if len(chance) else np.zeros(0)
 
-    def counts(self, tokens: Tokens) -> np.ndarray:
-        """Expected starts, moves and classes given by each state."""
+    def counts(self, part: pa.RecordBatch) -> np.ndarray:
+        """Expected starts, moves and classes given by each state, and the log probability of all stretches."""
+        data, bounds = texts_of(part["classes"])
+        start, move, emit = (x.astype(np.float32) for x in (self.start, self.move, self.emit))
+        bounds = bounds // 2
+        started, moved, given, log = expected(data.view(np.int16), bounds[:-1], np.diff(bounds), start, move, emit)
+        return np.concatenate([started, moved.ravel(), given.ravel(), [log]])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classes of all texts in stretches, two bytes for each token."""
+    for part in chunks(batches, size=BYTES):
+        tokens = tokens_of(part["text"])
         pieces = -(-tokens.sizes // STRETCH)
         place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begins = np.repeat(tokens.begins, pieces) + STRETCH * place
         sizes = np.minimum(np.repeat(tokens.sizes, pieces) - STRETCH * place, STRETCH)
-        emit, move = self.emit.T.astype(np.float32)[tokens.classes], self.move.astype(np.float32)
-        seen, chance = forward(emit, self.start.astype(np.float32), move, begins, sizes)
-        ahead = backward(emit, move, chance, begins, sizes)
-        moved = moves(emit, move, seen, chance, ahead, begins)
-        seen *= ahead
-        given = [np.bincount(tokens.classes, weights=seen[:, k], minlength=CLASSES + 1) for k in range(STATES)]
-        return np.concatenate([seen[tokens.begins].sum(axis=0), moved.ravel(), *given])
+        offsets = np.concatenate([[0], 2 * np.cumsum(sizes)]).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(tokens.classes.astype(np.int16))]
+        yield pa.record_batch({"classes": pa.Array.from_buffers(pa.binary(), len(sizes), buffers)})
 
 
 def train(docs: DataFrame) -> Model:
-    """Train on every text of ``docs``; a null text is empty."""
-    model = Model.random()
-    sample = docs.select("text").where(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("text")).limit(SAMPLE)
-    first = sample.toArrow()["text"].combine_chunks()
-    if len(first):
-        tokens = tokens_of(first)
-        for _ in range(SAMPLE_ROUNDS):
-            model = Model.of_counts(model.counts(tokens))
-    size = STATES + STATES**2 + STATES * (CLASSES + 1)
-    for _ in range(ROUNDS):
-        now = model
-        model = Model.of_counts(slot_totals(docs.select("text"), size, lambda b: now.counts(tokens_of(b["text"])), BYTES))
-    return model
+    """Train on every text of ``docs`` until another round makes them hardly likelier; a null text is empty."""
+    stretches = stored(docs.select("text").mapInArrow(_stretches, "classes binary"), "word-classes")
+    size = STATES + STATES**2 + STATES * (CLASSES + 1) + 1
+    model, before = Model.random(), -math.inf
+    while True:
+        totals = slot_totals(stretches, size, model.counts, 2 * SLICE, "classes")
+        model = Model.of_counts(totals[:-1])
+        # Each token is given by one state.
+        likely = totals[-1] / max(1.0, totals[STATES + STATES**2 : -1].sum())
+        if likely < before + SETTLED:
+            return model
+        before = likely
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,18 +30,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def slot_totals(
-    docs: DataFrame, slots: int, count: Callable[[pa.RecordBatch], np.ndarray], size: int = CHUNK_BYTES
+    docs: DataFrame, slots: int, count: Callable[[pa.RecordBatch], np.ndarray], size: int = CHUNK_BYTES, text: str = "text"
 ) -> np.ndarray:
     """Add up a vector of ``slots`` numbers over all rows of ``docs``.
 
-    ``count`` gives the vector of a slice of rows with about ``size`` bytes of text. Each task adds up its own
+    ``count`` gives the vector of a slice of rows with about ``size`` bytes in the column ``text``. Each task adds up its own
     slices before anything is exchanged, and the driver receives one number a
     slot, however large the corpus is.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(slots)
-        for part in chunks(batches, size=size):
+        for part in chunks(batches, text, size):
             total += count(part)
         used = np.flatnonzero(total)
         yield pa.record_batch({"slot": pa.array(used, pa.int32()), "n": pa.array(total[used])})

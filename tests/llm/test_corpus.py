@@ -136,6 +136,17 @@ def test_model_probabilities_add_up(docs, empty):
     assert markov_model.scored(empty, docs).count() == 0
 
 
+def test_training_tells_topics_apart_beside_many_copies(spark):
+    """Made-up texts of two topics, and many copies of one other text."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(WORDS[:4] if k % 2 else WORDS[4:8], 40)) for k in range(300)]
+    docs = spark.createDataFrame([(t,) for t in ["metal2545"] * 3000 + texts], "text string").coalesce(1)
+    model = markov_model.train(docs)
+    tokens = markov_model.tokens_of(_batch(texts)[0]["text"])
+    # A text costs the choice of its topic and, for each word, of one in four; one in eight without topics.
+    assert model.log10(tokens).sum() / (300 * 40) > np.log10(1 / 5)
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(20, 16))
