@@ -216,6 +216,13 @@ def test_disguised_words_are_restored():
     assert [speller.restore(w) for w in ("i d i o t", "m0r0n", "stuuupid", "idi0t")] == ["idiot", "moron", "stupid", "idiot"]
 
 
+def test_words_of_signs_and_with_a_leading_bracket_are_restored():
+    """Made-up disguises."""
+    speller = toxicity.Speller(sum(toxicity._trigrams(b) for b in _batch(["what an ass and a clown he is "] * 50)))
+    assert {"ass", "clown", "an"} <= toxicity.restored_words("4$$ (l0wn (an", speller, {})
+    assert "clown" in toxicity.restored_words("so (cl0wn) it is", speller, {})
+
+
 def _batch(texts):
     import pyarrow as pa
 
