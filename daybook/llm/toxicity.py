@@ -43,7 +43,7 @@ SIGNS = {
 
 _SIGNS_ONLY = re.compile(f"[{re.escape(''.join(SIGNS))}]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_REPEATED = re.compile(r"\S*([^\W\d_])\1\1\S*")
+_REPEATED = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)[^\s.,;:](?:[ ._*-]{1,2}[^\s.,;:]){2,}(?!\w)")
 _NODES = re.compile(r"(?P<run>([^\W\d_])\2{2,})|(?P<word>(?:([^\W\d_])(?!\4\4))+)|(?P<sign>.)", re.S)
 
@@ -107,11 +107,12 @@ def restored_words(text: str | None, speller: Speller, known: dict[str, str]) ->
     """The different words of a text in lower case, disguised ones also as restored."""
     text = (text or "").lower()
     words = set(_LETTERS.findall(text))
-    whole = {w.strip(".,;:?\"')").rstrip("(") for w in set(text.split()) if not w.isalpha()}
+    parts = set(text.split())
+    whole = {w.strip(".,;:?\"')").rstrip("(") for w in parts if not w.isalpha()}
     # A leading bracket may stand for a letter or just open a remark.
     odd = whole | {w.lstrip(".,;:?\"'()") for w in whole if w[:1] == "("}
     odd = {w for w in odd if w and not w.isalpha() and (_LETTERS.search(w) or _SIGNS_ONLY.fullmatch(w))}
-    odd.update(m[0] for m in _REPEATED.finditer(text))
+    odd.update(w for w in parts if _REPEATED.search(w))
     odd.update(m[0] for m in _SPACED.finditer(text))
     for word in odd:
         if word not in known:
