@@ -14,24 +14,19 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from daybook.llm.tables import table
+from daybook.llm.token_ids import encoder
 from daybook.llm.words import chunks
 
 POOL = 2048
 """Pieces among which the next one is chosen."""
 
-CACHED = 1_500_000
-"""Words whose ids a worker remembers (about 300 MB); then it starts to learn them anew."""
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -42,66 +37,6 @@ class Limits:
     loss_tokens: int = 1024
 
 
-_SIGNS = ".,;:!?#$%&*|"
-"""Signs that the vocabulary never joins with a letter before them."""
-
-
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers, by a byte-level BPE vocabulary.
-
-    Such a vocabulary never joins what a single space parts, so a text's ids are
-    those of its words, each with the space before it. Texts in which a space stands
-    next to other white space are encoded whole.
-    """
-
-    def __init__(self, vocabulary: str) -> None:
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        names = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
-        self.opens = np.array([name.startswith("Ġ") for name in names])
-        self.words: dict[str, bytes | None] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > CACHED:
-            self.words.clear()
-        else:
-            words = words.difference(self.words)
-        ends = {w: len(w.rstrip(_SIGNS)) for w in words}
-        ends = {w: k for w, k in ends.items() if 0 < k < len(w) and w[k - 1].isalpha() and not w[0].isspace()}
-        whole = words.difference(ends).union(w[:k] for w, k in ends.items()).difference(self.words)
-        plain = [w for w in whole if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(whole))
-        if plain:
-            ids = np.frombuffer(self._whole(" " + " ".join(plain)), "<u4")
-            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.words.update((w, data[a:b]) for w, (a, b) in zip(plain, pairwise(cuts), strict=True))
-        signs = {x: self._whole(x) for x in {w[k:] for w, k in ends.items()}}
-        self.words.update((w, self.words[w[:k]] + signs[w[k:]]) for w, k in ends.items())
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
-        split = [text.split(" ") if text else [""] for text in texts]
-        self._learn({w for words in split for w in words[1:]})
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            known = [self.words[w] for w in words[1:]]
-            if None in known or words[0][-1:].isspace():
-                out.append(self._whole(text))
-            else:
-                out.append((self._whole(words[0]) if words[0] else b"") + b"".join(known))
-        return out
-
-
-@cache
-def _encoder(vocabulary: str) -> Encoder:
-    """One encoder for all tasks of a worker, so that each profits from what the others learned."""
-    return Encoder(vocabulary)
-
-
 class Packer:
     """Places pieces of examples into numbered sequences.
 
@@ -216,7 +151,7 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits | None = None, prompt:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(known)
+        ids_of = encoder(known).encode
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         waiting: dict[int, tuple[object, bytes, int]] = {}
         number = 0
@@ -240,8 +175,8 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits | None = None, prompt:
         ids_type = pa.null()
         for part in chunks(batches):
             ids_type = part.column("doc_id").type
-            texts = encoder.encode(part.column("text").to_pylist())
-            prompts = encoder.encode(part.column("prompt").to_pylist()) if prompt else [b""] * len(texts)
+            texts = ids_of(part.column("text").to_pylist())
+            prompts = ids_of(part.column("prompt").to_pylist()) if prompt else [b""] * len(texts)
             for doc_id, before, ids in zip(part.column("doc_id").to_pylist(), prompts, texts, strict=True):
                 waiting[number] = (doc_id, before + ids + bytes(4), len(before) // 4)
                 packer.add(number, len(waiting[number][1]) // 4, len(before) // 4)

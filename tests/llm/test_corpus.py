@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from made_up import WORDS, line
+
 from daybook.llm import (
     embedding_dedup,
     line_dedup,
@@ -23,45 +25,13 @@ from daybook.llm import (
     toxicity,
 )
 
-WORDS = "river stone lamp green quiet seven window paper orange metal garden winter cloud simple north".split()
-SCHEMA = "doc_id long, text string, lang string, source string, score string"
-
-
-def _line(seed: int, n: int = 30) -> str:
-    return " ".join(np.random.default_rng(seed).choice(WORDS, n))
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    """Texts with nulls, repeats, near copies, odd white space and a clashing column; all made up for the test."""
-    near = _line(1, 100).split()
-    near[50] = "changed"
-    texts = [
-        (1, _line(1, 100) + "\n" + _line(2)),
-        (2, " ".join(near) + "\n" + _line(3)),
-        (3, _line(2)),
-        (4, None),
-        (5, ""),
-        (6, " \t two  words\x0b\n\n"),
-        (7, "One. " * 40 + "\nOne."),
-        (7, "One. " * 40 + "\nOne."),
-        (8, _line(4, 4000) + " é ß 漢字 <|endoftext|>"),
-        (None, _line(5)),
-    ]
-    return spark.createDataFrame([(i, t, "en", "src0" if i else None, "x") for i, t in texts], SCHEMA).repartition(3)
-
-
-@pytest.fixture(scope="module")
-def empty(spark):
-    return spark.createDataFrame([], SCHEMA)
-
 
 def test_repeated_lines_equal_all_pairs(docs, empty):
     lines = []
     rows = {(r.doc_id, r.text) for r in docs.collect() if r.text and r.doc_id is not None}
     for doc_id, text in sorted(rows):
-        for k, line in enumerate(text.split("\n")):
-            words = re.findall(r"[^\x20\x09-\x0D]+", line)
+        for k, part in enumerate(text.split("\n")):
+            words = re.findall(r"[^\x20\x09-\x0D]+", part)
             shingles = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
             if shingles:
                 lines.append((doc_id, k, shingles))
@@ -173,17 +143,17 @@ def test_main_text_of_a_page():
 def test_short_paragraphs_stay_without_an_article_element():
     tree, menu = page_text.trained(), '<ul><li><a href="/">Home</a></li><li><a href="/b">All posts</a></li></ul>'
     for sizes in ([20], [6, 40, 12, 1, 25, 2, 9], [2, 15, 1, 5], [3, 30, 2, 2, 8, 3]):
-        text = [_line(n, n) for n in sizes]
+        text = [line(n, n) for n in sizes]
         blocks = "".join(f"<p>{x}</p>" for x in text)
         for page in (f"<body>{blocks}</body>", f"<body>{menu}{blocks}</body>", f"<body>{menu}{blocks}{menu}</body>"):
             assert page_text.main_text(page, tree).split("\n\n") == text
 
 
 def test_marked_wrappers_keep_the_text_inside():
-    tree, text = page_text.trained(), [_line(1, 7), _line(2, 40), _line(3, 12)]
+    tree, text = page_text.trained(), [line(1, 7), line(2, 40), line(3, 12)]
     post = "".join(f"<p>{x}</p>" for x in text)
-    side = f'<div class="sidebar"><p>{_line(4, 15)}</p></div>'
-    replies = f'<div id="comments"><article>{_line(5, 50)}</article><article>{_line(6, 90)}</article></div>'
+    side = f'<div class="sidebar"><p>{line(4, 15)}</p></div>'
+    replies = f'<div id="comments"><article>{line(5, 50)}</article><article>{line(6, 90)}</article></div>'
     for page in (
         f'<form id="aspnetForm">{side}<article>{post}</article></form>',
         f'<form id="aspnetForm">{side}<div>{post}</div></form>',
@@ -198,7 +168,7 @@ def test_marked_wrappers_keep_the_text_inside():
 
 
 def test_silent_elements_end_where_they_should():
-    tree, text = page_text.trained(), _line(1, 40)
+    tree, text = page_text.trained(), line(1, 40)
     for page in (
         f"<html><head><title>T</title><script>var t='<p>'</script><body><p>{text}</p></html>",
         f"<title>T</title><meta charset=utf-8><p>{text}",
