@@ -71,29 +71,34 @@ def stars(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """The rows of each ``bucket`` that holds two or more, dealt into runs of one or two parts of it.
+
+    Adds ``run``, and ``half``, which is negative in runs of one part, else 0 or 1. A pair of rows shares a run with equal,
+    negative halves or one with different halves exactly once. ``item`` tells rows of a bucket apart.
+    """
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return (
+        rows.join(sizes, "bucket")
+        .withColumn("parts", F.ceil(F.col("n") / PART))
+        .withColumn("part", F.pmod(F.xxhash64("item", F.lit(7)), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("run", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")))
+        .withColumn("half", F.expr("case when part < other then 0 when part > other then 1 else -1 end"))
+        .drop("n", "parts", "part", "other")
+    )
+
+
 def in_buckets(
     postings: DataFrame, items: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Run ``compare`` over the items of each bucket that holds two or more.
 
     ``postings`` has ``bucket`` and ``item``; ``items`` has ``item`` and what is
-    compared. ``compare`` gets batches sorted by ``run``, which stands for one part
-    of a bucket or for two, with ``half``: negative in runs of one part, else 0 or
-    1, where only items of different halves are to be compared.
+    compared. ``compare`` gets batches sorted by ``run``, as :func:`in_parts` deals them, where only items of
+    different halves are to be compared, or all of them if ``half`` is negative.
     """
-    sizes = postings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / PART)
-    part = F.pmod(F.xxhash64("item", F.lit(7)), F.col("parts"))
-    dealt = (
-        postings.join(sizes, "bucket")
-        .withColumn("parts", parts)
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .withColumn("run", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")))
-        .withColumn("half", F.expr("case when part < other then 0 when part > other then 1 else -1 end"))
-        .select("item", "bucket", "run", "half")
-    )
-    rows = dealt.join(items, "item").repartition("run").sortWithinPartitions("run", "half", "item")
+    rows = in_parts(postings).join(items, "item").repartition("run").sortWithinPartitions("run", "half", "item")
     return rows.mapInArrow(compare, schema)
 
 

@@ -11,20 +11,21 @@ join. The similarity of the rest is computed from their texts.
 
 A line is removed if any line before it matches, where lines are ordered by
 ``doc_id``, then by a hash of the text, then by their number in the text. One
-match is enough. So each line is compared first with the earliest lines that share
-its rare tokens, and only lines without a match there are compared with all
-others. That spares a large group of near copies most of its pairs.
+match is enough. So each line is compared first with the earliest line that has
+one of its rare tokens, which settles nearly all lines of a large group of near copies. The
+lines left are compared with all others that share a token, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.buckets import in_parts, pairs_of_runs, whole_runs
 from daybook.llm.line_sets import SLOT_BITS, commonness, line_sets, slots
 from daybook.llm.tables import slot_totals, stored, table
 from daybook.llm.words import chunks, mix, texts_of, words_of
@@ -129,17 +130,20 @@ def _maybe_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
     return docs.select("text_id", "text").mapInArrow(task, "text_id long, text string")
 
 
-def _shared_tokens(lines: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rare tokens that different sets share, one row for each set that has the token."""
-    rare = lines.select("a", F.posexplode("rare").alias("rank", "token"))
-    same = "partition by token"
-    shared = (
-        rare.withColumns({"low": F.expr(f"min(a) over ({same})"), "high": F.expr(f"max(a) over ({same})")})
-        .where("low <> high")
-        .select("token", "a", "rank")
-        .distinct()
-    )
-    return shared.join(sets.select("a", "first", "size", "m0", "m1"), "a")
+def _core(similarity: float) -> str:
+    """Whether a set's token is rare enough in it to be shared with a matching set of the same size or a larger one."""
+    return f"size - rank >= ceil({2 * similarity / (1 + similarity)!r} * size - 1e-9)"
+
+
+def _shared_tokens(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The rare tokens that different sets share, one row for each set that has the token.
+
+    Of two matching sets, the smaller one has a shared token in its core, so other tokens are left out.
+    """
+    rare = lines.select("a", "size", F.posexplode("rare").alias("rank", "token"))
+    owners = rare.groupBy("token").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max(F.expr(_core(similarity))).alias("core"))
+    shared = rare.join(owners.where("low <> high and core").select("token"), "token").select("token", "a", "rank").distinct()
+    return shared.join(sets.select("a", "key", "first", "size", "m0", "m1"), "a").drop("a")
 
 
 def _may_match(similarity: float) -> str:
@@ -151,21 +155,84 @@ def _may_match(similarity: float) -> str:
         and bit_count(x.m0 ^ y.m0) + bit_count(x.m1 ^ y.m1) <= x.size + y.size - 2 * {need}"""
 
 
-def _tokens(shared: DataFrame, docs: DataFrame, common: np.ndarray, shingle: int, similarity: float) -> DataFrame:
-    """All tokens of every set that passes the filters with another one."""
-    other = F.expr(f"{_may_match(similarity)} and x.a <> y.a")
-    ends = shared.alias("x").join(shared.alias("y"), other, "left_semi").select("first.text_id", "first.line")
-    asked = stored(ends.groupBy("text_id").agg(F.collect_set("line").alias("lines")), "asked-lines")
+def _candidates(rows: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of the same run that pass the same filters, the earlier line first, where the later one is open."""
+    size, rank = rows["size"].to_numpy(), rows["rank"].to_numpy()
+    m0, m1 = rows["m0"].to_numpy().view(np.uint64), rows["m1"].to_numpy().view(np.uint64)
+    open_ = rows["open"].to_numpy()
+    for x, y in pairs_of_runs(rows["run"].to_numpy(), rows["half"].to_numpy()):
+        x, y = x[open_[y]], y[open_[y]]
+        both = size[x] + size[y]
+        need = np.ceil(similarity / (1 + similarity) * both - 1e-9)
+        fits = np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y]) - 1e-9
+        fits &= np.minimum(size[x] - rank[x], size[y] - rank[y]) >= need
+        fits &= np.bitwise_count(m0[x] ^ m0[y]).astype(int) + np.bitwise_count(m1[x] ^ m1[y]) <= both - 2 * need
+        yield x[fits], y[fits]
+
+
+def _with_candidates(similarity: float):
+    """A task that gives the sets of each run that have a candidate there."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, "run"):
+            found = np.zeros(rows.num_rows, bool)
+            for pair in _candidates(rows, similarity):
+                found[np.concatenate(pair)] = True
+            yield pa.record_batch({"key": pa.array(np.unique(rows["key"].to_numpy()[found]))})
+
+    return task
+
+
+def _common(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many values the sets ``x`` and ``y`` of each pair share."""
+    row = np.concatenate([x, y])
+    ends = np.cumsum(sizes[row])
+    at = np.arange(ends[-1]) + np.repeat(begins[row] - (ends - sizes[row]), sizes[row])
+    pair = np.repeat(np.tile(np.arange(len(x)), 2), sizes[row])
+    order = np.lexsort((values[at], pair))
+    values, pair = values[at][order], pair[order]
+    same = (values[1:] == values[:-1]) & (pair[1:] == pair[:-1])
+    return np.bincount(pair[1:][same], minlength=len(x))
+
+
+def _first_matches(similarity: float):
+    """A task that gives a match of each open set of a run, if it has one there."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, "run"):
+            tokens = rows["tokens"].combine_chunks()
+            values, begins = tokens.flatten().to_numpy(), np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy())])
+            match, how = np.full(rows.num_rows, -1), np.zeros(rows.num_rows)
+            for x, y in _candidates(rows, similarity):
+                x, y = x[match[y] < 0], y[match[y] < 0]
+                if not len(x):
+                    continue
+                common = _common(values, begins, np.diff(begins), x, y)
+                share = common / (np.diff(begins)[x] + np.diff(begins)[y] - common)
+                near = share >= similarity - 1e-9
+                match[y[near]], how[y[near]] = x[near], share[near]
+            found = np.flatnonzero(match >= 0)
+            first = rows["first"].combine_chunks().take(pa.array(match[found]))
+            yield pa.record_batch([rows["key"].combine_chunks().take(pa.array(found)), first, pa.array(how[found])], ["key", "x", "similarity"])
+
+    return task
+
+
+def _tokens(asked: DataFrame, docs: DataFrame, common: np.ndarray, shingle: int) -> DataFrame:
+    """All tokens of the sets whose ``first`` lines are given."""
+    asked = asked.select("first.text_id", "first.line").groupBy("text_id").agg(F.collect_set("line").alias("lines"))
+    asked = stored(asked, "asked-lines")
     texts = _maybe_asked(docs, asked).join(asked, "text_id").select("text_id", "text", "lines")
     tokens = texts.mapInArrow(_tokens_of(common, shingle), "text_id long, line int, tokens array<long>")
     return stored(tokens.dropDuplicates(["text_id", "line"]), "line-tokens")
 
 
-def _matches(earlier: DataFrame, later: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
-    """For each set of ``later`` that matches one of ``earlier`` before it, the first such set."""
-    before = F.expr(f"{_may_match(similarity)} and x.first < y.first")
-    pairs = earlier.alias("x").join(later.alias("y"), before)
-    pairs = pairs.select(F.col("x.first").alias("x"), F.col("y.first").alias("y")).distinct()
+def _near_leading(shared: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Sets that match the earliest set that has one of their tokens in its core."""
+    leading = shared.where(_core(similarity)).groupBy("token").agg(F.min(F.struct("first", "rank", "size", "m0", "m1")).alias("set"))
+    pairs = leading.select("token", "set.*").alias("x").join(shared.alias("y"), F.expr(f"{_may_match(similarity)} and x.first < y.first"))
+    pairs = stored(pairs.select(F.col("x.first").alias("x"), F.col("y.first").alias("y")).distinct(), "line-pairs")
+    tokens = tokens_of(pairs.select(F.col("x").alias("first")).union(pairs.select("y")))
 
     def side(name: str) -> DataFrame:
         return tokens.select(*(F.col(c).alias(f"{name}_{c}") for c in tokens.columns))
@@ -177,8 +244,24 @@ def _matches(earlier: DataFrame, later: DataFrame, tokens: DataFrame, similarity
     both = both.withColumn("common", F.size(F.array_intersect("x_tokens", "y_tokens")))
     both = both.withColumn("similarity", F.expr("common / (size(x_tokens) + size(y_tokens) - common)"))
     near = both.where(F.col("similarity") >= similarity - 1e-9)
-    near = near.groupBy("y").agg(F.min(F.struct("x", "similarity")).alias("near"))
-    return stored(near.select(F.xxhash64("y").alias("key"), "near"), "line-matches")
+    return near.select(F.xxhash64("y").alias("key"), "x", "similarity")
+
+
+def _near_any(shared: DataFrame, near: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Matches of the sets that ``near`` doesn't name, among all sets that share a token with them."""
+    settled = near.select("key", F.lit(False).alias("open")).distinct()
+    rows = shared.join(settled, "key", "left").withColumn("open", F.col("open").isNull())
+    rows = rows.withColumns({"bucket": F.col("token"), "item": F.col("key")}).drop("token")
+
+    def runs(rows: DataFrame) -> DataFrame:
+        return in_parts(rows).drop("bucket", "item").repartition("run").sortWithinPartitions("run", "first")
+
+    keys = stored(runs(rows).mapInArrow(_with_candidates(similarity), "key long").distinct(), "open-sets")
+    rows = stored(rows.join(keys, "key"), "open-tokens")
+    tokens = tokens_of(rows.select("first").distinct())
+    rows = rows.join(tokens, (F.col("first.text_id") == tokens["text_id"]) & (F.col("first.line") == tokens["line"]))
+    first = shared.schema["first"].dataType.simpleString()
+    return runs(rows.drop("text_id", "line")).mapInArrow(_first_matches(similarity), f"key long, x {first}, similarity double")
 
 
 def repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
@@ -199,11 +282,14 @@ def repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     payload = [F.min(c).alias(c) for c in ("size", "m0", "m1")]
     sets = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"), *payload)
     sets = stored(sets.withColumn("key", F.xxhash64("first")), "line-sets")
-    shared = stored(_shared_tokens(lines, sets).withColumn("key", F.xxhash64("first")), "shared-tokens")
-    tokens = _tokens(shared, docs, common, shingle, similarity)
-    leading = shared.groupBy("token").agg(F.min(F.struct("first", "rank", "size", "m0", "m1")).alias("set"))
-    near = _matches(leading.select("token", "set.*"), shared, tokens, similarity)
-    near = near.union(_matches(shared, shared.join(near, "key", "left_anti"), tokens, similarity))
+    shared = stored(_shared_tokens(lines, sets, similarity), "shared-tokens")
+
+    def tokens_of(asked: DataFrame) -> DataFrame:
+        return _tokens(asked, docs, common, shingle)
+
+    near = stored(_near_leading(shared, tokens_of, similarity), "line-matches")
+    near = near.union(_near_any(shared, near, tokens_of, similarity))
+    near = near.groupBy("key").agg(F.min(F.struct("x", "similarity")).alias("near"))
 
     # A set repeats an earlier set, or else all lines that have it repeat the first one.
     known = sets.select("a", "b", "first", "n", "key").join(near, "key", "left")
