@@ -33,6 +33,8 @@ from daybook.llm.words import chunks, mix, texts_of, words_of
 SHINGLE = 5
 SIMILARITY = 0.8
 ASKED_SLOTS = 1 << 22
+TOKEN_SLOTS = 1 << 26
+"""Shared tokens are marked in so many slots (8 MB), whatever the size of the corpus."""
 
 _LINES = "doc_id {id}, text_id long, line int, a long, b long, size int, m0 long, m1 long, rare array<long>"
 
@@ -135,6 +137,32 @@ def _core(similarity: float) -> str:
     return f"size - rank >= ceil({2 * similarity / (1 + similarity)!r} * size - 1e-9)"
 
 
+def _marked(tokens: DataFrame) -> np.ndarray:
+    """One bit for each slot, set where the last bits of a token name it."""
+    slot = F.col("token").bitwiseAND(TOKEN_SLOTS - 1)
+    bits = F.bitmap_construct_agg(slot.bitwiseAND(0x7FFF)).alias("bits")
+    marks = np.zeros(TOKEN_SLOTS // 8, np.uint8)
+    for row in tokens.groupBy(F.shiftright(slot, 15).alias("part")).agg(bits).collect():
+        marks[row.part * 4096 :][:4096] = np.frombuffer(row.bits, np.uint8)
+    return marks
+
+
+def _maybe_shared(marks: np.ndarray):
+    """A task that gives the rare tokens of each line, with their ranks, where their slot is marked."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = batch.column("rare")
+            tokens, sizes = rare.flatten().to_numpy(), rare.value_lengths().to_numpy()
+            slot = tokens & (TOKEN_SLOTS - 1)
+            kept = np.flatnonzero(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            rank = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            a = np.repeat(batch.column("a").to_numpy(), sizes)
+            yield pa.record_batch({"token": tokens[kept], "a": a[kept], "rank": pa.array(rank[kept], pa.int32())})
+
+    return task
+
+
 def _shared_tokens(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The rare tokens that different sets share, one row for each set that has the token.
 
@@ -142,7 +170,10 @@ def _shared_tokens(lines: DataFrame, sets: DataFrame, similarity: float) -> Data
     """
     rare = lines.select("a", "size", F.posexplode("rare").alias("rank", "token"))
     owners = rare.groupBy("token").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max(F.expr(_core(similarity))).alias("core"))
-    shared = rare.join(owners.where("low <> high and core").select("token"), "token").select("token", "a", "rank").distinct()
+    owners = stored(owners.where("low <> high and core").select("token"), "shared-tokens")
+    # Few tokens are shared, and the marks spare the others the exchange.
+    rows = lines.select("a", "rare").mapInArrow(_maybe_shared(_marked(owners)), "token long, a long, rank int")
+    shared = rows.join(owners, "token").distinct()
     return shared.join(sets.select("a", "key", "first", "size", "m0", "m1"), "a").drop("a")
 
 
@@ -282,7 +313,7 @@ def repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     payload = [F.min(c).alias(c) for c in ("size", "m0", "m1")]
     sets = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"), *payload)
     sets = stored(sets.withColumn("key", F.xxhash64("first")), "line-sets")
-    shared = stored(_shared_tokens(lines, sets, similarity), "shared-tokens")
+    shared = stored(_shared_tokens(lines, sets, similarity), "shared-rows")
 
     def tokens_of(asked: DataFrame) -> DataFrame:
         return _tokens(asked, docs, common, shingle)
