@@ -72,15 +72,13 @@ def stars(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
 
 
 def in_parts(rows: DataFrame) -> DataFrame:
-    """The rows of each ``bucket`` that holds two or more, dealt into runs of one or two parts of it.
+    """The rows of each ``bucket``, which has ``n`` of them, dealt into runs of one or two parts of it.
 
-    Adds ``run``, and ``half``, which is negative in runs of one part, else 0 or 1. A pair of rows shares a run with equal,
+    Replaces ``n`` by ``run`` and ``half``, which is negative in runs of one part, else 0 or 1. A pair of rows shares a run with equal,
     negative halves or one with different halves exactly once. ``item`` tells rows of a bucket apart.
     """
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     return (
-        rows.join(sizes, "bucket")
-        .withColumn("parts", F.ceil(F.col("n") / PART))
+        rows.withColumn("parts", F.ceil(F.col("n") / PART))
         .withColumn("part", F.pmod(F.xxhash64("item", F.lit(7)), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("run", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")))
@@ -98,7 +96,8 @@ def in_buckets(
     compared. ``compare`` gets batches sorted by ``run``, as :func:`in_parts` deals them, where only items of
     different halves are to be compared, or all of them if ``half`` is negative.
     """
-    rows = in_parts(postings).join(items, "item").repartition("run").sortWithinPartitions("run", "half", "item")
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = in_parts(postings.join(sizes, "bucket")).join(items, "item").repartition("run").sortWithinPartitions("run", "half", "item")
     return rows.mapInArrow(compare, schema)
 
 

@@ -32,9 +32,8 @@ from daybook.llm.words import chunks, mix, texts_of, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
-ASKED_SLOTS = 1 << 22
-TOKEN_SLOTS = 1 << 26
-"""Shared tokens are marked in so many slots (8 MB), whatever the size of the corpus."""
+SLOTS = 1 << 26
+"""What is looked for is marked in so many slots (8 MB), whatever the size of the corpus."""
 
 _LINES = "doc_id {id}, text_id long, line int, a long, b long, size int, m0 long, m1 long, rare array<long>"
 
@@ -93,58 +92,37 @@ def _describe(common: np.ndarray, shingle: int, similarity: float):
     return task
 
 
-def _tokens_of(common: np.ndarray, shingle: int):
-    """A task that gives the tokens of the lines that each row asks for."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            sets = line_sets(words_of(*texts_of(part.column("text"))), common, shingle)
-            asked = part.column("lines").to_pylist()
-            wanted = np.array([line in asked[text] for text, line in zip(sets.text, sets.line, strict=True)], bool)
-            yield pa.record_batch(
-                [
-                    part.column("text_id").take(pa.array(sets.text[wanted])),
-                    pa.array(sets.line[wanted], pa.int32()),
-                    _ragged(sets.tokens, sets.begins[wanted], sets.sizes[wanted]),
-                ],
-                ["text_id", "line", "tokens"],
-            )
+def _marked(numbers: DataFrame) -> np.ndarray:
+    """One bit for each slot, set where the last bits of the only column of ``numbers`` name it."""
+    slot = F.col(numbers.columns[0]).bitwiseAND(SLOTS - 1)
+    bits = F.bitmap_construct_agg(slot.bitwiseAND(0x7FFF)).alias("bits")
+    marks = np.zeros(SLOTS // 8, np.uint8)
+    for row in numbers.groupBy(F.shiftright(slot, 15).alias("part")).agg(bits).collect():
+        marks[row.part * 4096 :][:4096] = np.frombuffer(row.bits, np.uint8)
+    return marks
 
-    return task
 
+def _in_marks(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    slot = numbers & (SLOTS - 1)
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
-def _maybe_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """``docs`` without most of the rows whose text is not asked for.
 
-    Every task holds one bit for each of ASKED_SLOTS slots, so that few texts need to
-    be exchanged for the join with ``asked``, however many documents there are.
-    """
-    slots = asked.select(F.pmod("text_id", F.lit(ASKED_SLOTS)).cast("int").alias("slot")).distinct().toArrow()
-    used = np.zeros(ASKED_SLOTS, bool)
-    used[slots["slot"].to_numpy()] = True
-    used = np.packbits(used)
+def _tokens_of(texts: np.ndarray, lines: np.ndarray, common: np.ndarray, shingle: int):
+    """A task that gives the tokens of the lines that are marked, in texts that are marked."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = np.unpackbits(used).astype(bool)
         for batch in batches:
-            yield batch.filter(pa.array(mask[batch.column("text_id").to_numpy() % ASKED_SLOTS]))
-
-    return docs.select("text_id", "text").mapInArrow(task, "text_id long, text string")
+            asked = batch.filter(pa.array(_in_marks(texts, batch.column("text_id").to_numpy())))
+            for part in chunks(iter([asked])):
+                sets = line_sets(words_of(*texts_of(part.column("text"))), common, shingle)
+                text_id = part.column("text_id").to_numpy()[sets.text]
+                wanted = np.flatnonzero(_in_marks(lines, text_id ^ (sets.line << 8)))
+                yield pa.record_batch(
+                    [text_id[wanted], pa.array(sets.line[wanted], pa.int32()), _ragged(sets.tokens, sets.begins[wanted], sets.sizes[wanted])],
+                    ["text_id", "line", "tokens"],
+                )
 
-
-def _core(similarity: float) -> str:
-    """Whether a set's token is rare enough in it to be shared with a matching set of the same size or a larger one."""
-    return f"size - rank >= ceil({2 * similarity / (1 + similarity)!r} * size - 1e-9)"
-
-
-def _marked(tokens: DataFrame) -> np.ndarray:
-    """One bit for each slot, set where the last bits of a token name it."""
-    slot = F.col("token").bitwiseAND(TOKEN_SLOTS - 1)
-    bits = F.bitmap_construct_agg(slot.bitwiseAND(0x7FFF)).alias("bits")
-    marks = np.zeros(TOKEN_SLOTS // 8, np.uint8)
-    for row in tokens.groupBy(F.shiftright(slot, 15).alias("part")).agg(bits).collect():
-        marks[row.part * 4096 :][:4096] = np.frombuffer(row.bits, np.uint8)
-    return marks
+    return task
 
 
 def _maybe_shared(marks: np.ndarray):
@@ -154,8 +132,7 @@ def _maybe_shared(marks: np.ndarray):
         for batch in batches:
             rare = batch.column("rare")
             tokens, sizes = rare.flatten().to_numpy(), rare.value_lengths().to_numpy()
-            slot = tokens & (TOKEN_SLOTS - 1)
-            kept = np.flatnonzero(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            kept = np.flatnonzero(_in_marks(marks, tokens))
             rank = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             a = np.repeat(batch.column("a").to_numpy(), sizes)
             yield pa.record_batch({"token": tokens[kept], "a": a[kept], "rank": pa.array(rank[kept], pa.int32())})
@@ -163,13 +140,18 @@ def _maybe_shared(marks: np.ndarray):
     return task
 
 
+def _core(similarity: float) -> str:
+    """How many of a set's rarest tokens must hold one that a matching set of the same size or a larger one shares."""
+    return f"size - ceil({2 * similarity / (1 + similarity)!r} * size - 1e-9) + 1"
+
+
 def _shared_tokens(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The rare tokens that different sets share, one row for each set that has the token.
 
     Of two matching sets, the smaller one has a shared token in its core, so other tokens are left out.
     """
-    rare = lines.select("a", "size", F.posexplode("rare").alias("rank", "token"))
-    owners = rare.groupBy("token").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max(F.expr(_core(similarity))).alias("core"))
+    rare = lines.select("a", F.expr(_core(similarity)).alias("core"), F.posexplode("rare").alias("rank", "token"))
+    owners = rare.groupBy("token").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max(F.expr("rank < core")).alias("core"))
     owners = stored(owners.where("low <> high and core").select("token"), "shared-tokens")
     # Few tokens are shared, and the marks spare the others the exchange.
     rows = lines.select("a", "rare").mapInArrow(_maybe_shared(_marked(owners)), "token long, a long, rank int")
@@ -250,19 +232,30 @@ def _first_matches(similarity: float):
 
 
 def _tokens(asked: DataFrame, docs: DataFrame, common: np.ndarray, shingle: int) -> DataFrame:
-    """All tokens of the sets whose ``first`` lines are given."""
-    asked = asked.select("first.text_id", "first.line").groupBy("text_id").agg(F.collect_set("line").alias("lines"))
-    asked = stored(asked, "asked-lines")
-    texts = _maybe_asked(docs, asked).join(asked, "text_id").select("text_id", "text", "lines")
-    tokens = texts.mapInArrow(_tokens_of(common, shingle), "text_id long, line int, tokens array<long>")
+    """All tokens of the sets whose ``first`` lines are given.
+
+    The marks of texts and lines let few others through, so hardly more than the tokens asked for is exchanged.
+    """
+    asked = stored(asked.select("first.text_id", "first.line").distinct(), "asked-lines")
+    lines = asked.select(F.col("text_id").bitwiseXOR(F.shiftleft(F.col("line").cast("long"), 8)))
+    task = _tokens_of(_marked(asked.select("text_id")), _marked(lines), common, shingle)
+    tokens = docs.select("text_id", "text").mapInArrow(task, "text_id long, line int, tokens array<long>")
+    tokens = tokens.join(asked, ["text_id", "line"], "left_semi")
     return stored(tokens.dropDuplicates(["text_id", "line"]), "line-tokens")
 
 
-def _near_leading(shared: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """Sets that match the earliest set that has one of their tokens in its core."""
-    leading = shared.where(_core(similarity)).groupBy("token").agg(F.min(F.struct("first", "rank", "size", "m0", "m1")).alias("set"))
-    pairs = leading.select("token", "set.*").alias("x").join(shared.alias("y"), F.expr(f"{_may_match(similarity)} and x.first < y.first"))
-    pairs = stored(pairs.select(F.col("x.first").alias("x"), F.col("y.first").alias("y")).distinct(), "line-pairs")
+def _leading(shared: DataFrame, similarity: float) -> DataFrame:
+    """For each token, the earliest set that has it in its core, and the number ``n`` of all sets that have it."""
+    first = F.min(F.expr(f"case when rank < {_core(similarity)} then struct(first, rank, size, m0, m1) end"))
+    return stored(shared.groupBy("token").agg(first.alias("set"), F.count("*").alias("n")), "leading-sets")
+
+
+def _near_leading(shared: DataFrame, leading: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Matches between each set and the leading sets of its tokens."""
+    other = F.expr(f"{_may_match(similarity)} and x.first <> y.first")
+    pairs = leading.select("token", "set.*").alias("x").join(shared.alias("y"), other)
+    pairs = pairs.select(F.expr("least(x.first, y.first) as x"), F.expr("greatest(x.first, y.first) as y"))
+    pairs = stored(pairs.distinct(), "line-pairs")
     tokens = tokens_of(pairs.select(F.col("x").alias("first")).union(pairs.select("y")))
 
     def side(name: str) -> DataFrame:
@@ -278,11 +271,16 @@ def _near_leading(shared: DataFrame, tokens_of: Callable[[DataFrame], DataFrame]
     return near.select(F.xxhash64("y").alias("key"), "x", "similarity")
 
 
-def _near_any(shared: DataFrame, near: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """Matches of the sets that ``near`` doesn't name, among all sets that share a token with them."""
+def _near_any(
+    shared: DataFrame, leading: DataFrame, near: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], similarity: float
+) -> DataFrame:
+    """Matches of the sets that ``near`` doesn't name, among all sets that share a token with them.
+
+    If a token has only two sets, one of them leads, and they have been compared.
+    """
     settled = near.select("key", F.lit(False).alias("open")).distinct()
-    rows = shared.join(settled, "key", "left").withColumn("open", F.col("open").isNull())
-    rows = rows.withColumns({"bucket": F.col("token"), "item": F.col("key")}).drop("token")
+    rows = shared.join(leading.where("n > 2").select("token", "n"), "token").join(settled, "key", "left")
+    rows = rows.withColumns({"bucket": F.col("token"), "item": F.col("key"), "open": F.col("open").isNull()}).drop("token")
 
     def runs(rows: DataFrame) -> DataFrame:
         return in_parts(rows).drop("bucket", "item").repartition("run").sortWithinPartitions("run", "first")
@@ -318,8 +316,9 @@ def repeated_lines(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     def tokens_of(asked: DataFrame) -> DataFrame:
         return _tokens(asked, docs, common, shingle)
 
-    near = stored(_near_leading(shared, tokens_of, similarity), "line-matches")
-    near = near.union(_near_any(shared, near, tokens_of, similarity))
+    leading = _leading(shared, similarity)
+    near = stored(_near_leading(shared, leading, tokens_of, similarity), "line-matches")
+    near = near.union(_near_any(shared, leading, near, tokens_of, similarity))
     near = near.groupBy("key").agg(F.min(F.struct("x", "similarity")).alias("near"))
 
     # A set repeats an earlier set, or else all lines that have it repeat the first one.
