@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,19 @@ _rng = np.random.default_rng(20220922)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODES[SPACE] = 0
 _BASE = _rng.integers(1, 2**62, dtype=np.uint64) * np.uint64(4) + np.uint64(3)
-_POWERS = np.ones(1, np.uint64)
+_BLOCK = 1 << 19
+"""Bytes whose words are hashed at a time; a longer word forms a block of its own."""
 
 
-def _powers(n: int) -> np.ndarray:
-    global _POWERS
-    if len(_POWERS) < n:
-        size = 1 << (n - 1).bit_length()
-        factors = np.full(size, _BASE, np.uint64)
-        factors[0] = 1
-        _POWERS = np.multiply.accumulate(factors)
-    return _POWERS
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2^bits powers of the hash base and their inverses."""
+    tables = []
+    for factor in (int(_BASE), pow(int(_BASE), -1, 2**64)):
+        table = np.full(1 << bits, factor, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    return tables[0], tables[1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -72,15 +74,18 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        data = self.data[self.starts[0] :]
-        starts = self.starts - self.starts[0]
-        spans = np.diff(starts, append=len(data))
-        place = np.arange(len(data)) - np.repeat(starts, spans)
-        # White space counts zero, so a span may run on to the next word.
-        coded = _BYTE_CODES[data] * _powers(int(spans.max()))[place]
-        return mix(np.add.reduceat(coded, starts))
+        hashes = np.zeros(len(self.starts), np.uint64)
+        first = 0
+        while first < len(self.starts):
+            begin = self.starts[first]
+            last = max(first + 1, int(np.searchsorted(self.starts, begin + _BLOCK)))
+            data = self.data[begin : self.starts[last] if last < len(self.starts) else len(self.data)]
+            starts = self.starts[first:last] - begin
+            powers, inverses = _powers(max(19, (len(data) - 1).bit_length()))
+            # White space counts zero, so a word's sum may run on to the next one. Its inverse makes the hash the same at every place.
+            hashes[first:last] = np.add.reduceat(_BYTE_CODES[data] * powers[: len(data)], starts) * inverses[starts]
+            first = last
+        return mix(hashes)
 
 
 def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
