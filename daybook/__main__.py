@@ -37,7 +37,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--replace-reports", action="store_true", help="replace the date's report rows instead of appending")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-properties", help="JSON file with JDBC connection properties")
-    p.add_argument("--jdbc-partitions", type=int, default=8, help="most JDBC connections one report write opens")
+    p.add_argument("--jdbc-partitions", type=int, help="most JDBC connections one report write opens")
     return p.parse_args(argv)
 
 

@@ -4,7 +4,9 @@ Steps run in a fixed order: the four ingests (as concurrent Spark jobs), and
 only after all of them succeed, the three reports (also concurrently). An ingest failure raises before any report is
 published. Each finished step is recorded in a progress log next to the
 stored tables, so a run that stopped part way can be resumed: finished
-steps are skipped and the rest run. A plain rerun of a date runs every step
+steps are skipped and the rest run. A report's publication carries the id of its
+attempt, so one that was stored but not recorded before a crash is replaced
+by the resumed run, not added again. A plain rerun of a date runs every step
 again: typed tables of the date are replaced, reports are appended again.
 
 Published reports are the ranked readings of the top-ten and longest-span
@@ -34,7 +36,7 @@ from daybook.plans.reports import (
 from daybook.plans.typed_sql import TYPED_TABLES_SQL
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, DEFAULT_RUN_DATE, PRODUCT, SALES_ORDER, TABLES
 from daybook.sources.parquet import exists, read_or_empty
-from daybook.sources.report_store import ReportStore, TableReportStore, tag_run_date
+from daybook.sources.report_store import ReportStore, TableReportStore, new_publication
 from daybook.sources.snapshot import read_snapshot, snapshot_path
 from daybook.sources.warehouse import new_folder
 
@@ -137,7 +139,7 @@ class DailyRun:
         reports = build_reports(typed_tables(self.spark, self.root, self.run_date), self.run_date)
 
         def publish_step(name):
-            rows = self._publish(reports[name], name)
+            rows = self._publish(reports[name], name, attempt)
             self._record(attempt, name, rows)
             return rows
 
@@ -158,7 +160,7 @@ class DailyRun:
         if missing:
             raise NotIngested(f"nothing is stored for {self.run_date} in {', '.join(missing)}")
         reports = build_reports(typed_tables(self.spark, self.root, self.run_date), self.run_date)
-        return self._publish(reports[report], report)
+        return self._publish(reports[report], report, new_publication())
 
     def _in_parallel(self, steps: dict) -> dict[str, int]:
         """Run independent steps as concurrent Spark jobs; re-raise the first failure in step order.
@@ -174,15 +176,13 @@ class DailyRun:
             wait(futures.values())
         return {name: future.result() for name, future in futures.items()}
 
-    def _publish(self, report: DataFrame, name: str) -> int:
+    def _publish(self, report: DataFrame, name: str, publication: str) -> int:
         # The ranked reports are tiny and may pick any tied row, so the published
         # rows are fixed once in the shared checkpoint folder, then counted and written.
         fixed = report.checkpoint(eager=True)
         rows = fixed.count()
-        if self.replace_reports:
-            self.store.replace_date(tag_run_date(fixed, self.run_date), name, self.run_date)
-        else:
-            self.store.append(fixed, name)
+        store = self.store.replace_date if self.replace_reports else self.store.append
+        store(fixed, name, self.run_date, publication)
         return rows
 
     def _result(self, results: dict[str, int]) -> DataFrame:

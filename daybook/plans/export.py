@@ -17,7 +17,7 @@ from daybook.sources.warehouse import new_folder
 ORDER_KEYS_TABLE = "test"
 
 
-def export_order_keys(spark: SparkSession, raw_sales: DataFrame, store: ReportStore, show: int = 20) -> DataFrame:
+def export_order_keys(spark: SparkSession, raw_sales: DataFrame, store: ReportStore, show: int = 20, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Append every sales row's order id and line id to report table ``test``.
 
     The 28 columns are typed, two are kept, repeated rows stay. The first
@@ -26,7 +26,7 @@ def export_order_keys(spark: SparkSession, raw_sales: DataFrame, store: ReportSt
     """
     keys = type_extract(raw_sales, SALES_ORDER).select("sales_order_id", "sales_order_detail_id")
     preview(keys, show)
-    store.append(keys, ORDER_KEYS_TABLE)
+    store.append(keys, ORDER_KEYS_TABLE, run_date)
     return store.read(spark, ORDER_KEYS_TABLE)
 
 

@@ -39,7 +39,7 @@ from daybook.plans import extracts
 from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_date, sql_day_span, sql_money_sum, sql_month, sql_timestamp
 from daybook.schemas import DEFAULT_RUN_DATE
 from daybook.sources.parquet import overwrite_table
-from daybook.sources.report_store import TableReportStore
+from daybook.sources.report_store import ReportStore, TableReportStore
 from daybook.sources.warehouse import new_folder, table_path
 
 # ---------------------------------------------------------------------------
@@ -433,34 +433,35 @@ def _two(spark: SparkSession, extract_dir: str):
     return extracts.typed_sales(spark, extract_dir), extracts.typed_product(spark, extract_dir)
 
 
-def published(df: DataFrame, name: str) -> DataFrame:
-    """Append a report's rows to its table in a fresh report store; returns the same rows in order.
+def published(df: DataFrame, name: str, store: ReportStore | None = None) -> DataFrame:
+    """Append a report's rows to its table in ``store``, or in a new one; returns the same rows in order.
 
     The rows are fixed first, so that a report of any ten lines returns the ten it published.
     """
     rows = df.checkpoint(eager=True)
-    TableReportStore(new_folder(df.sparkSession, "reports")).append(rows, name)
+    store = store or TableReportStore(new_folder(df.sparkSession, "reports"))
+    store.append(rows, name)
     return rows
 
 
-def sales_profit_diff_cities_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return published(sales_profit_diff_cities(*_four(spark, extract_dir)), "sales_profit_diff_cities")
+def sales_profit_diff_cities_job(spark: SparkSession, extract_dir: str, store: ReportStore | None = None) -> DataFrame:
+    return published(sales_profit_diff_cities(*_four(spark, extract_dir)), "sales_profit_diff_cities", store)
 
 
-def total_profit_top10_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return published(total_profit_top10(*_two(spark, extract_dir)), "total_profit_top10")
+def total_profit_top10_job(spark: SparkSession, extract_dir: str, store: ReportStore | None = None) -> DataFrame:
+    return published(total_profit_top10(*_two(spark, extract_dir)), "total_profit_top10", store)
 
 
-def total_profit_top10_ranked_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return published(total_profit_top10_ranked(*_two(spark, extract_dir)), "total_profit_top10_ranked")
+def total_profit_top10_ranked_job(spark: SparkSession, extract_dir: str, store: ReportStore | None = None) -> DataFrame:
+    return published(total_profit_top10_ranked(*_two(spark, extract_dir)), "total_profit_top10", store)
 
 
-def longest_time_span_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return published(longest_time_span(*_two(spark, extract_dir)), "longest_time_span")
+def longest_time_span_job(spark: SparkSession, extract_dir: str, store: ReportStore | None = None) -> DataFrame:
+    return published(longest_time_span(*_two(spark, extract_dir)), "longest_time_span", store)
 
 
-def longest_time_span_ranked_job(spark: SparkSession, extract_dir: str) -> DataFrame:
-    return published(longest_time_span_ranked(*_two(spark, extract_dir)), "longest_time_span_ranked")
+def longest_time_span_ranked_job(spark: SparkSession, extract_dir: str, store: ReportStore | None = None) -> DataFrame:
+    return published(longest_time_span_ranked(*_two(spark, extract_dir)), "longest_time_span", store)
 
 
 def sales_lines_by_city_job(spark: SparkSession, extract_dir: str) -> DataFrame:

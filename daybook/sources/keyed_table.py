@@ -8,22 +8,26 @@ touches few buckets, and buckets stay bounded in size as the table grows.
 
 An upsert reads only the bucket folders its increment hits (partition
 pruning on the bucket numbers), keeps the newest version per key from old and
-new rows, checkpoints the result to the shared checkpoint folder (cutting its
-lineage to the files about to be replaced) and overwrites just those bucket
-folders with dynamic partition overwrite. Other
-buckets are neither read nor rewritten, and because newest-wins is
-idempotent, repeating an upsert changes nothing.
+new rows, stores the result in the shared folder and then replaces just those
+bucket folders. Before it replaces anything, it notes the stored result in the
+table's log. If the job stops while folders are being replaced, readers take these
+buckets from the noted result, and the next upsert finishes the replacement first. So
+no key is lost, and because newest-wins is idempotent, repeating an upsert
+changes nothing. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.parquet import exists
+from daybook.sources.parquet import exists, read_or_empty
+from daybook.sources.warehouse import new_folder
 
 BUCKET = "bucket"
 
@@ -47,20 +51,24 @@ def _meta_path(path: str) -> str:
     return f"{path.rstrip('/')}/_keyed"
 
 
-def _write_buckets(df: DataFrame, path: str, key: Sequence[str], options: dict[str, str]) -> None:
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_merges"
+
+
+_LOG = "at long, merge string, merged string"
+
+
+def _write_buckets(df: DataFrame, path: str, key: Sequence[str]) -> None:
     # Range-partitioned on the key: tasks write contiguous, sorted key ranges,
     # so a bucket is written by as many tasks as its size needs and every
     # file covers a narrow key range (tight min/max statistics for lookups).
     k = _single_key(key)
-    writer = df.repartitionByRange(F.col(k)).sortWithinPartitions(k).write.mode("overwrite")
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.partitionBy(BUCKET).parquet(path)
+    df.repartitionByRange(F.col(k)).sortWithinPartitions(k).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def write_keyed(df: DataFrame, path: str, key: Sequence[str], width: int = DEFAULT_WIDTH) -> None:
     """Store ``df`` (one row per key) as a keyed table, replacing any table at ``path``."""
-    _write_buckets(_bucketed(df, key, width), path, key, {})
+    _write_buckets(_bucketed(df, key, width), path, key)
     df.sparkSession.createDataFrame([(width,)], "width long").write.mode("overwrite").json(_meta_path(path))
 
 
@@ -69,9 +77,43 @@ def bucket_width(spark: SparkSession, path: str) -> int:
     return int(spark.read.schema("width long").json(_meta_path(path)).first()[0])
 
 
+def _log(spark: SparkSession, path: str, merge: str, merged: str | None) -> None:
+    """Note that the buckets stored at ``merged`` are about to replace those of the table, or, without it, that they have."""
+    entry = spark.createDataFrame([(time.time_ns(), merge, merged)], _LOG)
+    entry.coalesce(1).write.mode("append").parquet(_log_path(path))
+
+
+def _unfinished(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """The last merge into the table and where its buckets are stored, if they may not all have replaced the old ones."""
+    last = read_or_empty(spark, _log_path(path), _LOG).orderBy(F.desc("at")).first()
+    return (last["merge"], last["merged"]) if last and last["merged"] else None
+
+
+def _buckets(df: DataFrame) -> list[int]:
+    """The bucket numbers in ``df``: at most 2^32 / width values for an integer key, whatever the data size."""
+    return [r[0] for r in df.select(BUCKET).distinct().collect()]
+
+
+def _replace(spark: SparkSession, path: str, merge: str, merged: str) -> None:
+    """Replace buckets of the table by those stored at ``merged``; doing so again changes nothing."""
+    writer = spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
+    _log(spark, path, merge, None)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the table with their buckets, those of an unfinished merge included."""
+    table = spark.read.parquet(path)
+    unfinished = _unfinished(spark, path)
+    if unfinished:
+        merged = spark.read.parquet(unfinished[1])
+        table = table.where(~F.col(BUCKET).isin(_buckets(merged))).unionByName(merged)
+    return table
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows of a keyed table, in ``schema``'s column order when given."""
-    df = spark.read.parquet(path).drop(BUCKET)
+    df = _stored(spark, path).drop(BUCKET)
     if schema is not None:
         df = df.select(*schema.fieldNames())
     return df
@@ -91,20 +133,22 @@ def upsert_keyed(
     increment stay as they are. The first upsert creates the table with
     ``width`` keys per bucket; later upserts keep the table's own width.
     """
-    fresh = newest(increment)
-    if not exists(spark, path):
-        write_keyed(fresh, path, key, width)
+    if not exists(spark, _meta_path(path), "json"):
+        write_keyed(newest(increment), path, key, width)
         return
+    unfinished = _unfinished(spark, path)
+    if unfinished:
+        _replace(spark, path, *unfinished)
     width = bucket_width(spark, path)
-    fresh = _bucketed(fresh, key, width).checkpoint(eager=True)
-    # The touched bucket numbers: at most 2^32 / width values for an integer key,
-    # a fixed bound whatever the data size. Filtering on them prunes the
-    # stored table to those bucket folders before any file is read.
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    # Only the key column is read to find the buckets. Filtering on them prunes the
+    # stored table to those folders before any file is read.
+    touched = _buckets(_bucketed(increment.select(*key).dropna(), key, width))
     if not touched:
         return
-    old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    columns = [c for c in fresh.columns if c != BUCKET]
-    merged = _bucketed(newest(old.select(*columns).unionByName(fresh.select(*columns))), key, width)
-    merged = merged.checkpoint(eager=True)
-    _write_buckets(merged, path, key, {"partitionOverwriteMode": "dynamic"})
+    old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = new_folder(spark, "merge")
+    both = old.unionByName(increment.select(*old.columns))
+    _write_buckets(_bucketed(newest(both), key, width), merged, key)
+    merge = uuid.uuid4().hex
+    _log(spark, path, merge, merged)
+    _replace(spark, path, merge, merged)

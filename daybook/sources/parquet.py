@@ -17,7 +17,7 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType, recursive: bool = False) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, recursive: bool = False) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing was stored yet.
 
     With ``recursive``, files in every sub-folder are read, without partition columns.
@@ -33,10 +33,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, recursive:
         raise
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """Whether a table has been stored at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
         return True
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):

@@ -33,6 +33,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.functions.measures import month_bucket, rounded
 from daybook.operators.dimensions import customer_cities, product_costs
@@ -41,21 +42,34 @@ from daybook.plans.reports import line_spans, priced_lines
 from daybook.schemas import DEFAULT_RUN_DATE, SALES_ORDER
 from daybook.sources.keyed_table import read_keyed, upsert_keyed
 from daybook.operators.versions import current_sales_lines
-from daybook.sources.parquet import exists
+from daybook.sources.parquet import read_or_empty
 
 TOP_SPANS = 50
 
 
+_OTHER_WIDTH = "_other_width"
+"""Holds a row that has more or fewer values than the extract has columns."""
+
+
 def sales_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed sales rows from CSV files arriving in ``landing_dir``."""
+    """Typed sales rows from CSV files arriving in ``landing_dir``.
+
+    Columns bind by position, so a row of another width stops the stream before anything of
+    its batch is stored: its values would land in the wrong columns.
+    """
     reader = (
-        spark.readStream.schema(SALES_ORDER.text_schema)
+        spark.readStream.schema(StructType([*SALES_ORDER.text_schema.fields, StructField(_OTHER_WIDTH, StringType())]))
         .option("header", True)
         .option("enforceSchema", True)
+        .option("columnNameOfCorruptRecord", _OTHER_WIDTH)
+        # All values of a row are read, also where a job needs few columns, or they couldn't be counted.
+        .option("columnPruning", False)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return cast_to_schema(reader.csv(landing_dir), SALES_ORDER.schema)
+    found = F.concat(F.lit(f"a row doesn't have {len(SALES_ORDER.names)} values: "), F.left(_OTHER_WIDTH, F.lit(200)))
+    fits = F.when(F.col(_OTHER_WIDTH).isNull(), True).otherwise(F.raise_error(found).cast("boolean"))
+    return cast_to_schema(reader.csv(landing_dir).where(fits), SALES_ORDER.schema)
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
@@ -88,44 +102,46 @@ def fixed_side(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-
-
 KEPT_VERSIONS = 3
-"""Versions a stream table keeps: one per recent micro-batch, in rotating slots."""
+"""Versions a stream table keeps unless told otherwise: one per recent micro-batch, in rotating slots."""
+
+PRODUCT_PROFIT_TOTALS = "product_id int, lines long, total_profit double"
+CITY_MONTH_TOTALS = "city string, order_date_month date, sum_total_due double, sum_profits double"
+TOP_SPANS_COLUMNS = "sales_order_detail_id int, modified_date string, order_date string, date_diff int, execution_date string"
 
 
-def store_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store ``df`` as version ``batch_id`` of a stream table, in slot ``batch_id mod KEPT_VERSIONS``.
+def store_version(df: DataFrame, table_dir: str, batch_id: int, kept: int = KEPT_VERSIONS) -> None:
+    """Store ``df`` as version ``batch_id`` of a stream table, in one of ``kept`` slots that take turns.
 
     Writing a version replaces only the oldest slot, so the table holds the
     last few versions whatever the stream's age, and readers always find a
-    complete earlier version while the newest one is being written. A
+    complete earlier version while the newest one is being written. A reader
+    has its files until ``kept`` further versions are stored, so slow readers need more. A
     replayed micro-batch rewrites its own slot with the same rows.
     """
-    slot = batch_id % KEPT_VERSIONS
+    slot = batch_id % kept
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
         f"{table_dir}/slot={slot}"
     )
 
 
-def _store_each_batch(table_dir: str):
+def _store_each_batch(table_dir: str, kept: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_version(batch, table_dir, batch_id)
+        store_version(batch, table_dir, batch_id, kept)
 
     return write
 
 
-def read_latest(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """The latest stored version of a stream table (before ``before_batch`` when given); None when none is stored."""
-    if not exists(spark, table_dir):
-        return None
-    versions = spark.read.parquet(table_dir)
+def read_latest(spark: SparkSession, table_dir: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """The latest stored version of a stream table (before ``before_batch`` when given).
+
+    Without one, or if it has no rows, the result is empty, with the columns of ``schema``.
+    """
+    versions = read_or_empty(spark, table_dir, f"{schema}, slot int, batch_id long")
     # Version numbers come from the file listing alone; no file is opened to find the latest.
     ids = {int(m.group(1)) for f in versions.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
     ids = {i for i in ids if before_batch is None or i < before_batch}
-    if not ids:
-        return None
-    return versions.where(F.col("batch_id") == max(ids)).drop("batch_id", "slot")
+    return versions.where(F.col("batch_id") == max(ids, default=-1)).drop("batch_id", "slot")
 
 
 def start_product_profit_totals(
@@ -137,6 +153,7 @@ def start_product_profit_totals(
     available_now: bool = False,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    kept_versions: int = KEPT_VERSIONS,
 ) -> StreamingQuery:
     """Keep per-product joined line counts and total profit for all lines seen so far."""
     totals = (
@@ -145,7 +162,7 @@ def start_product_profit_totals(
         .agg(F.sum("lines").alias("lines"), F.sum("profit").alias("profit"))
         .select("product_id", "lines", rounded("profit").alias("total_profit"))
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir, kept_versions))
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
@@ -160,6 +177,7 @@ def start_city_month_totals(
     available_now: bool = False,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    kept_versions: int = KEPT_VERSIONS,
 ) -> StreamingQuery:
     """Keep amount due and profit per (city, order month) for all lines seen so far.
 
@@ -184,7 +202,7 @@ def start_city_month_totals(
             rounded("profit").alias("sum_profits"),
         )
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_store_each_batch(table_dir, kept_versions))
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
@@ -219,9 +237,9 @@ def _span_order() -> tuple:
     )
 
 
-def read_top_spans(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """The latest stored top rows (before ``before_batch`` when given), or None when none are stored."""
-    return read_latest(spark, table_dir, before_batch)
+def read_top_spans(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The latest stored top rows (before ``before_batch`` when given)."""
+    return read_latest(spark, table_dir, TOP_SPANS_COLUMNS, before_batch)
 
 
 def start_longest_time_span_ranked(
@@ -235,6 +253,7 @@ def start_longest_time_span_ranked(
     available_now: bool = False,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    kept_versions: int = KEPT_VERSIONS,
 ) -> StreamingQuery:
     """Keep the ``n`` joined lines with the longest change-to-order span over all lines seen so far."""
     changes = fixed_side(product.select("product_id", "modified_date"))
@@ -242,11 +261,9 @@ def start_longest_time_span_ranked(
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         candidates = top_k(line_spans(batch, changes, run_date), n, *_span_order())
-        previous = read_top_spans(session, table_dir, before_batch=batch_id)
-        if previous is not None:
-            candidates = candidates.unionByName(previous)
+        candidates = candidates.unionByName(read_top_spans(session, table_dir, before_batch=batch_id))
         top = top_k(candidates, n, *_span_order())
-        store_version(top, table_dir, batch_id)
+        store_version(top, table_dir, batch_id, kept_versions)
 
     writer = sales_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, available_now, interval)

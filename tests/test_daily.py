@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.relational import WidthMismatch
+from daybook.plans import reports
 from daybook.plans.daily import REPORTS, DailyRun, daily_run, publish_reports_replace, stored_counts
 from daybook.plans.extracts import read_extract
 from daybook.schemas import PRODUCT, TABLES
@@ -72,9 +73,7 @@ def test_replacing_publication_keeps_one_copy_per_date(spark, sf001, scratch):
     for day in (DAY, DAY, "2022-09-21"):
         publish_reports_replace(spark, sf001, scratch, store, day)
     for name in REPORTS:
-        schema = store.read(spark, name).schema
-        per_day = {r.execution_date: r.n for r in store.read_dated(spark, name, schema)
-                   .groupBy("execution_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+        per_day = {r.run_date: r.n for r in store.read_dated(spark, name).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
         assert per_day[DAY] == per_day["2022-09-21"]
         if name == "total_profit_top10":
             assert per_day[DAY] == 10
@@ -134,3 +133,55 @@ def test_resume_after_a_failed_ingest_redoes_only_that_ingest(spark, sf001, scra
     assert log.where("count > 1").count() == 0
     assert log.select("attempt").distinct().count() == 1
     assert log.count() == len(TABLES) + len(REPORTS)
+
+
+def test_a_report_stored_before_a_crash_is_published_once(spark, sf001, scratch, monkeypatch):
+    store = TableReportStore(scratch)
+    run = DailyRun(spark, sf001, scratch, store, DAY)
+    record = run._record
+
+    def stop_after_publishing(attempt, step, rows):
+        if step in REPORTS:
+            raise RuntimeError("stopped between storing the report and recording it")
+        record(attempt, step, rows)
+
+    monkeypatch.setattr(run, "_record", stop_after_publishing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run.run()
+    assert store.read(spark, "total_profit_top10").count() == 10
+    finished = _counts(DailyRun(spark, sf001, scratch, store, DAY).run(resume=True))
+    for name in REPORTS:
+        assert store.read(spark, name).count() == finished[name]
+
+
+def test_appended_and_replaced_dates_share_one_table(spark, scratch):
+    store = TableReportStore(scratch)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "city string, n int")
+    store.append(rows, "made_up", "2022-09-21")
+    store.replace_date(rows, "made_up", "2022-09-22")
+    assert store.read(spark, "made_up").count() == 4
+    store.replace_date(rows.limit(1), "made_up", "2022-09-22")
+    store.append(rows, "made_up", "2022-09-21")
+    assert store.read(spark, "made_up").columns == ["city", "n"]
+    per_day = dict(store.read_dated(spark, "made_up").groupBy("run_date").count().collect())
+    assert per_day == {"2022-09-21": 4, "2022-09-22": 1}
+    assert store.read(spark, "missing", rows.schema).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (reports.sales_profit_diff_cities_job, "sales_profit_diff_cities"),
+        (reports.total_profit_top10_job, "total_profit_top10"),
+        (reports.total_profit_top10_ranked_job, "total_profit_top10"),
+        (reports.longest_time_span_job, "longest_time_span"),
+        (reports.longest_time_span_ranked_job, "longest_time_span"),
+    ],
+)
+def test_each_run_of_a_report_adds_a_copy_to_its_table(spark, sf001, scratch, job, table):
+    store = TableReportStore(scratch)
+    once = job(spark, sf001, store)
+    job(spark, sf001, store)
+    stored = store.read(spark, table)
+    assert stored.columns == once.columns
+    assert stored.count() == 2 * once.count() > 0

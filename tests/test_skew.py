@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
-from daybook.plans import current, quality, reports
+from daybook.plans import current, extracts, quality, reports
 from daybook.schemas import ADDRESS, CUSTOMER_ADDRESS, PRODUCT, SALES_ORDER
 
 LINES = 30_000
@@ -93,6 +93,7 @@ def test_hot_keys_with_sort_merge_joins(spark, skewed, no_broadcast, module, job
 def test_plans_use_sort_merge_without_broadcast(spark, skewed, no_broadcast):
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        reports.sales_lines_by_city_job(spark, skewed).explain()
+        tables = extracts.typed_sales, extracts.typed_product, extracts.typed_links, extracts.typed_address
+        reports.sales_lines_by_city(*(typed(spark, skewed) for typed in tables)).explain()
     plan = buffer.getvalue()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from daybook.plans import current, ingest, reports
 from daybook.plans.extracts import read_extract, typed_links, typed_address, typed_product
 from daybook.schemas import SALES_ORDER
+from daybook.sources.parquet import read_or_empty
 from daybook.streaming import sales as streams
 
 
@@ -40,14 +43,14 @@ def test_stream_product_totals(spark, odd, scratch):
     product = typed_product(spark, odd)
     _run(spark, odd, scratch, lambda landing: streams.start_product_profit_totals(
         spark, landing, product, f"{scratch}/table", f"{scratch}/cp", available_now=True))
-    assert_same_rows(streams.read_latest(spark, f"{scratch}/table"), duck(odd).execute(reports.PRODUCT_PROFIT_TOTALS_SQL).df())
+    assert_same_rows(streams.read_latest(spark, f"{scratch}/table", streams.PRODUCT_PROFIT_TOTALS), duck(odd).execute(reports.PRODUCT_PROFIT_TOTALS_SQL).df())
 
 
 def test_stream_city_month_totals(spark, odd, scratch):
     product, links, address = typed_product(spark, odd), typed_links(spark, odd), typed_address(spark, odd)
     _run(spark, odd, scratch, lambda landing: streams.start_city_month_totals(
         spark, landing, product, links, address, f"{scratch}/table", f"{scratch}/cp", available_now=True))
-    assert_same_rows(streams.read_latest(spark, f"{scratch}/table"), duck(odd).execute(reports.CITY_MONTH_TOTALS_SQL).df())
+    assert_same_rows(streams.read_latest(spark, f"{scratch}/table", streams.CITY_MONTH_TOTALS), duck(odd).execute(reports.CITY_MONTH_TOTALS_SQL).df())
 
 
 def test_stream_current_lines(spark, odd, scratch):
@@ -80,3 +83,29 @@ def test_one_file_per_batch_gives_the_same_results(spark, odd, scratch):
         max_files_per_trigger=1))
     assert_same_rows(streams.read_current_sales_lines(spark, f"{scratch}/lines/table"),
                      duck(odd).execute(current.CURRENT_SALES_LINES_SQL).df())
+
+
+@pytest.mark.parametrize("dropped", [["order_gty"], []])
+def test_a_file_of_another_width_is_refused(spark, odd, scratch, dropped):
+    """A made-up delivery: one column is missing, or one was added."""
+    raw = read_extract(spark, odd, SALES_ORDER).drop(*dropped)
+    raw = raw if dropped else raw.withColumn("added", F.lit("1"))
+    raw.coalesce(1).write.option("header", True).option("escape", "\\").csv(f"{scratch}/landing")
+    product = typed_product(spark, odd)
+    for start in (
+        lambda: streams.start_sales_ingest(spark, f"{scratch}/landing", f"{scratch}/rows", f"{scratch}/a", available_now=True),
+        lambda: streams.start_product_profit_totals(
+            spark, f"{scratch}/landing", product, f"{scratch}/totals", f"{scratch}/b", available_now=True),
+    ):
+        with pytest.raises(StreamingQueryException, match="doesn't have 28 values"):
+            start().awaitTermination()
+    assert read_or_empty(spark, f"{scratch}/rows", SALES_ORDER.schema).count() == 0
+
+
+def test_lines_without_a_product_give_empty_totals(spark, odd, scratch):
+    none = typed_product(spark, odd).limit(0)
+    _run(spark, odd, scratch, lambda landing: streams.start_product_profit_totals(
+        spark, landing, none, f"{scratch}/totals", f"{scratch}/a", available_now=True))
+    got = streams.read_latest(spark, f"{scratch}/totals", streams.PRODUCT_PROFIT_TOTALS)
+    assert got.columns == ["product_id", "lines", "total_profit"] and got.count() == 0
+    assert streams.read_top_spans(spark, f"{scratch}/never_stored").count() == 0

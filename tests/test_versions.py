@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
@@ -13,6 +15,7 @@ from daybook.operators.versions import current_sales_lines, newest_per_key
 from daybook.plans import current
 from daybook.plans.extracts import typed_product, typed_sales
 from daybook.schemas import PRODUCT
+from daybook.sources import keyed_table
 from daybook.sources.keyed_table import read_keyed, upsert_keyed, write_keyed
 
 
@@ -148,3 +151,28 @@ def test_current_lines_brute_force_on_random_versions(spark):
         if key not in best or rank > best[key][0]:
             best[key] = (rank, int(r["order_gty"]))
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_an_upsert_that_stops_half_way_loses_no_line(spark, scratch, monkeypatch):
+    """The job ends after some bucket folders are gone and before the new ones are in place."""
+    path = f"{scratch}/keyed"
+
+    def newest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    write_keyed(spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit(1).alias("v")), path, ["k"], width=100)
+    update = spark.createDataFrame([(5, 2), (950, 2), (1500, 2)], "k int, v int")
+    with monkeypatch.context() as patch:
+
+        def stop(spark, path, merge, merged):
+            shutil.rmtree(f"{path}/bucket=9")
+            raise RuntimeError("stopped")
+
+        patch.setattr(keyed_table, "_replace", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert_keyed(spark, path, update, ["k"], newest)
+    expected = {k: 1 for k in range(1000)} | {5: 2, 950: 2, 1500: 2}
+    assert dict(map(tuple, read_keyed(spark, path).collect())) == expected
+    upsert_keyed(spark, path, spark.createDataFrame([(7, 3)], "k int, v int"), ["k"], newest)
+    assert dict(map(tuple, read_keyed(spark, path).collect())) == expected | {7: 3}
+    assert read_keyed(spark, path).count() == 1001
