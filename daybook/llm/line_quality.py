@@ -211,6 +211,16 @@ def scored(docs: DataFrame, field: Field) -> DataFrame:
     return docs.mapInArrow(task, StructType([*docs.schema, StructField("score", DoubleType())]))
 
 
+def kept_good(docs: DataFrame, field: Field, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is good with a chance of at least ``least``, all columns as they are."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            yield part.filter(pa.array(field.score(lines_of(part.column("text"))) >= least))
+
+    return docs.mapInArrow(task, docs.schema)
+
+
 def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels of two of three folds."""
     labels = table(spark, folder, "labels").where(fold(F.col("doc_id"), 3) != 1)

@@ -30,12 +30,12 @@ class Mixture:
     """Target weights and budget.
 
     ``weights`` has, for each level of the tree from the top, the weight of each
-    name; names that it lacks weigh ``other``. ``share`` is the budget as a share of all
-    tokens of the corpus, and ``epochs`` how often a document may be used.
+    name. Siblings whose names it lacks share the weight ``other`` equally. ``share`` is the budget
+    as a share of all tokens of the corpus, and ``epochs`` how often a document may be used.
     """
 
     weights: Mapping[str, Mapping[str, float]]
-    other: float = 1.0
+    other: float = 0.05
     share: float = 0.8
     epochs: int = 2
     seed: int = 20220922
@@ -50,9 +50,13 @@ class Mixture:
         return F.coalesce(self.names.get(level, F.col(level)).cast("string"), F.lit(""))
 
     def weight(self, level: str) -> Column:
+        """The weight of a name; null if the mixture doesn't name it."""
         known = [x for name, weight in self.weights[level].items() for x in (F.lit(name), F.lit(float(weight)))]
-        found = F.create_map(*known)[F.col(level)] if known else F.lit(None)
-        return F.coalesce(found, F.lit(self.other))
+        return F.create_map(*known)[F.col(level)] if known else F.lit(None).cast("double")
+
+    def used(self) -> Column:
+        """Whether a leaf has a weight at every level."""
+        return F.least(F.lit(1.0), *(F.coalesce(self.weight(level), F.lit(self.other)) for level in self.levels)) > 0
 
 
 def _shared(nodes: DataFrame, parents: list[str], level: str, mixture: Mixture) -> DataFrame:
@@ -62,11 +66,13 @@ def _shared(nodes: DataFrame, parents: list[str], level: str, mixture: Mixture)
     all they can supply and the rest share what is left by weight. The right
     point is the one that gives the rest most.
     """
-    nodes = nodes.withColumn("weight", mixture.weight(level)).where("weight > 0")
+    siblings = Window.partitionBy(*parents)
+    unnamed = F.lit(mixture.other) / F.count(F.when(F.col("weight").isNull(), 1)).over(siblings)
+    nodes = nodes.withColumn("weight", mixture.weight(level)).withColumn("weight", F.coalesce("weight", unnamed))
     order = Window.partitionBy(*parents).orderBy(F.col("supply") / F.col("weight"), level)
     used = F.coalesce(F.sum("supply").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     sharing = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    rate = F.max("rate").over(Window.partitionBy(*parents))
+    rate = F.max("rate").over(siblings)
     return (
         nodes.withColumn("rate", (F.col("budget") - used) / sharing)
         .withColumn("rate", rate)
@@ -76,12 +82,14 @@ def _shared(nodes: DataFrame, parents: list[str], level: str, mixture: Mixture)
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``budget`` to leaves that have ``tokens``; leaves of weight zero are left out."""
+    """Add ``budget`` to leaves that have ``tokens``; those of weight zero at any level are left out."""
     levels = mixture.levels
-    leaves = leaves.withColumn("supply", F.col("tokens") * float(mixture.epochs))
+    supply = F.when(mixture.used(), F.col("tokens") * float(mixture.epochs))
+    leaves = leaves.withColumn("supply", supply)
     # The budget of the parents at each level, beginning with the root.
     parents = leaves.agg(F.least(F.sum("tokens") * mixture.share, F.sum("supply")).alias("budget"))
     parents = parents.withColumn("root", F.lit(0))
+    leaves = leaves.where("supply is not null")
     for depth, level in enumerate(levels):
         above = ["root", *levels[:depth]]
         nodes = leaves.withColumn("root", F.lit(0)).groupBy(*above, level).agg(F.sum("supply").alias("supply"))

@@ -42,6 +42,15 @@ _MARKS = re.compile(
     replies|respond|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])""",
     re.I | re.X,
 )
+# Beside marks, the other parts that an id may have. Ids such as "share-price" are made from the words of a title.
+_LAYOUT = re.compile(
+    r"""(?:area|bar|block|bottom|box|buttons?|container|content|form|header|inner|left|links|list|main|outer|page|post|primary|
+    right|secondary|section|site|top|wrap|wrapper|\d+|[^a-z])*""",
+    re.I | re.X,
+)
+_NOTICE = re.compile(r"(?:©|\(c\)|copyright\b)\W*(?:\(c\)\W*)?\d{4}\b|.*\ball rights reserved\b", re.I)
+NOTICE = 30
+"""Words of a copyright notice, at most; longer blocks only speak of one."""
 _REPLIES = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])", re.I)
 PARAGRAPH = 20
 """Words without a link that make a block a paragraph for sure."""
@@ -53,12 +62,16 @@ _PARTS = re.compile(
     |(?P<text>[^<]+|<)""",
     re.I | re.S | re.X,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_TITLES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass
 class Block:
-    """A run of text without block-level elements in it."""
+    """A run of text without block-level elements in it.
+
+    ``around`` marks what stands in elements around an article, and copyright notices.
+    """
 
     text: str
     words: int
@@ -83,6 +96,18 @@ class Element:
     words: int = 0
 
 
+def marks_of(name: str, attributes: str) -> str:
+    """The names that an element goes by, as far as they can tell what it holds.
+
+    The id of a title, or one made from its words, is there to be linked to and says nothing.
+    """
+    found = []
+    for kind, value in _NAMED.findall(attributes):
+        if kind.lower() != "id" or (name not in _TITLES and _LAYOUT.fullmatch(_MARKS.sub("", value))):
+            found.append(value)
+    return " ".join(found)
+
+
 def unmark_wrappers(special: list[Element], words: int, unmarked: int) -> None:
     """Take the mark off elements that hold the article or most of the page's text.
 
@@ -173,7 +198,7 @@ def blocks_of(page: str) -> list[Block]:
                     break
         elif name not in _EMPTY and name != "p":
             article = name in ("article", "main")
-            marks = " ".join(_NAMED.findall(part["attributes"]))
+            marks = marks_of(name, part["attributes"])
             # A header belongs to the page unless it opens the article.
             around = name in _AROUND or (name == "header" and not any(x.article for x in open_now))
             around = around or (name not in ("html", "head", "body", "article", "main") and bool(_MARKS.search(marks)))
@@ -185,7 +210,8 @@ def blocks_of(page: str) -> list[Block]:
     unmarked = sum(b.unlinked for b, inside in zip(found, places, strict=True) if not any(x.around for x in inside))
     unmark_wrappers(special, sum(b.unlinked for b in found), unmarked)
     for block, inside in zip(found, places, strict=True):
-        block.around = any(x.around for x in inside)
+        notice = block.words <= NOTICE and bool(_NOTICE.match(block.text))
+        block.around = notice or any(x.around for x in inside)
     return found
 
 

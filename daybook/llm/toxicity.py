@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ from daybook.llm.words import LOWER, chunks, mix, texts_of, words_of
 
 SAMPLE = 20_000
 """Labelled documents to learn from, at most."""
-TERMS = 20_000
-"""Telling word beginnings that are kept, at most."""
 SHORTEST, LONGEST = 4, 7
 LEAST = 0.9
 """Beginnings that are less likely to be toxic do not count."""
@@ -167,9 +166,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part
 
 
+@cache
 def _tail(n: int, k: int, p: float) -> float:
     """The chance of ``k`` or more successes in ``n`` trials."""
-    return sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k, n + 1))
+    if p >= 1:
+        return 1.0
+    ways = (math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(k, n + 1))
+    return sum(math.exp(w + i * math.log(p) + (n - i) * math.log1p(-p)) for i, w in enumerate(ways, k))
 
 
 def learn_terms(docs: DataFrame, labels: DataFrame, speller: Speller) -> Terms:
@@ -207,15 +210,14 @@ def learn_terms(docs: DataFrame, labels: DataFrame, speller: Speller) -> Terms:
     usual = total.toxic / (total.clean + total.toxic)
     counted = counted.where("term <> ''")
     frequent = counted.groupBy((F.col("clean") + F.col("toxic")).alias("n")).agg(F.count("*").alias("terms"))
-    alike = {r.n: r.terms for r in frequent.where("n < 60").collect()}
-    telling = counted.where("toxic >= 2 and toxic >= 0.8 * (clean + toxic)").orderBy(F.desc("toxic"), "term").limit(TERMS)
-    telling = telling.collect()
+    alike = {r.n: r.terms for r in frequent.collect()}
+    telling = counted.where("toxic >= 2 and toxic >= 0.8 * (clean + toxic)").collect()
     counted.unpersist()
     like = Counter(r.clean + r.toxic for r in telling)
     chances = {}
     for r in telling:
         n = r.clean + r.toxic
-        by_chance = alike.get(n, 0) * _tail(n, math.ceil(0.8 * n), usual) / like[n] if n < 60 else 0.0
+        by_chance = alike.get(n, 0) * _tail(n, math.ceil(0.8 * n), usual) / like[n]
         chance = (1 - by_chance) * r.toxic / (n + 0.1)
         if chance >= LEAST:
             chances[r.term] = chance

@@ -80,6 +80,22 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == pytest.approx({("a", "x"): 10, ("a", "y"): 40, ("b", "x"): 25, ("b", "y"): 25})
 
 
+def test_unnamed_languages_share_a_small_weight(spark):
+    leaves = spark.createDataFrame([("en", 1000), ("it", 1000), ("", 1000)], "lang string, tokens long")
+    mixture = mixing.Mixture({"lang": {"en": 0.55, "de": 0.15}}, share=1 / 3, epochs=1)
+    got = {r.lang: r.budget for r in mixing.leaf_budgets(leaves, mixture).collect()}
+    assert got == pytest.approx({"en": 1000 * 0.55 / 0.6, "it": 1000 * 0.025 / 0.6, "": 1000 * 0.025 / 0.6})
+
+
+def test_children_of_weight_zero_supply_nothing(spark):
+    """The sibling of their parent gets what they can't use, and the whole budget is given out."""
+    rows = [("a", "x", 10), ("a", "off", 1000), ("b", "x", 1000)]
+    leaves = spark.createDataFrame(rows, "domain string, lang string, tokens long")
+    mixture = mixing.Mixture({"domain": {"a": 1, "b": 1}, "lang": {"off": 0}}, share=0.5, epochs=1)
+    got = {(r.domain, r.lang): r.budget for r in mixing.leaf_budgets(leaves, mixture).collect()}
+    assert got == pytest.approx({("a", "x"): 10, ("b", "x"): 995})
+
+
 def test_mixing_handles_odd_rows(docs, empty):
     assert set(mixing.mixed(docs, mixing.corpus_mixture()).columns) == set(docs.columns)
     assert mixing.mixed(empty, mixing.corpus_mixture()).count() == 0
@@ -167,6 +183,30 @@ def test_marked_wrappers_keep_the_text_inside():
         assert page_text.main_text(f"<body>{page}</body>", tree).split("\n\n") == text, page
 
 
+def test_ids_made_from_titles_say_nothing():
+    tree, text = page_text.trained(), [line(n, 8 + 9 * n) for n in range(1, 6)]
+    page = f"""<article><h2 id="legal">{text[0]}</h2><p>{text[1]}</p><h2 id="comments-on-method">{text[2]}</h2>
+    <section id="share-price"><p>{text[3]}</p></section><div id="search-and-rescue"><p>{text[4]}</p></div>
+    <div id="comments"><p>{line(7, 12)}</p></div><div id="share-buttons"><p>{line(8, 5)}</p></div></article>"""
+    assert page_text.main_text(page, tree).split("\n\n") == text
+
+
+def test_copyright_notices_are_left_out():
+    tree, text = page_text.trained(), "Copyright law has changed since 2022 and " + line(1, 30)
+    for notice in ("Copyright 2022 A Paper. All rights reserved.", "&copy; 2022 A Paper", "Copyright (c) 2021, some author"):
+        page = f"<article><p>{text}</p><p>{notice}</p></article>"
+        assert page_text.main_text(page, tree) == text
+
+
+def test_words_and_links_decide_where_no_mark_does():
+    tree = page_text.trained()
+    text, menu = line(1, 40), line(2, 6)
+    linked = f'<p>{text}</p><p><a href="/">{menu}</a></p><p><a href="/">{menu}</a></p>'
+    plain = linked.replace('<a href="/">', "").replace("</a>", "")
+    assert page_text.main_text(linked, tree) == text
+    assert page_text.main_text(plain, tree).split("\n\n") == [text, menu, menu]
+
+
 def test_silent_elements_end_where_they_should():
     tree, text = page_text.trained(), line(1, 40)
     for page in (
@@ -209,3 +249,22 @@ def test_toxicity_on_held_out_documents(spark, sf01):
     scores = toxicity.score_toxicity_job(spark, sf01)
     known = spark.read.parquet(f"{sf01}/labels.parquet").join(scores.where("held_out"), "doc_id")
     assert known.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
+
+
+@pytest.mark.parametrize(("operator", "label"), [("quality", "quality"), ("toxicity", "toxic")])
+def test_scores_of_odd_texts(spark, docs, empty, operator, label):
+    """Null, empty and repeated texts, a clashing column, and tables without rows or labels."""
+    labels = spark.createDataFrame([(1, 1), (3, 0), (4, 1), (7, None)], f"doc_id long, {label} int")
+    for known in (labels, labels.limit(0)):
+        for rows in (docs, empty):
+            if operator == "quality":
+                scores = line_quality.scored(rows, line_quality.trained(rows, known))
+            else:
+                speller = toxicity.Speller(toxicity.slot_totals(rows.select("text"), 28**3, toxicity._trigrams))
+                scores = toxicity.scored(rows, speller, toxicity.learn_terms(rows, known, speller))
+            got = collections.defaultdict(set)
+            for r in scores.collect():
+                got[r.doc_id].add(r.score)
+            assert all(len(x) == 1 and 0 <= min(x) <= 1 for x in got.values())
+            assert len(got) == (9 if rows is docs else 0)
+            assert got[4] == got[5]
