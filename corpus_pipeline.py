@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.line_dedup import drop_repeated_lines
-from daybook.llm.line_quality import scored, trained
+from daybook.llm.line_quality import kept_good, trained
 from daybook.llm.mixing import corpus_mixture, mixed
 from daybook.llm.packing import pack
 from daybook.llm.simhash_dedup import keep_one_of_each
@@ -20,18 +20,20 @@ from daybook.llm.tables import stored, table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely bad than good."""
-    field = trained(docs, table(spark, sf_dir, "labels"))
-    return scored(docs, field).where("score >= 0.5").drop("score")
+    """Drop documents that are more likely bad than good.
+
+    Texts without a word fare like most documents that the labels cover.
+    """
+    return kept_good(docs, trained(docs, table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that repeat an earlier one."""
+    """Drop lines that repeat an earlier one; a text may become empty, but its row stays."""
     return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; all texts without a word are one group."""
     return keep_one_of_each(docs)
 
 
@@ -55,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over the table ``documents`` of a folder."""
+    """Run all stages over the table ``documents`` of a folder.
+
+    All columns that the documents have pass through the stages up to the mixing. Null texts stay null until they are
+    packed as empty ones. An empty table gives no pieces.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
