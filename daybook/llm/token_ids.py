@@ -2,75 +2,61 @@
 
 from __future__ import annotations
 
-import re
+import json
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-CACHED = 1_500_000
-"""Words whose ids a worker remembers (about 300 MB); then it starts to learn them anew."""
+# How a byte-level vocabulary splits texts before it joins bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SIGNS = ".,;:!?#$%&*|"
-"""Signs that may end a word and are then encoded apart from it."""
+LONGEST = 100_000
+"""Longer texts are encoded by the tokenizers library, which copes with runs of any length."""
+
+
+def _ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """The tokens of a byte-level vocabulary as bytes, with their ids; none if its ids don't follow the order of its merges."""
+    model, split = vocabulary["model"], vocabulary["pre_tokenizer"] or {}
+    usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    if model["type"] != "BPE" or not usual or vocabulary["normalizer"]:
+        return None
+    # Such files write printable bytes as themselves and the others, in order, as the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+    merged = np.array([model["vocab"].get("".join(pair), -1) for pair in pairs])
+    if len(merged) + 256 != len(model["vocab"]) or merged.min(initial=256) < 256 or (np.diff(merged) <= 0).any():
+        return None
+    return {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items()}
 
 
 class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers, by a byte-level BPE vocabulary.
+    """Token ids of texts as little-endian unsigned 32-bit numbers; special tokens in a text are ordinary text.
 
-    Such a vocabulary never joins what a single space parts, so a text's ids are
-    those of its words, each with the space before it. Texts in which a space stands
-    next to other white space are encoded whole.
+    The ids are those of the tokenizers library. The tiktoken library finds the same ones several times faster
+    for usual byte-level vocabularies.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        names = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
-        self.opens = np.array([name.startswith("Ġ") for name in names])
-        tokens = self.tokenizer.decode_batch([[i] for i in range(len(self.opens))])
-        joined = re.compile(rf"[^\W\d_][{re.escape(SIGNS)}]")
-        # With a vocabulary that joins letters and signs, words are encoded with their signs.
-        self.signs = "" if any(map(joined.search, tokens)) else SIGNS
-        self.words: dict[str, bytes | None] = {}
+        ranks = _ranks(json.loads(vocabulary))
+        self.fast = ranks and tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def _whole(self, text: str) -> bytes:
+    def _ids(self, text: str) -> bytes:
+        if self.fast and len(text) <= LONGEST:
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > CACHED:
-            self.words.clear()
-        else:
-            words = words.difference(self.words)
-        ends = {w: len(w.rstrip(self.signs)) for w in words}
-        ends = {w: k for w, k in ends.items() if 0 < k < len(w) and w[k - 1].isalpha() and not w[0].isspace()}
-        whole = words.difference(ends).union(w[:k] for w, k in ends.items()).difference(self.words)
-        plain = [w for w in whole if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(whole))
-        if plain:
-            ids = np.frombuffer(self._whole(" " + " ".join(plain)), "<u4")
-            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.words.update((w, data[a:b]) for w, (a, b) in zip(plain, pairwise(cuts), strict=True))
-        signs = {x: self._whole(x) for x in {w[k:] for w, k in ends.items()}}
-        self.words.update((w, self.words[w[:k]] + signs[w[k:]]) for w, k in ends.items())
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [text.split(" ") if text else [""] for text in texts]
-        self._learn({w for words in split for w in words[1:]})
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            known = [self.words[w] for w in words[1:]]
-            if None in known or words[0][-1:].isspace():
-                out.append(self._whole(text))
-            else:
-                out.append((self._whole(words[0]) if words[0] else b"") + b"".join(known))
-        return out
+        return [self._ids(text) if text else b"" for text in texts]
 
 
 @cache
 def encoder(vocabulary: str) -> Encoder:
-    """One encoder for all tasks of a worker, so that each profits from what the others learned."""
+    """One encoder for all tasks of a worker."""
     return Encoder(vocabulary)
