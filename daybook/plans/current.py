@@ -99,7 +99,7 @@ def sales_profit_diff_cities_current_job(spark: SparkSession, extract_dir: str)
 
 _TS = sql_timestamp("modified_date")
 
-_NEWEST_LINES = f"""
+NEWEST_LINES_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY sales_order_detail_id
             ORDER BY revision_number DESC NULLS LAST, {_TS} DESC NULLS LAST, rowguid DESC NULLS LAST) AS rn
@@ -115,7 +115,7 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
-CURRENT_SALES_LINES_SQL = f"WITH {TYPED_TABLES_SQL} {_NEWEST_LINES}"
+CURRENT_SALES_LINES_SQL = f"WITH {TYPED_TABLES_SQL} {NEWEST_LINES_SQL}"
 
 CURRENT_PRODUCTS_SQL = f"WITH {TYPED_TABLES_SQL} {_NEWEST_PRODUCTS}"
 
@@ -133,7 +133,7 @@ WINDOW w AS (PARTITION BY product_id ORDER BY since ASC NULLS FIRST, rowguid ASC
 
 SALES_PROFIT_DIFF_CITIES_CURRENT_SQL = f"""
 WITH {TYPED_TABLES_SQL},
-cur_sales AS ({_NEWEST_LINES}),
+cur_sales AS ({NEWEST_LINES_SQL}),
 cur_product AS ({_NEWEST_PRODUCTS}),
 links AS (SELECT DISTINCT customer_id, address_id FROM customer_address
           WHERE customer_id IS NOT NULL AND address_id IS NOT NULL),
