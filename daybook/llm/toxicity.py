@@ -125,7 +125,7 @@ def restored_words(text: str | None, speller: Speller, known: dict[str, str]) ->
 def _beginnings(words: set[str]) -> set[str]:
     """Beginnings of the words, and each whole word with a mark at its end."""
     found = {w[:k] for w in words if len(w) >= SHORTEST for k in range(SHORTEST, min(len(w), LONGEST) + 1)}
-    found.update(w + "." for w in words if len(w) < LONGEST)
+    found.update(w + "." for w in words)
     return found
 
 
