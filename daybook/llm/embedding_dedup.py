@@ -4,16 +4,19 @@ Each vector is turned by seeded random rotations and keeps only the signs of the
 result, its binary code, with one correction factor. Code and factor give an unbiased
 estimate of the inner product with any other turned vector, and a bound on its error.
 
-Slices of the codes serve as bucket keys. At a cosine of 0.93 two signs agree
-with a chance of 0.88, so 64 slices of 16 signs miss a pair in 1 of 7,000 cases, and
-closer pairs practically never. Within a bucket, pairs whose estimate plus bound
+Slices of the codes serve as bucket keys. There are so many of them that a pair right at the
+threshold is missed in at most 1 of 7,000 cases, and closer pairs practically never: 64 slices
+of 16 signs at a cosine of 0.93, where two signs agree with a chance of 0.88. Slices get
+longer with the number of vectors, so that buckets don't. Within a bucket, pairs whose estimate plus bound
 is below the threshold are dropped, and the exact cosine decides about the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +28,33 @@ from daybook.llm.tables import stored, table
 from daybook.llm.words import mix
 
 SIMILARITY = 0.93
-SLICES = 64
+MISSED = 1 / 7000
+"""Share of the pairs right at the threshold that may be missed."""
+BUCKET = 128
+"""Different vectors in a bucket for which longer slices don't pay yet."""
 CERTAINTY = 5.0
 """Width of the error bound in standard deviations of the estimate."""
 
 
+class Slices(NamedTuple):
+    """How codes are cut: the number of slices and the signs in each, 32 at most."""
+
+    number: int
+    signs: int
+
+    @staticmethod
+    def for_vectors(n: int, similarity: float) -> Slices:
+        """Slices for ``n`` different vectors, of which pairs with this cosine are to be found."""
+        signs = min(32, max(16, math.ceil(math.log2(max(1, n) / BUCKET))))
+        agree = 1 - math.acos(similarity) / math.pi
+        return Slices(max(1, math.ceil(math.log(MISSED) / math.log1p(-(agree**signs)))) if agree < 1 else 1, signs)
+
+
 @cache
-def rotations(size: int) -> np.ndarray:
-    """Random rotations of vectors of this size, one above the other, with a row for each sign."""
+def rotations(size: int, signs: int) -> np.ndarray:
+    """Random rotations of vectors of this size, one above the other, with at least a row for each sign."""
     rng = np.random.default_rng(size)
-    turns = [np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(-(-16 * SLICES // size))]
+    turns = [np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(-(-signs // size))]
     return np.vstack(turns)
 
 
@@ -47,38 +67,45 @@ def _units(column: pa.Array, size: int) -> np.ndarray:
 
 def _slice_keys(codes: np.ndarray, which: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Bucket keys of code slices: the slice's value and number, and the group."""
-    return mix(mix(group.view(np.uint64)) + codes.astype(np.uint64) + (which.astype(np.uint64) << np.uint64(16))).view(np.int64)
-
-
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch.column("size").to_numpy()
-        for size in np.unique(sizes).tolist():
-            part = batch.filter(pa.array(sizes == size))
-            turned = _units(part.column("vector"), size) @ rotations(size).T
-            codes = np.packbits(turned[:, : 16 * SLICES] > 0, axis=1).view(np.uint16)
-            group = part.column("group").to_numpy()
-            keys = _slice_keys(codes, np.arange(SLICES), group[:, None])
-            yield pa.record_batch(
-                {
-                    "item": part.column("item"),
-                    "code": pa.array([c.tobytes() for c in codes], pa.binary()),
-                    "factor": pa.array(np.abs(turned[:, :size]).sum(axis=1) / np.sqrt(size)),
-                    "buckets": pa.array(list(keys), pa.list_(pa.int64())),
-                }
-            )
-
-
-def _compare(similarity: float):
+    return mix(mix(group.view(np.uint64)) + codes.astype(np.uint64) + (which.astype(np.uint64) << np.uint64(32))).view(np.int64)
+
+
+def _encode(slices: Slices):
+    """A task that gives each vector its code, correction factor and bucket keys."""
+    signs = slices.number * slices.signs
+    places = 2.0 ** np.arange(slices.signs)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                turned = _units(part.column("vector"), size) @ rotations(size, signs).T
+                codes = ((turned[:, :signs] > 0).reshape(-1, *slices) @ places).astype(np.uint32)
+                group = part.column("group").to_numpy()
+                keys = _slice_keys(codes, np.arange(slices.number), group[:, None])
+                yield pa.record_batch(
+                    {
+                        "item": part.column("item"),
+                        "code": pa.array([c.tobytes() for c in codes], pa.binary()),
+                        "factor": pa.array(np.abs(turned[:, :size]).sum(axis=1) / np.sqrt(size)),
+                        "buckets": pa.array(list(keys), pa.list_(pa.int64())),
+                    }
+                )
+
+    return task
+
+
+def _compare(similarity: float, slices: Slices):
     """A task that counts the links of each vector in a run and names the least item it hangs together with."""
 
     def links(rows: pa.Table, size: int) -> pa.RecordBatch:
         units = _units(rows["vector"].combine_chunks(), size)
-        turned = units @ rotations(size)[:size].T
+        turned = units @ rotations(size, slices.number * slices.signs)[:size].T
         signs = np.where(turned > 0, 1.0, -1.0) / np.sqrt(size)
         factor = rows["factor"].to_numpy()
         bound = CERTAINTY * np.sqrt(np.maximum(0.0, 1 / factor**2 - 1) / max(1, size - 1))
-        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint16).reshape(-1, SLICES)
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint32).reshape(-1, slices.number)
         group, bucket = rows["group"].to_numpy(), rows["bucket"].to_numpy()
         copies, item = rows["copies"].to_numpy(), rows["item"].to_numpy()
         count, linked = np.zeros(len(item), np.int64), []
@@ -132,10 +159,11 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
     items = stored(items.withColumn("size", F.size("vector")), "vectors")
     encoded = items.select("item", "group", "vector", "size")
-    codes = stored(encoded.mapInArrow(_encode, "item long, code binary, factor double, buckets array<long>"), "codes")
+    slices = Slices.for_vectors(items.count(), similarity)
+    codes = stored(encoded.mapInArrow(_encode(slices), "item long, code binary, factor double, buckets array<long>"), "codes")
     postings = codes.select("item", F.explode("buckets").alias("bucket"))
     compared = items.drop("first").join(codes.drop("buckets"), "item")
-    links = stored(in_buckets(postings, compared, _compare(similarity), "u long, v long, n long"), "vector-links")
+    links = stored(in_buckets(postings, compared, _compare(similarity, slices), "u long, v long, n long"), "vector-links")
 
     counts = links.groupBy(F.col("u").alias("item")).agg(F.sum("n").alias("n"))
     roots = components(links.select("u", "v"))
