@@ -34,20 +34,20 @@ def _ranks(vocabulary: dict) -> dict[bytes, int] | None:
 
 
 class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers; special tokens in a text are ordinary text.
+    """Token ids of texts as little-endian unsigned 32-bit numbers.
 
-    The ids are those of the tokenizers library. The tiktoken library finds the same ones several times faster
-    for usual byte-level vocabularies.
+    The ids are those of the tokenizers library, which also finds special tokens that a text spells out. The
+    tiktoken library finds the same ids several times faster for other texts and usual byte-level vocabularies.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         ranks = _ranks(json.loads(vocabulary))
         self.fast = ranks and tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def _ids(self, text: str) -> bytes:
-        if self.fast and len(text) <= LONGEST:
+        if self.fast and len(text) <= LONGEST and not any(token in text for token in self.added):
             return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 

@@ -36,7 +36,6 @@ def test_pieces_go_where_squared_gap_counts_add_up_to_the_least():
 
 def test_documents_are_packed_whole(docs, empty):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     expected = []
     for row in docs.collect():
         ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0], "<u4")
