@@ -13,6 +13,7 @@ from daybook.operators.versions import (
     current_sales_lines,
     distinct_links,
     product_history,
+    sales_line_version,
 )
 from daybook.plans import extracts
 from daybook.plans.reports import sales_profit_diff_cities
@@ -29,7 +30,7 @@ CURRENT_PRODUCTS = "current_products"
 def store_current_sales_lines(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
     """Store the current version of each line as a table keyed by line id; returns the stored rows."""
     path = table_path(root, CURRENT_SALES_LINES)
-    write_keyed(current_sales_lines(sales), path, SALES_ORDER.key)
+    write_keyed(sales, path, SALES_ORDER.key, newest=current_sales_lines)
     return read_keyed(spark, path, SALES_ORDER.schema)
 
 
@@ -46,13 +47,13 @@ def merge_sales_lines(spark: SparkSession, increment: DataFrame, root: str) -> D
     changes nothing.
     """
     path = table_path(root, CURRENT_SALES_LINES)
-    upsert_keyed(spark, path, increment, SALES_ORDER.key, current_sales_lines)
+    upsert_keyed(spark, path, increment, SALES_ORDER.key, current_sales_lines, version=sales_line_version())
     return read_keyed(spark, path, SALES_ORDER.schema)
 
 
 def store_current_products(spark: SparkSession, product: DataFrame, root: str) -> DataFrame:
     path = table_path(root, CURRENT_PRODUCTS)
-    write_keyed(current_products(product), path, PRODUCT.key)
+    write_keyed(product, path, PRODUCT.key, newest=current_products)
     return read_keyed(spark, path, PRODUCT.schema)
 
 

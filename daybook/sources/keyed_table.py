@@ -7,8 +7,8 @@ newest buckets and a revision lands in the bucket of its key: an increment
 touches few buckets, and buckets stay bounded in size as the table grows.
 
 An upsert reads only the bucket folders its increment hits (partition
-pruning on the bucket numbers), keeps the newest version per key from old and
-new rows, stores the result in the shared folder and then replaces just those
+pruning on the bucket numbers), leaves out what the table already has where it
+can compare versions, keeps the newest version per key from old and new rows, stores the result in the shared folder and then replaces just those
 bucket folders. Before it replaces anything, it notes the stored result in the
 table's log. If the job stops while folders are being replaced, readers take these
 buckets from the noted result, and the next upsert finishes the replacement first. So
@@ -22,11 +22,11 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.parquet import exists, read_or_empty
+from daybook.sources.parquet import exists, overwrite_table, read_or_empty
 from daybook.sources.warehouse import new_folder
 
 BUCKET = "bucket"
@@ -34,6 +34,9 @@ BUCKET = "bucket"
 DEFAULT_WIDTH = 1_000_000
 """Keys per bucket: with dense integer ids, about a million rows per bucket folder."""
 
+CROWDED = 1_000_000
+"""A key with more rows than this is reduced in every task before its rows meet in one."""
+
 
 def _single_key(key: Sequence[str]) -> str:
     if len(key) != 1:
@@ -58,17 +61,50 @@ def _log_path(path: str) -> str:
 _LOG = "at long, merge string, merged string"
 
 
-def _write_buckets(df: DataFrame, path: str, key: Sequence[str]) -> None:
+def _spread(df: DataFrame, key: Sequence[str], width: int) -> tuple[list[int], list[int]]:
+    """The bucket numbers in ``df``, and its crowded keys: at most one per ``CROWDED`` rows."""
+    k = _single_key(key)
+    per_key = _bucketed(df.select(k).dropna(), key, width).groupBy(BUCKET, k).count()
+    crowded = F.collect_list(F.when(F.col("count") > CROWDED, F.col(k))).alias("crowded")
+    found = per_key.groupBy(BUCKET).agg(crowded).collect()
+    return [r[BUCKET] for r in found], [c for r in found for c in r["crowded"]]
+
+
+def _newest_in_ranges(
+    df: DataFrame, key: Sequence[str], newest: Callable[[DataFrame], DataFrame], crowded: Sequence[int]
+) -> DataFrame:
+    """``newest`` of ``df``, computed in the key ranges in which it is stored, so each row is shuffled once."""
+    k = F.col(_single_key(key))
+    if crowded:
+        many = F.coalesce(k.isin(*crowded), F.lit(False))
+        df = newest(df.where(many)).unionByName(df.where(~many))
+    return newest(df.repartitionByRange(k))
+
+
+def _write_buckets(ranges: DataFrame, path: str, key: Sequence[str], width: int) -> None:
     # Range-partitioned on the key: tasks write contiguous, sorted key ranges,
     # so a bucket is written by as many tasks as its size needs and every
     # file covers a narrow key range (tight min/max statistics for lookups).
-    k = _single_key(key)
-    df.repartitionByRange(F.col(k)).sortWithinPartitions(k).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    rows = _bucketed(ranges, key, width).sortWithinPartitions(BUCKET, _single_key(key))
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET).parquet(path)
 
 
-def write_keyed(df: DataFrame, path: str, key: Sequence[str], width: int = DEFAULT_WIDTH) -> None:
-    """Store ``df`` (one row per key) as a keyed table, replacing any table at ``path``."""
-    _write_buckets(_bucketed(df, key, width), path, key)
+def write_keyed(
+    df: DataFrame,
+    path: str,
+    key: Sequence[str],
+    width: int = DEFAULT_WIDTH,
+    newest: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Store ``df`` as a keyed table, replacing any table at ``path``.
+
+    ``df`` has one row per key, or ``newest`` reduces it to that.
+    """
+    if newest:
+        ranges = _newest_in_ranges(df, key, newest, _spread(df, key, width)[1])
+    else:
+        ranges = df.repartitionByRange(F.col(_single_key(key)))
+    _write_buckets(ranges, path, key, width)
     df.sparkSession.createDataFrame([(width,)], "width long").write.mode("overwrite").json(_meta_path(path))
 
 
@@ -97,7 +133,7 @@ def _buckets(df: DataFrame) -> list[int]:
 def _replace(spark: SparkSession, path: str, merge: str, merged: str) -> None:
     """Replace buckets of the table by those stored at ``merged``; doing so again changes nothing."""
     writer = spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(path)
+    writer.option("compression", "zstd").partitionBy(BUCKET).parquet(path)
     _log(spark, path, merge, None)
 
 
@@ -119,6 +155,14 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None)
     return df
 
 
+def _newer(fresh: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[Column]) -> DataFrame:
+    """The rows of ``fresh`` that are new or newer than the stored row of their key."""
+    rank = F.struct(*[v.alias(f"v{i}") for i, v in enumerate(version)])
+    known = stored.select(*key, rank.alias("_known"))
+    both = fresh.withColumn("_version", rank).join(known, [*key], "left")
+    return both.where("_known is null or _version > _known").select(*fresh.columns)
+
+
 def upsert_keyed(
     spark: SparkSession,
     path: str,
@@ -126,15 +170,20 @@ def upsert_keyed(
     key: Sequence[str],
     newest: Callable[[DataFrame], DataFrame],
     width: int = DEFAULT_WIDTH,
+    version: Sequence[Column] = (),
 ) -> None:
     """Merge ``increment`` into the keyed table at ``path``: newer versions replace, new keys insert.
 
     ``newest`` reduces a frame to one row per key. Keys absent from the
     increment stay as they are. The first upsert creates the table with
     ``width`` keys per bucket; later upserts keep the table's own width.
+
+    With ``version``, the values by which ``newest`` orders the rows of a key, rows that the
+    table already has, or has newer, are found from these values alone, and
+    buckets in which nothing changes are not rewritten.
     """
     if not exists(spark, _meta_path(path), "json"):
-        write_keyed(newest(increment), path, key, width)
+        write_keyed(increment, path, key, width, newest)
         return
     unfinished = _unfinished(spark, path)
     if unfinished:
@@ -142,13 +191,19 @@ def upsert_keyed(
     width = bucket_width(spark, path)
     # Only the key column is read to find the buckets. Filtering on them prunes the
     # stored table to those folders before any file is read.
-    touched = _buckets(_bucketed(increment.select(*key).dropna(), key, width))
+    touched, crowded = _spread(increment, key, width)
+    table = spark.read.parquet(path)
+    if version and touched:
+        changes = new_folder(spark, "changes")
+        overwrite_table(_newer(newest(increment), table.where(F.col(BUCKET).isin(touched)), key, version), changes)
+        increment = spark.read.parquet(changes)
+        touched, crowded = _spread(increment, key, width)
     if not touched:
         return
-    old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    old = table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = new_folder(spark, "merge")
     both = old.unionByName(increment.select(*old.columns))
-    _write_buckets(_bucketed(newest(both), key, width), merged, key)
+    _write_buckets(_newest_in_ranges(both, key, newest, crowded), merged, key, width)
     merge = uuid.uuid4().hex
     _log(spark, path, merge, merged)
     _replace(spark, path, merge, merged)

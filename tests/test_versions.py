@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from daybook.functions.parsing import read_timestamp
+from daybook.operators.relational import cast_to_schema
 from daybook.operators.versions import current_sales_lines, newest_per_key
 from daybook.plans import current
 from daybook.plans.extracts import typed_product, typed_sales
-from daybook.schemas import PRODUCT
+from daybook.schemas import PRODUCT, SALES_ORDER
 from daybook.sources import keyed_table
 from daybook.sources.keyed_table import read_keyed, upsert_keyed, write_keyed
 
@@ -106,9 +107,6 @@ def test_keyed_table_keeps_schema(spark, odd, scratch):
 def test_current_lines_brute_force_on_random_versions(spark):
     import random
 
-    from daybook.operators.relational import cast_to_schema
-    from daybook.schemas import SALES_ORDER
-
     # Made-up line versions: few ids, repeated rows, NULL and unreadable change times.
     rng = random.Random(3)
     stamps = [None, "NULL", "6/1/2021", "2021-06-01", "2021-06-01 10:00:00.000", "2021-06-01 10:00:00.500", "2022-01-01"]
@@ -176,3 +174,49 @@ def test_an_upsert_that_stops_half_way_loses_no_line(spark, scratch, monkeypatch
     upsert_keyed(spark, path, spark.createDataFrame([(7, 3)], "k int, v int"), ["k"], newest)
     assert dict(map(tuple, read_keyed(spark, path).collect())) == expected | {7: 3}
     assert read_keyed(spark, path).count() == 1001
+
+
+def _files(path):
+    return {f for d, _, names in os.walk(path) if "bucket=" in d for f in names if f.endswith(".parquet")}
+
+
+def test_merging_the_same_lines_again_rewrites_no_bucket(spark, scratch):
+    text = [(str(i), "2", f"2022-01-0{i % 9 + 1}", f"guid-{i}") for i in range(1, 40)]
+    columns = ["sales_order_detail_id", "revision_number", "modified_date", "rowguid"]
+
+    def lines(rows):
+        filled = [tuple(dict(zip(columns, r)).get(n) for n in SALES_ORDER.names) for r in rows]
+        return cast_to_schema(spark.createDataFrame(filled, SALES_ORDER.text_schema), SALES_ORDER.schema)
+
+    current.store_current_sales_lines(spark, lines(text), scratch)
+    later = [("5", "3", "2021-01-01", "guid-5"), ("6", "1", "2023-01-01", "guid-6"), ("50", "1", None, None), text[7]]
+    merged = current.merge_sales_lines(spark, lines(later), scratch)
+    expected = {int(r[0]): int(r[1]) for r in text} | {5: 3, 50: 1}
+    assert {r.sales_order_detail_id: r.revision_number for r in merged.collect()} == expected
+    before = _files(scratch)
+    again = current.merge_sales_lines(spark, lines(later), scratch)
+    assert _files(scratch) == before
+    assert {r.sales_order_detail_id: r.revision_number for r in again.collect()} == expected
+
+
+def test_storing_newest_rows_shuffles_each_row_once(spark):
+    rows = spark.range(100).selectExpr("cast(id % 10 as int) as k", "id as v")
+    ranges = keyed_table._newest_in_ranges(rows, ["k"], lambda df: newest_per_key(df, ["k"], [F.col("v")]), [])
+    plan = ranges._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert {r.k: r.v for r in ranges.collect()} == {k: 90 + k for k in range(10)}
+
+
+def test_keys_with_very_many_versions_are_reduced_first(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CROWDED", 50)
+    rows = spark.range(1000).selectExpr("cast(if(id % 2 = 0, 7, id) as int) as k", "id as v")
+
+    def newest(df):
+        return newest_per_key(df, ["k"], [F.col("v")])
+
+    assert keyed_table._spread(rows, ["k"], 100)[1] == [7]
+    write_keyed(rows, f"{scratch}/keyed", ["k"], width=100, newest=newest)
+    expected = {k: k for k in range(1, 1000, 2)} | {7: 998}
+    assert dict(map(tuple, read_keyed(spark, f"{scratch}/keyed").collect())) == expected
+    upsert_keyed(spark, f"{scratch}/keyed", rows.withColumn("v", F.col("v") + 1), ["k"], newest)
+    assert dict(map(tuple, read_keyed(spark, f"{scratch}/keyed").collect())) == {k: v + 1 for k, v in expected.items()}
