@@ -20,7 +20,7 @@ from daybook.plans.reports import sales_profit_diff_cities
 from daybook.plans.typed_sql import TYPED_TABLES_SQL, sql_money_sum, sql_month, sql_timestamp
 from daybook.schemas import PRODUCT, SALES_ORDER
 from daybook.sources.parquet import overwrite_table
-from daybook.sources.keyed_table import read_keyed, upsert_keyed, write_keyed
+from daybook.sources.keyed_table import read_keyed, upsert_compared, upsert_keyed, write_keyed
 from daybook.sources.warehouse import new_folder, table_path
 
 CURRENT_SALES_LINES = "current_sales_lines"
@@ -51,6 +51,14 @@ def merge_sales_lines(spark: SparkSession, increment: DataFrame, root: str) -> D
     return read_keyed(spark, path, SALES_ORDER.schema)
 
 
+def merge_compared_sales_lines(spark: SparkSession, increment: DataFrame, root: str, *compared: str) -> DataFrame:
+    """:func:`merge_sales_lines`, returning the columns ``compared`` of all lines and what the merge changed in them."""
+    path = table_path(root, CURRENT_SALES_LINES)
+    return upsert_compared(
+        spark, path, increment, SALES_ORDER.key, current_sales_lines, sales_line_version(), compared
+    )
+
+
 def store_current_products(spark: SparkSession, product: DataFrame, root: str) -> DataFrame:
     path = table_path(root, CURRENT_PRODUCTS)
     write_keyed(product, path, PRODUCT.key, newest=current_products)

@@ -11,47 +11,27 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import line_profit, month_bucket, rounded
 from daybook.operators.dimensions import customer_cities
-from daybook.operators.versions import (
-    current_addresses,
-    current_products,
-    current_sales_lines,
-    distinct_links,
-    sales_line_version,
-)
+from daybook.operators.versions import current_addresses, current_products, distinct_links
 from daybook.plans import extracts
-from daybook.plans.current import merge_sales_lines, store_current_sales_lines, stored_sales_lines
-from daybook.sources.parquet import overwrite_table
-from daybook.sources.warehouse import new_folder, table_path
+from daybook.plans.current import merge_compared_sales_lines, store_current_sales_lines
+from daybook.sources.keyed_table import CHANGED, REPLACED
+from daybook.sources.warehouse import new_folder
 
-_ID = "sales_order_detail_id"
 _MEASURED = ("customer_id", "product_id", "order_date", "total_due", "unit_price", "order_gty")
 
 
-def line_changes(current: DataFrame, increment: DataFrame) -> DataFrame:
-    """The lines that merging ``increment`` inserts or replaces, with their stored version in ``old``.
-
-    ``old`` is NULL for a new line. Rows that are no newer than the stored line change nothing.
-    """
-    version = F.struct(*[c.alias(f"v{i}") for i, c in enumerate(sales_line_version())]).alias("version")
-    stored = current.select(_ID, version, F.struct(*_MEASURED).alias("old"))
-    fresh = current_sales_lines(increment, _ID, "revision_number", "modified_date", "rowguid")
-    both = fresh.select(_ID, version.alias("newer")).join(stored, _ID, "left")
-    return both.where("version is null or newer > version").select(_ID, "old")
-
-
 def restated_city_months(
-    merged: DataFrame, changes: DataFrame, product: DataFrame, links: DataFrame, address: DataFrame
+    merged: DataFrame, product: DataFrame, links: DataFrame, address: DataFrame
 ) -> DataFrame:
     """City and month totals before and after a merge, where it inserted or replaced a line.
 
-    ``merged`` holds the current lines after the merge, ``changes`` what
-    :func:`line_changes` found before it. All lines of a city and month count,
+    ``merged`` holds the current lines after the merge and what it changed, as
+    :func:`merge_compared_sales_lines` returns them. All lines of a city and month count,
     changed or not, each once per address of its customer.
     """
-    flags = changes.select(_ID, F.lit(True).alias("changed"))
-    after = merged.select(_ID, *_MEASURED).join(flags, _ID, "left")
-    after = after.select(*_MEASURED, F.col("changed").isNull().alias("was"), F.lit(True).alias("now"))
-    replaced = changes.where("old is not null").select("old.*", F.lit(True).alias("was"), F.lit(False).alias("now"))
+    after = merged.select(*_MEASURED, (~F.col(CHANGED)).alias("was"), F.lit(True).alias("now"))
+    replaced = merged.where(F.col(REPLACED).isNotNull())
+    replaced = replaced.select(f"{REPLACED}.*", F.lit(True).alias("was"), F.lit(False).alias("now"))
     lines = after.union(replaced).join(current_products(product, "product_id", "standard_cost"), "product_id")
     lines = lines.withColumns({"order_date_month": month_bucket("order_date"), "profits": line_profit()})
 
@@ -81,14 +61,9 @@ def merge_and_compare(
     links: DataFrame,
     address: DataFrame,
 ) -> DataFrame:
-    """Merge typed sales rows into the current lines stored under ``root``; returns what that restates.
-
-    The changes are stored before the merge replaces the old versions.
-    """
-    path = table_path(new_folder(spark, "restatement"), "line_changes")
-    overwrite_table(line_changes(stored_sales_lines(spark, root), increment), path)
-    merged = merge_sales_lines(spark, increment, root)
-    return restated_city_months(merged, spark.read.parquet(path), product, links, address)
+    """Merge typed sales rows into the current lines stored under ``root``; returns what that restates."""
+    merged = merge_compared_sales_lines(spark, increment, root, *_MEASURED)
+    return restated_city_months(merged, product, links, address)
 
 
 def restated_city_months_job(spark: SparkSession, extract_dir: str) -> DataFrame:

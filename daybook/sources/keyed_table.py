@@ -37,6 +37,12 @@ DEFAULT_WIDTH = 1_000_000
 CROWDED = 1_000_000
 """A key with more rows than this is reduced in every task before its rows meet in one."""
 
+CHANGED = "_changed"
+REPLACED = "_replaced"
+"""Beside the rows of a compared merge: whether it inserted or replaced the row, and values of the row that it replaced."""
+
+_STORED = "_stored"
+
 
 def _single_key(key: Sequence[str]) -> str:
     if len(key) != 1:
@@ -74,11 +80,17 @@ def _newest_in_ranges(
     df: DataFrame, key: Sequence[str], newest: Callable[[DataFrame], DataFrame], crowded: Sequence[int]
 ) -> DataFrame:
     """``newest`` of ``df``, computed in the key ranges in which it is stored, so each row is shuffled once."""
-    k = F.col(_single_key(key))
-    if crowded:
-        many = F.coalesce(k.isin(*crowded), F.lit(False))
-        df = newest(df.where(many)).unionByName(df.where(~many))
-    return newest(df.repartitionByRange(k))
+    return newest(_reduced(df, key, newest, crowded).repartitionByRange(F.col(_single_key(key))))
+
+
+def _reduced(
+    df: DataFrame, key: Sequence[str], newest: Callable[[DataFrame], DataFrame], crowded: Sequence[int]
+) -> DataFrame:
+    """``df`` with only the newest row of each crowded key."""
+    if not crowded:
+        return df
+    many = F.coalesce(F.col(_single_key(key)).isin(*crowded), F.lit(False))
+    return newest(df.where(many)).unionByName(df.where(~many))
 
 
 def _write_buckets(ranges: DataFrame, path: str, key: Sequence[str], width: int) -> None:
@@ -130,9 +142,17 @@ def _buckets(df: DataFrame) -> list[int]:
     return [r[0] for r in df.select(BUCKET).distinct().collect()]
 
 
+def _merged_buckets(spark: SparkSession, merged: str) -> DataFrame:
+    """The rows stored at ``merged``; of a compared merge, those of buckets in which a row changes."""
+    rows = spark.read.parquet(merged)
+    if CHANGED in rows.columns:
+        rows = rows.where(F.col(BUCKET).isin(_buckets(rows.where(CHANGED)))).drop(CHANGED, REPLACED)
+    return rows
+
+
 def _replace(spark: SparkSession, path: str, merge: str, merged: str) -> None:
     """Replace buckets of the table by those stored at ``merged``; doing so again changes nothing."""
-    writer = spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _merged_buckets(spark, merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.option("compression", "zstd").partitionBy(BUCKET).parquet(path)
     _log(spark, path, merge, None)
 
@@ -142,7 +162,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     unfinished = _unfinished(spark, path)
     if unfinished:
-        merged = spark.read.parquet(unfinished[1])
+        merged = _merged_buckets(spark, unfinished[1])
         table = table.where(~F.col(BUCKET).isin(_buckets(merged))).unionByName(merged)
     return table
 
@@ -163,6 +183,13 @@ def _newer(fresh: DataFrame, stored: DataFrame, key: Sequence[str], version: Seq
     return both.where("_known is null or _version > _known").select(*fresh.columns)
 
 
+def _finish(spark: SparkSession, path: str) -> None:
+    """Finish a merge that stopped while it replaced buckets."""
+    unfinished = _unfinished(spark, path)
+    if unfinished:
+        _replace(spark, path, *unfinished)
+
+
 def upsert_keyed(
     spark: SparkSession,
     path: str,
@@ -185,9 +212,7 @@ def upsert_keyed(
     if not exists(spark, _meta_path(path), "json"):
         write_keyed(increment, path, key, width, newest)
         return
-    unfinished = _unfinished(spark, path)
-    if unfinished:
-        _replace(spark, path, *unfinished)
+    _finish(spark, path)
     width = bucket_width(spark, path)
     # Only the key column is read to find the buckets. Filtering on them prunes the
     # stored table to those folders before any file is read.
@@ -204,6 +229,58 @@ def upsert_keyed(
     merged = new_folder(spark, "merge")
     both = old.unionByName(increment.select(*old.columns))
     _write_buckets(_newest_in_ranges(both, key, newest, crowded), merged, key, width)
+    _take_over(spark, path, merged)
+
+
+def _take_over(spark: SparkSession, path: str, merged: str) -> None:
+    """Note the merge in the table's log, then replace the buckets that it changes."""
     merge = uuid.uuid4().hex
     _log(spark, path, merge, merged)
     _replace(spark, path, merge, merged)
+
+
+def _newest_and_replaced(
+    both: DataFrame, key: Sequence[str], version: Sequence[Column], compared: Sequence[str]
+) -> DataFrame:
+    """The newest row per key, the stored one if versions are equal, with ``CHANGED`` and ``REPLACED``."""
+    rank = F.struct(*[v.alias(f"v{i}") for i, v in enumerate(version)])
+    row = F.struct(*[c for c in both.columns if c != _STORED])
+    per_key = both.dropna(subset=[*key]).groupBy(*key).agg(
+        F.max(F.struct(rank.alias("rank"), _STORED, row.alias("row"))).alias("newest"),
+        F.max(F.when(F.col(_STORED), F.struct(*compared))).alias("before"),
+    )
+    changed = ~F.col(f"newest.{_STORED}")
+    return per_key.select("newest.row.*", changed.alias(CHANGED), F.when(changed, F.col("before")).alias(REPLACED))
+
+
+def upsert_compared(
+    spark: SparkSession,
+    path: str,
+    increment: DataFrame,
+    key: Sequence[str],
+    newest: Callable[[DataFrame], DataFrame],
+    version: Sequence[Column],
+    compared: Sequence[str],
+) -> DataFrame:
+    """Merge ``increment`` into an existing keyed table, and tell for every row what that changed.
+
+    Returns the columns ``compared`` of all rows after the merge, with ``CHANGED`` and, in
+    ``REPLACED``, the same columns of the row that was replaced, if any. The merge itself finds the
+    changes, so stored rows are shuffled once for both.
+    """
+    _finish(spark, path)
+    width = bucket_width(spark, path)
+    touched, crowded = _spread(increment, key, width)
+    table = spark.read.parquet(path)
+    unchanged = F.lit(False).alias(CHANGED), F.when(F.lit(False), F.struct(*compared)).alias(REPLACED)
+    kept = table.where(~F.col(BUCKET).isin(touched)).select(*compared, *unchanged)
+    if not touched:
+        return kept
+    old = table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    fresh = _reduced(increment, key, newest, crowded).select(*old.columns)
+    both = old.withColumn(_STORED, F.lit(True)).unionByName(fresh.withColumn(_STORED, F.lit(False)))
+    ranges = _newest_and_replaced(both.repartitionByRange(F.col(_single_key(key))), key, version, compared)
+    merged = new_folder(spark, "merge")
+    _write_buckets(ranges, merged, key, width)
+    _take_over(spark, path, merged)
+    return spark.read.parquet(merged).select(*compared, CHANGED, REPLACED).unionByName(kept)
