@@ -37,6 +37,9 @@ DEFAULT_WIDTH = 1_000_000
 CROWDED = 1_000_000
 """A key with more rows than this is reduced in every task before its rows meet in one."""
 
+ROWS_PER_TASK = 250_000
+"""Rows that one task merges and stores, about, so that a larger table gives more tasks and not larger ones."""
+
 CHANGED = "_changed"
 REPLACED = "_replaced"
 """Beside the rows of a compared merge: whether it inserted or replaced the row, and values of the row that it replaced."""
@@ -67,20 +70,29 @@ def _log_path(path: str) -> str:
 _LOG = "at long, merge string, merged string"
 
 
-def _spread(df: DataFrame, key: Sequence[str], width: int) -> tuple[list[int], list[int]]:
-    """The bucket numbers in ``df``, and its crowded keys: at most one per ``CROWDED`` rows."""
+def _spread(df: DataFrame, key: Sequence[str], width: int) -> tuple[list[int], list[int], int]:
+    """The bucket numbers in ``df``, its crowded keys, at most one per ``CROWDED`` rows, and its number of rows with a key."""
     k = _single_key(key)
     per_key = _bucketed(df.select(k).dropna(), key, width).groupBy(BUCKET, k).count()
     crowded = F.collect_list(F.when(F.col("count") > CROWDED, F.col(k))).alias("crowded")
-    found = per_key.groupBy(BUCKET).agg(crowded).collect()
-    return [r[BUCKET] for r in found], [c for r in found for c in r["crowded"]]
+    found = per_key.groupBy(BUCKET).agg(crowded, F.sum("count").alias("rows")).collect()
+    return [r[BUCKET] for r in found], [c for r in found for c in r["crowded"]], sum(r["rows"] for r in found)
+
+
+def _in_ranges(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """``df``, which has ``rows`` rows, split by key ranges into tasks of about ``ROWS_PER_TASK`` rows or fewer."""
+    k = F.col(_single_key(key))
+    needed = -(-rows // ROWS_PER_TASK)
+    if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartitionByRange(needed, k)
+    return df.repartitionByRange(k)
 
 
 def _newest_in_ranges(
-    df: DataFrame, key: Sequence[str], newest: Callable[[DataFrame], DataFrame], crowded: Sequence[int]
+    df: DataFrame, key: Sequence[str], newest: Callable[[DataFrame], DataFrame], crowded: Sequence[int], rows: int = 0
 ) -> DataFrame:
     """``newest`` of ``df``, computed in the key ranges in which it is stored, so each row is shuffled once."""
-    return newest(_reduced(df, key, newest, crowded).repartitionByRange(F.col(_single_key(key))))
+    return newest(_in_ranges(_reduced(df, key, newest, crowded), key, rows))
 
 
 def _reduced(
@@ -112,10 +124,8 @@ def write_keyed(
 
     ``df`` has one row per key, or ``newest`` reduces it to that.
     """
-    if newest:
-        ranges = _newest_in_ranges(df, key, newest, _spread(df, key, width)[1])
-    else:
-        ranges = df.repartitionByRange(F.col(_single_key(key)))
+    _, crowded, rows = _spread(df, key, width)
+    ranges = _newest_in_ranges(df, key, newest, crowded, rows) if newest else _in_ranges(df, key, rows)
     _write_buckets(ranges, path, key, width)
     df.sparkSession.createDataFrame([(width,)], "width long").write.mode("overwrite").json(_meta_path(path))
 
@@ -216,19 +226,19 @@ def upsert_keyed(
     width = bucket_width(spark, path)
     # Only the key column is read to find the buckets. Filtering on them prunes the
     # stored table to those folders before any file is read.
-    touched, crowded = _spread(increment, key, width)
+    touched, crowded, rows = _spread(increment, key, width)
     table = spark.read.parquet(path)
     if version and touched:
         changes = new_folder(spark, "changes")
         overwrite_table(_newer(newest(increment), table.where(F.col(BUCKET).isin(touched)), key, version), changes)
         increment = spark.read.parquet(changes)
-        touched, crowded = _spread(increment, key, width)
+        touched, crowded, rows = _spread(increment, key, width)
     if not touched:
         return
     old = table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = new_folder(spark, "merge")
     both = old.unionByName(increment.select(*old.columns))
-    _write_buckets(_newest_in_ranges(both, key, newest, crowded), merged, key, width)
+    _write_buckets(_newest_in_ranges(both, key, newest, crowded, old.count() + rows), merged, key, width)
     _take_over(spark, path, merged)
 
 
@@ -270,7 +280,7 @@ def upsert_compared(
     """
     _finish(spark, path)
     width = bucket_width(spark, path)
-    touched, crowded = _spread(increment, key, width)
+    touched, crowded, rows = _spread(increment, key, width)
     table = spark.read.parquet(path)
     unchanged = F.lit(False).alias(CHANGED), F.when(F.lit(False), F.struct(*compared)).alias(REPLACED)
     kept = table.where(~F.col(BUCKET).isin(touched)).select(*compared, *unchanged)
@@ -279,7 +289,7 @@ def upsert_compared(
     old = table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     fresh = _reduced(increment, key, newest, crowded).select(*old.columns)
     both = old.withColumn(_STORED, F.lit(True)).unionByName(fresh.withColumn(_STORED, F.lit(False)))
-    ranges = _newest_and_replaced(both.repartitionByRange(F.col(_single_key(key))), key, version, compared)
+    ranges = _newest_and_replaced(_in_ranges(both, key, old.count() + rows), key, version, compared)
     merged = new_folder(spark, "merge")
     _write_buckets(ranges, merged, key, width)
     _take_over(spark, path, merged)

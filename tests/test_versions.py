@@ -261,3 +261,28 @@ def test_keys_with_very_many_versions_are_reduced_first(spark, scratch, monkeypa
     assert dict(map(tuple, read_keyed(spark, f"{scratch}/keyed").collect())) == expected
     upsert_keyed(spark, f"{scratch}/keyed", rows.withColumn("v", F.col("v") + 1), ["k"], newest)
     assert dict(map(tuple, read_keyed(spark, f"{scratch}/keyed").collect())) == {k: v + 1 for k, v in expected.items()}
+
+
+def test_larger_tables_are_merged_in_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_TASK", 100, raising=False)
+    largest_tasks = []
+    write = keyed_table._write_buckets
+
+    def counted(df, *args):
+        largest_tasks.append(max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()))
+        write(df, *args)
+
+    monkeypatch.setattr(keyed_table, "_write_buckets", counted)
+    path, rows = f"{scratch}/keyed", spark.range(4000).selectExpr("cast(id as int) as k", "1 as v")
+
+    def newest(df):
+        return newest_per_key(df, ["k"], [F.col("v")])
+
+    write_keyed(rows, path, ["k"], width=1000, newest=newest)
+    update = rows.selectExpr("k + 2000 as k", "2 as v")
+    upsert_keyed(spark, path, update, ["k"], newest)
+    expected = {k: 1 if k < 2000 else 2 for k in range(6000)}
+    assert dict(map(tuple, read_keyed(spark, path).collect())) == expected
+    upsert_compared(spark, path, update.withColumn("v", F.lit(3)), ["k"], newest, [F.col("v")], ["v"])
+    assert dict(map(tuple, read_keyed(spark, path).collect())) == {k: v if v == 1 else 3 for k, v in expected.items()}
+    assert len(largest_tasks) == 3 and max(largest_tasks) <= 200
