@@ -143,9 +143,10 @@ def write_keyed(
 
     ``df`` has one row per key, or ``newest`` reduces it to that.
     """
-    _, crowded, rows = _spread(df, key, width)
-    ranges = _newest_in_ranges(df, key, newest, crowded, rows) if newest else _in_ranges(df, key, rows)
-    _write_buckets(ranges, path, key, width)
+    with _computed_once(df):
+        _, crowded, rows = _spread(df, key, width)
+        ranges = _newest_in_ranges(df, key, newest, crowded, rows) if newest else _in_ranges(df, key, rows)
+        _write_buckets(ranges, path, key, width)
     df.sparkSession.createDataFrame([(width,)], "width long").write.mode("overwrite").json(_meta_path(path))
 
 

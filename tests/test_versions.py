@@ -288,6 +288,15 @@ def test_an_upsert_computes_its_increment_once(spark, scratch):
         assert dict(map(tuple, read_keyed(spark, path).collect())) == {k: 2 for k in range(60)}
 
 
+def test_storing_a_keyed_table_computes_its_rows_once(spark, scratch):
+    for newest in (None, lambda df: newest_per_key(df, ["k"], [F.col("v")])):
+        df, computed = _counted(spark, 50)
+        write_keyed(df, f"{scratch}/keyed", ["k"], newest=newest)
+        assert computed.value == 50
+        assert not df.storageLevel.useDisk
+        assert dict(map(tuple, read_keyed(spark, f"{scratch}/keyed").collect())) == {k: 2 for k in range(50)}
+
+
 def test_an_upsert_leaves_rows_that_its_caller_keeps(spark, scratch):
     increment = spark.range(10).selectExpr("cast(id as int) as k", "1 as v").persist()
     upsert_keyed(spark, f"{scratch}/keyed", increment, ["k"], lambda df: df)
