@@ -30,7 +30,7 @@ def restated_city_months(
     changed or not, each once per address of its customer.
     """
     after = merged.select(*_MEASURED, (~F.col(CHANGED)).alias("was"), F.lit(True).alias("now"))
-    replaced = merged.where(F.col(REPLACED).isNotNull())
+    replaced = merged.where(F.col(CHANGED) & F.col(REPLACED).isNotNull())
     replaced = replaced.select(f"{REPLACED}.*", F.lit(True).alias("was"), F.lit(False).alias("now"))
     lines = after.union(replaced).join(current_products(product, "product_id", "standard_cost"), "product_id")
     lines = lines.withColumns({"order_date_month": month_bucket("order_date"), "profits": line_profit()})

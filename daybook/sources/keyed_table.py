@@ -128,8 +128,10 @@ def _write_buckets(ranges: DataFrame, path: str, key: Sequence[str], width: int)
     # Range-partitioned on the key: tasks write contiguous, sorted key ranges,
     # so a bucket is written by as many tasks as its size needs and every
     # file covers a narrow key range (tight min/max statistics for lookups).
-    rows = _bucketed(ranges, key, width).sortWithinPartitions(BUCKET, _single_key(key))
-    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET).parquet(path)
+    # A compared merge also keeps changed rows apart, so they are found without reading the others.
+    folders = [BUCKET, *(c for c in ranges.columns if c == CHANGED)]
+    rows = _bucketed(ranges, key, width).sortWithinPartitions(*folders, _single_key(key))
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(*folders).parquet(path)
 
 
 def write_keyed(
@@ -172,9 +174,17 @@ def _buckets(df: DataFrame) -> list[int]:
     return [r[0] for r in df.select(BUCKET).distinct().collect()]
 
 
+def _merged_rows(spark: SparkSession, merged: str) -> DataFrame:
+    """The rows stored at ``merged``; of a compared merge, with ``CHANGED`` and ``REPLACED``."""
+    rows = spark.read.parquet(merged)
+    if CHANGED in rows.columns:  # read from folder names, as text
+        rows = rows.withColumn(CHANGED, F.col(CHANGED).cast("boolean"))
+    return rows
+
+
 def _merged_buckets(spark: SparkSession, merged: str) -> DataFrame:
     """The rows stored at ``merged``; of a compared merge, those of buckets in which a row changes."""
-    rows = spark.read.parquet(merged)
+    rows = _merged_rows(spark, merged)
     if CHANGED in rows.columns:
         rows = rows.where(F.col(BUCKET).isin(_buckets(rows.where(CHANGED)))).drop(CHANGED, REPLACED)
     return rows
@@ -311,6 +321,19 @@ def upsert_compared(
     ``REPLACED``, the same columns of the row that was replaced, if any. The merge itself finds the
     changes, so stored rows are shuffled once for both.
     """
+    with _computed_once(increment):
+        return _upsert_compared(spark, path, increment, key, newest, version, compared)
+
+
+def _upsert_compared(
+    spark: SparkSession,
+    path: str,
+    increment: DataFrame,
+    key: Sequence[str],
+    newest: Callable[[DataFrame], DataFrame],
+    version: Sequence[Column],
+    compared: Sequence[str],
+) -> DataFrame:
     _finish(spark, path)
     width = bucket_width(spark, path)
     touched, crowded, rows = _spread(increment, key, width)
@@ -326,4 +349,4 @@ def upsert_compared(
     merged = new_folder(spark, "merge")
     _write_buckets(ranges, merged, key, width)
     _take_over(spark, path, merged)
-    return spark.read.parquet(merged).select(*compared, CHANGED, REPLACED).unionByName(kept)
+    return _merged_rows(spark, merged).select(*compared, CHANGED, REPLACED).unionByName(kept)
